@@ -64,3 +64,88 @@ def encode_results(y_test: str | Column = "y_test", y_pred: str | Column = "y_pr
     yt = F.col(y_test) if isinstance(y_test, str) else y_test
     yp = F.col(y_pred) if isinstance(y_pred, str) else y_pred
     return F.to_json(F.struct(yp.alias("y_pred"), yt.alias("y_test")))
+
+
+# Raw messages carry a JSON array of records; a record maps "0" ... "1999"
+# to samples, "Label" to the label text, and may carry a row index.
+N_SAMPLE_KEYS = 2000
+SAMPLE_KEY_PATTERN = r"^(0|[1-9][0-9]{0,3})$"
+LABEL_KEY = "Label"
+INDEX_KEY = "Unnamed: 0"
+
+RAW_REASONS = ("not_json", "not_records", "bad_samples", "unknown_label")
+
+
+def _sample_key(k: str) -> str:
+    return f"({k} rlike '{SAMPLE_KEY_PATTERN}' AND try_cast({k} AS int) < {N_SAMPLE_KEYS})"
+
+
+_NUMERIC = "(schema_of_variant(z.value) IN ('BIGINT', 'DOUBLE', 'FLOAT') OR schema_of_variant(z.value) LIKE 'DECIMAL%')"
+
+
+def raw_records(value: str = "value") -> Column:
+    """Array of per-record structs, or null when the payload is not a JSON array.
+
+    Each struct has ``position`` (place in the array), ``is_object``,
+    ``label`` (the ``Label`` value when it is text), ``has_index``,
+    ``n_other`` (keys that are neither samples, ``Label`` nor the index),
+    ``complete`` (every sample key present with a number) and ``samples``
+    (values ordered by the numeric value of the key, null where a key is
+    missing or its value is not a number).
+
+    The payload is parsed once into a VARIANT; each record becomes a map,
+    and its sample entries are sorted by numeric key rather than looked up
+    one by one.
+    """
+    entries = (
+        f"array_sort(transform(filter(map_entries(r.m), z -> {_sample_key('z.key')}), "
+        f"z -> named_struct('k', try_cast(z.key AS int), 'ok', {_NUMERIC}, 'v', try_variant_get(z.value, '$', 'double'))))"
+    )
+    others = (
+        f"size(filter(map_keys(r.m), k -> NOT {_sample_key('k')} AND k NOT IN ('{LABEL_KEY}', '{INDEX_KEY}')))"
+    )
+    parsed = f"""
+    transform(
+      transform(
+        try_variant_get(try_parse_json({value}), '$', 'array<variant>'),
+        (e, i) -> named_struct('position', i, 'm', try_variant_get(e, '$', 'map<string,variant>'))
+      ),
+      r -> named_struct(
+        'position', r.position,
+        'is_object', r.m IS NOT NULL,
+        'label', CASE WHEN schema_of_variant(r.m['{LABEL_KEY}']) = 'STRING'
+                      THEN variant_get(r.m['{LABEL_KEY}'], '$', 'string') END,
+        'has_index', coalesce(array_contains(map_keys(r.m), '{INDEX_KEY}'), false),
+        'n_other', {others},
+        'ent', {entries}
+      )
+    )"""
+    finished = f"""
+    transform({parsed}, r -> named_struct(
+        'position', r.position,
+        'is_object', r.is_object,
+        'label', r.label,
+        'has_index', r.has_index,
+        'n_other', r.n_other,
+        'complete', r.is_object AND size(r.ent) = {N_SAMPLE_KEYS} AND forall(r.ent, z -> z.ok),
+        'samples', CASE WHEN NOT r.is_object THEN NULL
+                        WHEN size(r.ent) = {N_SAMPLE_KEYS} THEN transform(r.ent, z -> IF(z.ok, z.v, NULL))
+                        ELSE transform(sequence(0, {N_SAMPLE_KEYS - 1}),
+                                       i -> element_at(transform(filter(r.ent, z -> z.k = i), z -> IF(z.ok, z.v, NULL)), 1))
+                   END
+    ))"""
+    return F.expr(finished)
+
+
+def raw_reason(value: str, records: str, known_labels: Column) -> Column:
+    """First reason the stream cannot preprocess a raw message, or null when it can.
+
+    ``known_labels`` is an ``array<string>`` of the dictionary's labels.
+    """
+    recs = F.col(records)
+    return (
+        F.when(F.try_parse_json(F.col(value)).isNull(), "not_json")
+        .when(recs.isNull() | (F.size(recs) == 0) | F.exists(recs, lambda r: ~r["is_object"]), "not_records")
+        .when(F.exists(recs, lambda r: (r["n_other"] > 0) | ~r["complete"]), "bad_samples")
+        .when(F.exists(recs, lambda r: r["label"].isNull() | ~F.array_contains(known_labels, r["label"])), "unknown_label")
+    )

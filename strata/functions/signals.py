@@ -101,6 +101,36 @@ def smoothing_udf(new_weight: float, prev_weight: float, shifted: bool = False):
     return smooth
 
 
+def nested_smoothing_udf(new_weight: float, prev_weight: float, shifted: bool = False):
+    """The same rule over ``array<array<double>>``: each inner series smoothed on its own.
+
+    Used where a message carries a batch of recordings that must stay one
+    unit; every inner series of the Arrow batch is smoothed in one pass.
+    """
+    ship_package()
+
+    def kernel(block: np.ndarray) -> np.ndarray:
+        y = recursive_filter(block, new_weight, prev_weight)
+        return shift_left(y) if shifted else y
+
+    @F.pandas_udf(T.ArrayType(SERIES))
+    def smooth_nested(batches: pd.Series) -> pd.Series:
+        flat, owners = [], []
+        for i, rows in enumerate(batches):
+            if rows is None:
+                continue
+            for r in rows:
+                flat.append(r)
+                owners.append(i)
+        done = apply_by_length(pd.Series(flat, dtype=object), kernel) if flat else pd.Series([], dtype=object)
+        out = [None if rows is None else [] for rows in batches]
+        for owner, y in zip(owners, done):
+            out[owner].append(y)
+        return pd.Series(out, dtype=object)
+
+    return smooth_nested
+
+
 def iir_smooth(alpha: float = DEFAULT_ALPHA):
     return smoothing_udf(alpha, 1.0 - alpha)
 

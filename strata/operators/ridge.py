@@ -50,20 +50,25 @@ def fit_ridge(df: DataFrame, features: str, label: str, classes: list[int], alph
         data.unpersist()
 
 
-def score_expr(features: str, coef: tuple[float, list[float]]) -> Column:
-    """``b + w.x`` as one native expression over the features array."""
+def score_col(x: Column, coef: tuple[float, list[float]]) -> Column:
+    """``b + w.x`` for a features array column ``x``."""
     b, w = coef
-    terms = " + ".join(f"({float(wi)!r}D * `{features}`[{i}])" for i, wi in enumerate(w))
-    return F.expr(f"{float(b)!r}D" + (f" + {terms}" if terms else ""))
+    score = F.lit(float(b))
+    for i, wi in enumerate(w):
+        score = score + F.lit(float(wi)) * x[i]
+    return score
 
 
-def predict_expr(features: str, classes: list[int], coefs: dict[int, tuple[float, list[float]]]) -> Column:
-    """The predicted class code from the fitted scores (null when features are null)."""
+def predict_col(x: Column, classes: list[int], coefs: dict[int, tuple[float, list[float]]]) -> Column:
+    """The predicted class code for a features array column ``x`` (null when ``x`` is null)."""
     if len(classes) == 1:
-        return F.when(F.col(features).isNotNull(), F.lit(int(classes[0])))
+        return F.when(x.isNotNull(), F.lit(int(classes[0])))
     if len(classes) == 2:
         hi = classes[1]
-        return F.when(F.col(features).isNotNull(), F.when(score_expr(features, coefs[hi]) > 0, F.lit(int(hi))).otherwise(F.lit(int(classes[0]))))
-    scored = F.array(*[F.struct(score_expr(features, coefs[c]).alias("s"), F.lit(-int(c)).alias("neg")) for c in classes])
-    best = F.array_max(scored)
-    return F.when(F.col(features).isNotNull(), -best["neg"])
+        return F.when(x.isNotNull(), F.when(score_col(x, coefs[hi]) > 0, F.lit(int(hi))).otherwise(F.lit(int(classes[0]))))
+    scored = F.array(*[F.struct(score_col(x, coefs[c]).alias("s"), F.lit(-int(c)).alias("neg")) for c in classes])
+    return F.when(x.isNotNull(), -F.array_max(scored)["neg"])
+
+
+def predict_expr(features: str, classes: list[int], coefs: dict[int, tuple[float, list[float]]]) -> Column:
+    return predict_col(F.col(features), classes, coefs)

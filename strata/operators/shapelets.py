@@ -153,28 +153,56 @@ def distance_udf(shapes: list[np.ndarray]):
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def distances(series: pd.Series) -> pd.Series:
-        out = [None] * len(series)
-        groups: dict[int, list[int]] = {}
-        arrays = []
-        for i, s in enumerate(series):
-            a = None if s is None else np.asarray(s, dtype=np.float64)
-            if a is not None and np.isnan(a).any():
-                a = None
-            arrays.append(a)
-            if a is not None:
-                groups.setdefault(a.shape[0], []).append(i)
-        for _, idx in groups.items():
-            block = np.stack([arrays[i] for i in idx])
-            for start in range(0, len(idx), 64):
-                part = idx[start : start + 64]
-                d = distances_matrix(block[start : start + 64], frozen)
-                for row, i in zip(d, part):
-                    out[i] = [None if np.isnan(x) else float(x) for x in row]
-        return pd.Series(out, dtype=object)
+        return pd.Series(_distances_of(list(series), frozen), dtype=object)
 
     return distances
 
 
+def _distances_of(arrays: list, frozen: list[np.ndarray]) -> list:
+    """Distances for a list of series (None for a null or gappy series)."""
+    out = [None] * len(arrays)
+    groups: dict[int, list[int]] = {}
+    clean = []
+    for i, s in enumerate(arrays):
+        a = None if s is None else np.asarray(s, dtype=np.float64)
+        if a is not None and np.isnan(a).any():
+            a = None
+        clean.append(a)
+        if a is not None:
+            groups.setdefault(a.shape[0], []).append(i)
+    for _, idx in groups.items():
+        block = np.stack([clean[i] for i in idx])
+        for start in range(0, len(idx), 64):
+            part = idx[start : start + 64]
+            d = distances_matrix(block[start : start + 64], frozen)
+            for row, i in zip(d, part):
+                out[i] = [None if np.isnan(x) else float(x) for x in row]
+    return out
+
+
+def nested_distance_udf(shapes: list[np.ndarray]):
+    """Like :func:`distance_udf` over ``array<array<double>>`` (a batch of series per row)."""
+    ship_package()
+    frozen = [np.asarray(s, dtype=np.float64) for s in shapes]
+
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+    def nested_distances(batches: pd.Series) -> pd.Series:
+        flat, owners = [], []
+        for i, rows in enumerate(batches):
+            if rows is None:
+                continue
+            for r in rows:
+                flat.append(r)
+                owners.append(i)
+        done = _distances_of(flat, frozen)
+        out = [None if rows is None else [] for rows in batches]
+        for owner, d in zip(owners, done):
+            out[owner].append(d)
+        return pd.Series(out, dtype=object)
+
+    return nested_distances
+
+
 def _entropy(p: F.Column) -> F.Column:
     q = 1 - p
     return -(F.when(p > 0, p * F.log2(p)).otherwise(0.0) + F.when(q > 0, q * F.log2(q)).otherwise(0.0))

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.dictionary import decode, dictionary_frame, encode
-from strata.operators.ridge import fit_ridge, predict_expr
+from strata.operators.ridge import fit_ridge, predict_col, predict_expr
 from strata.operators.shapelets import (
     DEFAULT_CANDIDATES,
     DEFAULT_MAX_LENGTH,
     collect_shapes,
     distance_udf,
+    nested_distance_udf,
     draw_candidates,
     information_gain,
     select_shapelets,
@@ -47,6 +48,13 @@ class ShapeletModel:
         f = self.features(df, series_col)
         return f.withColumn(out, predict_expr("features", self.classes, self.coefficients).cast("int"))
 
+    def transform_nested(self, df: DataFrame, batch_col: str = "X_test", out: str = "y_pred") -> DataFrame:
+        """Predict every series of a batch column (``array<array<double>>``), keeping the batch as one row."""
+        feats = nested_distance_udf([s for _, _, s in self.shapes])(batch_col)
+        return df.withColumn("_features", feats).withColumn(
+            out, F.transform("_features", lambda f: predict_col(f, self.classes, self.coefficients).cast("int"))
+        ).drop("_features")
+
     def label_of(self, code_col: str) -> F.Column:
         return decode(code_col, self.dictionary)
 
