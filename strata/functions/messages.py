@@ -131,7 +131,7 @@ def raw_records(value: str = "value") -> Column:
         'samples', CASE WHEN NOT r.is_object THEN NULL
                         WHEN size(r.ent) = {N_SAMPLE_KEYS} THEN transform(r.ent, z -> IF(z.ok, z.v, NULL))
                         ELSE transform(sequence(0, {N_SAMPLE_KEYS - 1}),
-                                       i -> element_at(transform(filter(r.ent, z -> z.k = i), z -> IF(z.ok, z.v, NULL)), 1))
+                                       i -> try_element_at(transform(filter(r.ent, z -> z.k = i), z -> IF(z.ok, z.v, NULL)), 1))
                    END
     ))"""
     return F.expr(finished)
