@@ -8,7 +8,7 @@ null out anything unexpected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Result messages carry parallel arrays of class codes.
@@ -18,45 +18,52 @@ RESULT_REASONS = ("not_json", "not_object", "empty", "missing_field", "bad_type"
 
 
 def _int_array(v: Column, field: str):
-    """The field as ``array<int>`` plus a flag that it really is an array of integers."""
     raw = F.try_variant_get(v, f"$.{field}", "variant")
-    shape = F.schema_of_variant(raw)
-    arr = F.try_variant_get(v, f"$.{field}", "array<int>")
-    ok = (
-        shape.isin("ARRAY<BIGINT>", "ARRAY<VOID>")
-        & arr.isNotNull()
-        & (F.size(F.filter(arr, lambda x: x.isNull())) == 0)
-    )
-    present = raw.isNotNull() & ~F.is_variant_null(raw)
-    return arr, ok, present
+    return raw, F.try_variant_get(v, f"$.{field}", "array<int>")
 
 
-def result_payload(value: str | Column = "value") -> Column:
-    """Struct ``(reason, y_test, y_pred)`` for a result message.
+def parse_results(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason`` (null for a valid message), ``y_test`` and ``y_pred`` to ``df``.
 
-    ``reason`` is null for a valid message (a JSON object whose ``y_test``
-    and ``y_pred`` are integer arrays of equal, non-zero length), else the
-    first of :data:`RESULT_REASONS` that applies.
+    A valid message is a JSON object whose ``y_test`` and ``y_pred`` are
+    integer arrays of equal, non-zero length; otherwise ``reason`` is the
+    first of :data:`RESULT_REASONS` that applies.  The payload is parsed once
+    into a column and every check reads that column (the checks sit in
+    conditional branches, where Spark would not share a repeated parse).
     """
-    text = F.col(value) if isinstance(value, str) else value
-    v = F.try_parse_json(text)
-    shape = F.schema_of_variant(v)
-    yt, yt_ok, yt_present = _int_array(v, "y_test")
-    yp, yp_ok, yp_present = _int_array(v, "y_pred")
-    reason = (
-        F.when(v.isNull(), "not_json")
-        .when(~shape.startswith("OBJECT<"), "not_object")
-        .when(shape == "OBJECT<>", "empty")
-        .when(~yt_present | ~yp_present, "missing_field")
-        .when(~yt_ok | ~yp_ok, "bad_type")
-        .when(F.size(yt) != F.size(yp), "length_mismatch")
-        .when(F.size(yt) == 0, "empty_arrays")
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
+    yt_raw, yt = _int_array(F.col("_v"), "y_test")
+    yp_raw, yp = _int_array(F.col("_v"), "y_pred")
+    parts = parsed.withColumns(
+        {"_shape": F.schema_of_variant("_v"), "_yt_raw": yt_raw, "_yp_raw": yp_raw, "_yt": yt, "_yp": yp}
     )
-    return F.struct(
-        reason.alias("reason"),
-        F.when(reason.isNull(), yt).alias("y_test"),
-        F.when(reason.isNull(), yp).alias("y_pred"),
+
+    def ok(raw: str, arr: str) -> Column:
+        return (
+            F.schema_of_variant(raw).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+            & F.col(arr).isNotNull()
+            & ~F.exists(arr, lambda x: x.isNull())
+        )
+
+    def present(raw: str) -> Column:
+        return F.col(raw).isNotNull() & ~F.is_variant_null(raw)
+
+    reason = (
+        F.when(F.col("_v").isNull(), "not_json")
+        .when(~F.col("_shape").startswith("OBJECT<"), "not_object")
+        .when(F.col("_shape") == "OBJECT<>", "empty")
+        .when(~present("_yt_raw") | ~present("_yp_raw"), "missing_field")
+        .when(~ok("_yt_raw", "_yt") | ~ok("_yp_raw", "_yp"), "bad_type")
+        .when(F.size("_yt") != F.size("_yp"), "length_mismatch")
+        .when(F.size("_yt") == 0, "empty_arrays")
     )
+    judged = parts.withColumn("reason", reason)
+    return judged.withColumns(
+        {
+            "y_test": F.when(F.col("reason").isNull(), F.col("_yt")),
+            "y_pred": F.when(F.col("reason").isNull(), F.col("_yp")),
+        }
+    ).drop("_v", "_shape", "_yt_raw", "_yp_raw", "_yt", "_yp")
 
 
 def encode_results(y_test: str | Column = "y_test", y_pred: str | Column = "y_pred") -> Column:
@@ -83,7 +90,7 @@ def _sample_key(k: str) -> str:
 _NUMERIC = "(schema_of_variant(z.value) IN ('BIGINT', 'DOUBLE', 'FLOAT') OR schema_of_variant(z.value) LIKE 'DECIMAL%')"
 
 
-def raw_records(value: str = "value") -> Column:
+def raw_records(value: str = "value", parsed: str | None = None) -> Column:
     """Array of per-record structs, or null when the payload is not a JSON array.
 
     Each struct has ``position`` (place in the array), ``is_object``,
@@ -107,7 +114,7 @@ def raw_records(value: str = "value") -> Column:
     parsed = f"""
     transform(
       transform(
-        try_variant_get(try_parse_json({value}), '$', 'array<variant>'),
+        try_variant_get({parsed or f"try_parse_json({value})"}, '$', 'array<variant>'),
         (e, i) -> named_struct('position', i, 'm', try_variant_get(e, '$', 'map<string,variant>'))
       ),
       r -> named_struct(
@@ -137,14 +144,27 @@ def raw_records(value: str = "value") -> Column:
     return F.expr(finished)
 
 
-def raw_reason(value: str, records: str, known_labels: Column) -> Column:
+def parse_raw(df: DataFrame, value: str = "value", known_labels: Column | None = None) -> DataFrame:
+    """Add ``records`` (see :func:`raw_records`) and, given the known labels, ``reason``.
+
+    The payload is parsed once into a column that both read.
+    """
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(value))).withColumn("records", raw_records(value, parsed="_v"))
+    if known_labels is not None:
+        parsed = parsed.withColumn("reason", raw_reason("_v", "records", known_labels, parsed=True))
+    return parsed.drop("_v")
+
+
+def raw_reason(value: str, records: str, known_labels: Column, parsed: bool = False) -> Column:
     """First reason the stream cannot preprocess a raw message, or null when it can.
 
-    ``known_labels`` is an ``array<string>`` of the dictionary's labels.
+    ``known_labels`` is an ``array<string>`` of the dictionary's labels;
+    with ``parsed`` the ``value`` column already holds the parsed VARIANT.
     """
     recs = F.col(records)
+    v = F.col(value) if parsed else F.try_parse_json(F.col(value))
     return (
-        F.when(F.try_parse_json(F.col(value)).isNull(), "not_json")
+        F.when(v.isNull(), "not_json")
         .when(recs.isNull() | (F.size(recs) == 0) | F.exists(recs, lambda r: ~r["is_object"]), "not_records")
         .when(F.exists(recs, lambda r: (r["n_other"] > 0) | ~r["complete"]), "bad_samples")
         .when(F.exists(recs, lambda r: r["label"].isNull() | ~F.array_contains(known_labels, r["label"])), "unknown_label")

@@ -148,3 +148,32 @@ def register_smoothing(spark: SparkSession, alpha: float = DEFAULT_ALPHA) -> Non
     spark.udf.register("iir_smooth", iir_smooth(alpha))
     spark.udf.register("iir_smooth_feedback", iir_smooth_feedback(alpha))
     spark.udf.register("iir_smooth_shifted", iir_smooth_shifted(alpha))
+
+
+def register_sql_smoothing(spark: SparkSession, alpha: float = DEFAULT_ALPHA) -> None:
+    """SQL-defined variants (``iir_smooth_sql`` ...) that need no Python worker.
+
+    They fold the series with ``aggregate``, which copies the growing output
+    at every step, so their cost is quadratic in the series length: use them
+    for short series; the Arrow kernels above are the choice for long ones.
+    """
+    rules = {
+        "iir_smooth_sql": (alpha, f"(1D - {alpha!r}D)", False),
+        "iir_smooth_feedback_sql": (f"(1D - {alpha!r}D)", alpha, False),
+        "iir_smooth_shifted_sql": (alpha, f"(1D - {alpha!r}D)", True),
+    }
+    for name, (new_w, prev_w, shifted) in rules.items():
+        new_w = f"{new_w!r}D" if isinstance(new_w, float) else new_w
+        prev_w = f"{prev_w!r}D" if isinstance(prev_w, float) else prev_w
+        folded = (
+            f"aggregate(slice(x, 2, size(x) - 1), array(x[0]), "
+            f"(acc, v) -> concat(acc, array({new_w} * v + {prev_w} * acc[size(acc) - 1])))"
+        )
+        if shifted:
+            folded = f"concat(slice({folded}, 2, size(x) - 1), array(0D))"
+        spark.sql(
+            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(x ARRAY<DOUBLE>) RETURNS ARRAY<DOUBLE>
+            RETURN CASE WHEN x IS NULL OR exists(x, v -> v IS NULL) THEN NULL
+                        WHEN size(x) = 0 THEN x
+                        ELSE {folded} END"""
+        )

@@ -147,3 +147,8 @@ def position_in_group(df: DataFrame, keys: list[str], order: list, out: str, num
 def running_total(df: DataFrame, keys: list[str], order: list, col: str, out: str, num_slices: int | None = None) -> DataFrame:
     """Cumulative sum of ``col`` within ``keys`` in ``order``, up to and including each row."""
     return ordered_scan(df, keys, order, col, running_sum=out, num_slices=num_slices)
+
+
+def preview_rows(df: DataFrame, order: list, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order``: a top-n that Spark plans as a partial sort per task."""
+    return df.orderBy(*_cols(order)).limit(n)

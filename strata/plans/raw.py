@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.messages import raw_reason, raw_records
+from strata.functions.messages import parse_raw
 from strata.operators.ordered import position_in_group
 from strata.sources.schemas import SAMPLE_COLUMNS
 from strata.sources.tables import read_input, read_table
@@ -22,12 +22,11 @@ DEFAULT_BATCH_SIZE = 8
 
 def parsed_raw(messages: DataFrame, known_labels: list[str] | None = None) -> DataFrame:
     """Distinct messages with their parsed ``records`` and, given the known labels, a ``reason``."""
-    distinct = messages.dropDuplicates(MESSAGE_KEY)
-    parsed = distinct.select(*MESSAGE_KEY, "msg_key", "msg_ts", "value", raw_records("value").alias("records"))
+    distinct = messages.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "msg_key", "msg_ts", "value")
+    labels = None
     if known_labels is not None:
         labels = F.array(*[F.lit(x) for x in known_labels]) if known_labels else F.array().cast("array<string>")
-        parsed = parsed.withColumn("reason", raw_reason("value", "records", labels))
-    return parsed.drop("value")
+    return parse_raw(distinct, "value", labels).drop("value")
 
 
 def decoded_records(messages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.messages import result_payload
+from strata.functions.messages import parse_results
 from strata.operators.dictionary import decode
 from strata.operators.metrics import class_set, full_grid, message_accuracy, message_confusion
 from strata.operators.ordered import running_total
@@ -42,9 +42,7 @@ class ResultMetrics:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select(*MESSAGE_KEY, "msg_key", result_payload("value").alias("_p")).select(
-            *MESSAGE_KEY, "msg_key", "_p.reason", "_p.y_test", "_p.y_pred"
-        ).persist()
+        parsed = parse_results(batch.select(*MESSAGE_KEY, "msg_key", "value")).drop("value").persist()
         try:
             valid = self.messages.new_rows(parsed.where(F.col("reason").isNull()).drop("reason"), batch_id)
             valid = valid.select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.messages import encode_results, raw_reason, raw_records
+from strata.functions.messages import encode_results, parse_raw
 from strata.functions.signals import DEFAULT_ALPHA, nested_smoothing_udf
 from strata.operators.dictionary import encode
 from strata.operators.signal_model import ShapeletModel
@@ -73,12 +73,7 @@ class SignalService:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         labels = F.array(*[F.lit(x) for x in sorted(self.dictionary)])
-        parsed = (
-            batch.select(*MESSAGE_KEY, "msg_key", "value", raw_records("value").alias("records"))
-            .withColumn("reason", raw_reason("value", "records", labels))
-            .drop("value")
-            .persist()
-        )
+        parsed = parse_raw(batch.select(*MESSAGE_KEY, "msg_key", "value"), "value", labels).drop("value").persist()
         try:
             accepted = self.preprocessed.new_rows(parsed.where(F.col("reason").isNull()), batch_id)
             self.preprocessed.write(self.preprocess(accepted), batch_id)

@@ -5,12 +5,12 @@ All payloads below are invented for the tests.
 
 from pyspark.sql import functions as F
 
-from strata.functions.messages import raw_reason, raw_records, result_payload
+from strata.functions.messages import parse_raw, parse_results
 
 
 def reasons(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "value string")
-    return [r["reason"] for r in df.select(result_payload("value").alias("p")).select("p.reason").collect()]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    return [r["reason"] for r in parse_results(df).orderBy("i").collect()]
 
 
 def test_result_reasons(spark):
@@ -59,8 +59,9 @@ def test_raw_reasons_and_samples(spark):
         "[" + record(label="Artifact") + "]",
         "[" + record(label=None) + "]",
     ]
-    df = spark.createDataFrame([(v,) for v in values], "value string").withColumn("records", raw_records("value"))
-    got = df.select(raw_reason("value", "records", F.array(F.lit("MI"), F.lit("Normal"))).alias("r")).collect()
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    df = parse_raw(df, "value", F.array(F.lit("MI"), F.lit("Normal"))).orderBy("i")
+    got = df.select(F.col("reason").alias("r")).collect()
     assert [r["r"] for r in got] == [
         None, "not_json", "not_records", "not_records", "not_records", "bad_samples", "bad_samples",
         "bad_samples", "unknown_label", "unknown_label",

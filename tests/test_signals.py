@@ -64,3 +64,18 @@ def test_batch_filter_full_width_matches_loop(spark):
     for v in x[1:]:
         y.append(0.7 * v + (1 - 0.7) * y[-1])
     assert np.allclose(smooth(spark, iir_smooth(), [float(v) for v in x]), y, rtol=0, atol=1e-12)
+
+
+def test_sql_defined_filters_match_kernels(spark):
+    from strata.functions.signals import register_sql_smoothing
+
+    register_sql_smoothing(spark)
+    rows = [([1.0, 2.0, 3.0, 4.0],), ([5.0],), ([],), (None,), ([1.0, None],)]
+    spark.createDataFrame(rows, "x array<double>").createOrReplaceTempView("sql_signal_example")
+    got = spark.sql(
+        "SELECT iir_smooth_sql(x) AS a, iir_smooth_feedback_sql(x) AS b, iir_smooth_shifted_sql(x) AS c FROM sql_signal_example"
+    ).collect()
+    assert np.allclose(got[0]["a"], [1, 1.7, 2.61, 3.583]) and np.allclose(got[0]["b"], [1, 1.3, 1.81, 2.467])
+    assert np.allclose(got[0]["c"], [1.7, 2.61, 3.583, 0])
+    assert got[1]["a"] == [5.0] and got[1]["c"] == [0.0]
+    assert got[2]["a"] == [] and got[3]["a"] is None and got[4]["a"] is None
