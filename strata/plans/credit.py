@@ -32,7 +32,7 @@ from strata.functions.cleaning import (
 )
 from strata.operators.dictionary import collect_dictionary, encode, frequency_dictionary
 from strata.operators.ordered import forward_fill, group_fill, position_in_group
-from strata.sources.layout import compact, write_clustered
+from strata.sources.layout import compact, table_bytes, write_clustered, write_sized_clustered
 from strata.sources.schemas import CREDIT_MONTHLY
 from strata.sources.tables import read_input, read_table, write_table
 from strata.workspace import new_location
@@ -250,37 +250,38 @@ def build_silver(
     bronze_path: str,
     silver_path: str,
     fill_delayed: bool = False,
-    n_files: int = DEFAULT_SILVER_FILES,
     fmt: str = "parquet",
 ) -> str:
-    """Bronze to silver, laid out clustered by ``id`` and then compacted.
+    """Bronze to silver, clustered by ``id`` in compact files; returns the table's path.
 
-    The clustered write goes to a staging path; compaction rewrites it to
-    ``silver_path`` with the file count its size calls for, keeping the
-    clustering.
+    Silver keeps ten narrow columns of bronze's sixteen; half of bronze's
+    bytes is the size estimate that sets the file count, and a compaction
+    pass runs only if the files come out small.
     """
     bronze = read_table(spark, bronze_path, fmt, schema=CREDIT_MONTHLY)
-    staging = silver_path.rstrip("/") + "-clustered"
-    write_clustered(silver_rows(bronze, fill_delayed), staging, "id", n_files, fmt)
-    compact(spark, staging, silver_path, cluster_key="id", fmt=fmt)
-    return silver_path
+    hint = table_bytes(spark, bronze_path, fmt) // 2
+    return write_sized_clustered(spark, silver_rows(bronze, fill_delayed), silver_path, "id", hint, fmt=fmt)
 
 
-def build_gold(spark: SparkSession, silver_path: str, gold_path: str, n_files: int = DEFAULT_SILVER_FILES, fmt: str = "parquet") -> str:
-    """Silver to gold, clustered by ``customer_id`` and compacted."""
+def build_gold(spark: SparkSession, silver_path: str, gold_path: str, fmt: str = "parquet") -> str:
+    """Silver to gold, clustered by ``customer_id`` in compact files; returns the table's path.
+
+    The size estimate is silver's bytes per row times the number of gold
+    rows (one per customer, counted on the cached latest records).
+    """
     silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
-    staging = gold_path.rstrip("/") + "-clustered"
-    write_clustered(gold_rows(silver), staging, "customer_id", n_files, fmt)
-    compact(spark, staging, gold_path, cluster_key="customer_id", fmt=fmt)
-    return gold_path
+    silver_rows_n = max(1, silver.count())
+    gold = gold_rows(silver)
+    hint = table_bytes(spark, silver_path, fmt) * gold.count() // silver_rows_n
+    return write_sized_clustered(spark, gold, gold_path, "customer_id", hint, fmt=fmt)
 
 
 def run_credit_chain(spark: SparkSession, raw: DataFrame, root: str, fmt: str = "parquet") -> dict:
     """Land bronze, clean to silver and profile to gold under ``root``; returns the paths."""
-    paths = {layer: f"{root}/{layer}" for layer in ("bronze", "silver", "gold")}
+    paths = {"bronze": f"{root}/bronze"}
     land_bronze(raw, paths["bronze"], fmt)
-    build_silver(spark, paths["bronze"], paths["silver"], fmt=fmt)
-    build_gold(spark, paths["silver"], paths["gold"], fmt=fmt)
+    paths["silver"] = build_silver(spark, paths["bronze"], f"{root}/silver", fmt=fmt)
+    paths["gold"] = build_gold(spark, paths["silver"], f"{root}/gold", fmt=fmt)
     return paths
 
 
@@ -302,16 +303,16 @@ def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze then silver; returns the silver table read back."""
     root = new_location(spark, "credit")
     land_bronze(credit_records(spark, data_dir), f"{root}/bronze")
-    build_silver(spark, f"{root}/bronze", f"{root}/silver")
-    return read_table(spark, f"{root}/silver", schema=SILVER_SCHEMA)
+    silver = build_silver(spark, f"{root}/bronze", f"{root}/silver")
+    return read_table(spark, silver, schema=SILVER_SCHEMA)
 
 
 def silver_filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver in which missing delayed-payment counts are imputed, not zeroed."""
     root = new_location(spark, "credit-filled")
     land_bronze(credit_records(spark, data_dir), f"{root}/bronze")
-    build_silver(spark, f"{root}/bronze", f"{root}/silver", fill_delayed=True)
-    return read_table(spark, f"{root}/silver", schema=SILVER_SCHEMA)
+    silver = build_silver(spark, f"{root}/bronze", f"{root}/silver", fill_delayed=True)
+    return read_table(spark, silver, schema=SILVER_SCHEMA)
 
 
 def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from strata.operators.dictionary import alphabetical_dictionary, collect_diction
 from strata.operators.ridge import fit_ridge
 from strata.operators.shapelets import distance_udf, draw_candidates, information_gain, select_shapelets
 from strata.operators.signal_model import ShapeletClassifier, ShapeletModel
-from strata.plans.signals import complete_labelled, distinct_recordings, packed, recordings, smoothed_shifted, spread
+from strata.plans.signals import complete_labelled, distinct_recordings, packed, recordings, smoothed_shifted
 from strata.sources.tables import read_table, write_table
 from strata.workspace import new_location
 
@@ -42,7 +42,8 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> dict[str, int]:
 
 
 def smoothed_series(packed_df: DataFrame) -> DataFrame:
-    return smoothed_shifted(spread(packed_df)).select("recording_id", "label", F.col("smoothed_shifted").alias("series"))
+    """Series as the stream sees them; callers pass de-duplicated (hence hash-spread) recordings."""
+    return smoothed_shifted(packed_df).select("recording_id", "label", F.col("smoothed_shifted").alias("series"))
 
 
 def write_training_series(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

@@ -111,6 +111,10 @@ def smoothed_shifted(packed_df: DataFrame, alpha: float = DEFAULT_ALPHA) -> Data
 
 
 def iir_smooth_shifted_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct recording smoothed the way the stream and its model see it."""
-    pk = spread(distinct_recordings(packed(recordings(spark, data_dir))))
+    """Each distinct recording smoothed the way the stream and its model see it.
+
+    De-duplication already hash-partitions the recordings, so they reach the
+    kernel spread over the cluster without a further shuffle.
+    """
+    pk = distinct_recordings(packed(recordings(spark, data_dir)))
     return smoothed_shifted(pk).select("recording_id", "smoothed_shifted")

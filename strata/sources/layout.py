@@ -78,3 +78,37 @@ def compact(
     else:
         df.repartition(n).write.format(fmt).mode("overwrite").save(dst)
     return n
+
+
+def file_sizes(spark: SparkSession, path: str, fmt: str = "parquet") -> list[int]:
+    """Sizes of the table's data files (one small row per file reaches the driver)."""
+    return [int(r["file_size"]) for r in table_files(spark, path, fmt).select("file_size").collect()]
+
+
+def needs_compaction(sizes: list[int], target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> bool:
+    """More than one file, and files average under half the target size."""
+    return len(sizes) > 1 and sum(sizes) / len(sizes) < target_bytes / 2
+
+
+def write_sized_clustered(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    key: str,
+    size_hint_bytes: int,
+    target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+    fmt: str = "parquet",
+) -> str:
+    """Cluster ``df`` by ``key`` into files of about ``target_bytes``, compacting only if needed.
+
+    The file count comes from ``size_hint_bytes`` (an estimate of the
+    written size), so the table is normally clustered and compact after one
+    write.  If the files still come out small, a compaction pass rewrites
+    them to ``path + "-compacted"``; the returned path is the final table.
+    """
+    write_clustered(df, path, key, compacted_file_count(size_hint_bytes, target_bytes), fmt)
+    if needs_compaction(file_sizes(spark, path, fmt), target_bytes):
+        final = path.rstrip("/") + "-compacted"
+        compact(spark, path, final, target_bytes, cluster_key=key, fmt=fmt)
+        return final
+    return path
