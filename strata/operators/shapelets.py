@@ -80,7 +80,9 @@ def draw_candidates(
     labels = sorted(labels)
     k = len(labels)
     if k == 0:
-        raise ValueError("no labelled series to draw from")
+        return spark.createDataFrame(
+            [], "shapelet_id int, recording_id bigint, start int, length int, label string, values array<double>"
+        ).withColumnRenamed("label", label)
     per_class = math.ceil(n_candidates / k)
     slots = spark.createDataFrame(
         [(j + 1, labels[j % k], j // k) for j in range(n_candidates)],

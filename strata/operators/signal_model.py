@@ -95,6 +95,9 @@ class ShapeletClassifier:
     def fit(self, train: DataFrame, dictionary: dict[str, int], series_col: str = "series", label: str = "label") -> ShapeletModel:
         """Fit on rows ``recording_id, label, series`` (labels coded with ``dictionary``)."""
         data = train.select("recording_id", label, series_col).cache()
+        if data.limit(1).count() == 0:
+            data.unpersist()
+            raise ValueError("no complete, labelled recordings to train on")
         try:
             candidates = draw_candidates(data, self.n_candidates, self.max_length, self.seed, label, series_col).cache()
             cand_shapes = collect_shapes(candidates)

@@ -15,14 +15,14 @@ WITH labels AS (
   FROM recs r, range(0, CAST(coalesce(r.n, 0) AS BIGINT)) e(i)
 ), judged AS (
   SELECT topic_partition, msg_offset,
-    bool_and(json_type(rec) = 'OBJECT') AS all_objects,
+    bool_and(coalesce(json_type(rec) = 'OBJECT', false)) AS all_objects,
     bool_and(json_type(rec) = 'OBJECT'
       AND len(list_filter(json_keys(rec), lambda k: k NOT IN ('Label', 'Unnamed: 0'))) = 2000
       AND len(list_filter(json_keys(rec), lambda k: regexp_full_match(k, '0|[1-9][0-9]{0,3}') AND TRY_CAST(k AS INTEGER) < 2000)) = 2000
       AND len(list_filter(list_transform(json_keys(rec), lambda k: CASE WHEN k NOT IN ('Label', 'Unnamed: 0')
             THEN json_type(json_extract(rec, '$."' || k || '"')) END),
             lambda t: t IS NOT NULL AND t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))) = 0) AS all_samples,
-    bool_and(json_type(rec, '$.Label') = 'VARCHAR' AND json_extract_string(rec, '$.Label') IN (SELECT label FROM labels)) AS all_labels
+    bool_and(coalesce(json_type(rec, '$.Label') = 'VARCHAR' AND json_extract_string(rec, '$.Label') IN (SELECT label FROM labels), false)) AS all_labels
   FROM elems GROUP BY topic_partition, msg_offset
 ), accepted AS (
   SELECT r.topic_partition, r.msg_offset, r.msg_key, r.n

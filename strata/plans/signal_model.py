@@ -118,10 +118,12 @@ def shapelet_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_shape_distances(series: DataFrame) -> DataFrame:
     names = list(FIXED_SHAPES)
     d = series.withColumn("_d", distance_udf([FIXED_SHAPES[n] for n in names])("series"))
-    return d.select(
-        "recording_id", "label",
-        F.explode(F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("shape"), F.col("_d").alias("distance"))).alias("_z"),
-    ).select("recording_id", "label", F.col("_z.shape").alias("shape"), F.col("_z.distance").alias("distance"))
+    per_shape = F.array(
+        *[F.struct(F.lit(n).alias("shape"), F.try_element_at("_d", F.lit(i + 1)).alias("distance")) for i, n in enumerate(names)]
+    )
+    return d.select("recording_id", "label", F.explode(per_shape).alias("_z")).select(
+        "recording_id", "label", F.col("_z.shape").alias("shape"), F.col("_z.distance").alias("distance")
+    )
 
 
 def shapelet_distances(spark: SparkSession, data_dir: str) -> DataFrame:
