@@ -118,3 +118,25 @@ def iir_smooth_shifted_recordings(spark: SparkSession, data_dir: str) -> DataFra
     """
     pk = distinct_recordings(packed(recordings(spark, data_dir)))
     return smoothed_shifted(pk).select("recording_id", "smoothed_shifted")
+
+
+def recording_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality profile of the recordings per label text (variants and null kept apart).
+
+    ``n_rows`` rows, ``n_recordings`` distinct ids, ``n_repeated`` rows that
+    repeat an id, ``n_cut_short`` distinct recordings with missing samples and
+    ``min_samples`` the fewest samples present in any recording of the label.
+    """
+    pk = packed(recordings(spark, data_dir)).select(
+        "recording_id", "label", F.size(F.filter("samples", lambda x: x.isNotNull())).alias("_present"), F.size("samples").alias("_n")
+    )
+    per_id = pk.groupBy("label", "recording_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_present").alias("_present"), F.max("_n").alias("_n")
+    )
+    return per_id.groupBy("label").agg(
+        F.sum("_rows").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_recordings"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("long").alias("n_repeated"),
+        F.count(F.when(F.col("_present") < F.col("_n"), 1)).alias("n_cut_short"),
+        F.min("_present").cast("int").alias("min_samples"),
+    )

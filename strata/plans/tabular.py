@@ -235,3 +235,19 @@ def cv_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_on_gold(spark: SparkSession, gold_path: str, out_dir: str) -> CrossValidationRun:
     """Cross-validate and refit on an existing gold table (the last step of the credit chain)."""
     return cross_validate(spark, gold_path, out_dir)
+
+
+def credit_layers_with_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, silver and gold, then cross-validation of the credit-score model on the written gold.
+
+    The run is remembered for ``data_dir`` within this application, so the
+    model reports (fold metrics, summary, predictions, run log) reuse it.
+    """
+    from strata.plans.credit import credit_layers
+
+    key = (spark.sparkContext.applicationId, data_dir)
+
+    def train(session: SparkSession, gold_path: str, out_dir: str) -> None:
+        _RUNS[key] = train_on_gold(session, gold_path, out_dir)
+
+    return credit_layers(spark, data_dir, train=train)
