@@ -205,6 +205,24 @@ def nested_distance_udf(shapes: list[np.ndarray]):
     return nested_distances
 
 
+def candidate_distances(series: DataFrame, candidates: DataFrame, label: str = "label", series_col: str = "series"):
+    """Distances of every series to every candidate, in long form, plus the wide form.
+
+    Returns ``(long, wide, shapes)``: ``long`` has ``recording_id, label,
+    shapelet_id, shapelet_label, distance``; ``wide`` is ``series`` with the
+    distance array ``_d`` (candidates in ``shapelet_id`` order); ``shapes``
+    are the collected candidates.
+    """
+    shapes = collect_shapes(candidates)
+    ids = [i for i, _, _ in shapes]
+    wide = series.withColumn("_d", distance_udf([s for _, _, s in shapes])(series_col))
+    index = candidates.select("shapelet_id", F.col(label).alias("shapelet_label")).withColumn(
+        "_k", F.array_position(F.array(*[F.lit(i) for i in ids]), F.col("shapelet_id")) - 1
+    )
+    long = wide.select("recording_id", label, F.posexplode("_d").alias("_k", "distance")).join(index, "_k").drop("_k")
+    return long, wide, shapes
+
+
 def _entropy(p: F.Column) -> F.Column:
     q = 1 - p
     return -(F.when(p > 0, p * F.log2(p)).otherwise(0.0) + F.when(q > 0, q * F.log2(q)).otherwise(0.0))

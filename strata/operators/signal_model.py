@@ -22,6 +22,7 @@ from strata.operators.ridge import fit_ridge, predict_col, predict_expr
 from strata.operators.shapelets import (
     DEFAULT_CANDIDATES,
     DEFAULT_MAX_LENGTH,
+    candidate_distances,
     collect_shapes,
     distance_udf,
     nested_distance_udf,
@@ -100,18 +101,9 @@ class ShapeletClassifier:
             raise ValueError("no complete, labelled recordings to train on")
         try:
             candidates = draw_candidates(data, self.n_candidates, self.max_length, self.seed, label, series_col).cache()
-            cand_shapes = collect_shapes(candidates)
-            dist = distance_udf([s for _, _, s in cand_shapes])
-            feats = data.withColumn("_d", dist(series_col)).cache()
+            long, feats, cand_shapes = candidate_distances(data, candidates, label, series_col)
+            feats = feats.cache()
             ids = [i for i, _, _ in cand_shapes]
-            long = feats.select(
-                "recording_id", label, F.posexplode("_d").alias("_k", "distance")
-            ).join(
-                candidates.select(F.col("shapelet_id"), F.col(label).alias("shapelet_label")).withColumn(
-                    "_k", F.array_position(F.array(*[F.lit(i) for i in ids]), F.col("shapelet_id")) - 1
-                ),
-                "_k",
-            )
             gains = information_gain(long, label)
             chosen = select_shapelets(candidates, gains, self.per_class, label).where("kept").cache()
             shapes = collect_shapes(chosen)

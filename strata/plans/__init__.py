@@ -4,7 +4,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """Text of the reference SQL file ``<name>.sql`` kept beside the jobs.
+    """Text of the expected-result SQL file ``<name>.sql`` kept beside the jobs.
 
     Each file states in DuckDB SQL what a job returns over the input tables
     registered as views under their own names; tests compare the job with it.

@@ -17,13 +17,13 @@ from pyspark.sql import types as T
 
 from strata.operators.dictionary import alphabetical_dictionary, collect_dictionary, encode
 from strata.operators.ridge import fit_ridge
-from strata.operators.shapelets import distance_udf, draw_candidates, information_gain, select_shapelets
+from strata.operators.shapelets import candidate_distances, distance_udf, draw_candidates, information_gain, select_shapelets
 from strata.operators.signal_model import ShapeletClassifier, ShapeletModel
 from strata.plans.signals import complete_labelled, distinct_recordings, packed, recordings, smoothed_shifted
 from strata.sources.tables import read_table, write_table
 from strata.workspace import new_location
 
-# Fixed reference shapes: one period of a half sine (64 values) and a ramp (32 values).
+# Fixed probe shapes: one period of a half sine (64 values) and a ramp (32 values).
 BUMP = np.sin(np.pi * np.arange(64) / 63)
 RAMP = np.arange(32, dtype=np.float64)
 FIXED_SHAPES = {"bump": BUMP, "ramp": RAMP}
@@ -102,15 +102,7 @@ def shapelet_select(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_location(spark, "shapelet-select")
     series = write_training_series(spark, data_dir, f"{root}/training_series")
     candidates = draw_candidates(series).cache()
-    shapes = [(r["shapelet_id"], np.asarray(r["values"])) for r in candidates.orderBy("shapelet_id").collect()]
-    ids = [i for i, _ in shapes]
-    feats = series.withColumn("_d", distance_udf([s for _, s in shapes])("series"))
-    long = feats.select("recording_id", "label", F.posexplode("_d").alias("_k", "distance")).join(
-        candidates.select("shapelet_id", F.col("label").alias("shapelet_label")).withColumn(
-            "_k", F.array_position(F.array(*[F.lit(i) for i in ids]), F.col("shapelet_id")) - 1
-        ),
-        "_k",
-    )
+    long, _, _ = candidate_distances(series, candidates)
     ranked = select_shapelets(candidates, information_gain(long))
     return ranked.select("shapelet_id", "recording_id", "label", "start", "length", "info_gain", "rank", "kept")
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL over the same tables."""
+"""Comparing a Spark result with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -26,6 +26,7 @@ def brute(rows):
     df["first"] = df.groupby("k")["v"].transform(lambda s: s.dropna().iloc[0] if s.notna().any() else None)
     df["pos"] = df.groupby("k").cumcount() + 1
     df["cum"] = df.groupby("k")["v"].transform(lambda s: s.fillna(0).cumsum())
+    df["seen"] = df.groupby("k")["v"].transform(lambda s: s.notna().cumsum() > 0)
     return df
 
 
@@ -40,8 +41,7 @@ def test_scan_matches_brute_force(spark, rows, slices):
     assert list(got["pos"]) == list(want["pos"])
     assert [None if pd.isna(x) else int(x) for x in got["ffill"]] == [None if pd.isna(x) else int(x) for x in want["ffill"]]
     assert [None if pd.isna(x) else int(x) for x in got["first"]] == [None if pd.isna(x) else int(x) for x in want["first"]]
-    has_value = want.groupby("k")["v"].transform(lambda s: s.notna().cumsum() > 0)
-    for g, w, hv in zip(got["cum"], want["cum"], has_value):
+    for g, w, hv in zip(got["cum"], want["cum"], want["seen"]):
         assert (pd.isna(g) and not hv) or int(g) == int(w)
 
 
