@@ -4,7 +4,9 @@ A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task.  When one key holds a large share of all rows (a placeholder
 customer, a busy producer) that task holds a large share of the whole table.
 
-:func:`ordered_scan` instead range-partitions on ``(key, order)``.  The range
+:func:`ordered_scan` first counts rows per key (partial aggregation, so the
+count itself is skew-safe).  Keys of bounded size keep the plain window.
+The rows of hot keys are range-partitioned on ``(key, order)``.  The range
 partitioner samples the data, so a hot key is cut into several contiguous
 *slices*.  The scan then runs in three steps, all native Spark:
 
@@ -41,6 +43,12 @@ def _cols(xs) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
+# Keys with more rows than this are sliced; the rest use one plain window.
+DEFAULT_SPLIT_ABOVE = 5_000_000
+# At most this many hot keys are listed on the driver; beyond it every key is sliced.
+MAX_HOT_KEYS = 10_000
+
+
 def ordered_scan(
     df: DataFrame,
     keys: list[str],
@@ -52,6 +60,7 @@ def ordered_scan(
     first_value: str | None = None,
     running_sum: str | None = None,
     num_slices: int | None = None,
+    split_above: int | None = DEFAULT_SPLIT_ABOVE,
 ) -> DataFrame:
     """Add ordered per-group scans to ``df``.
 
@@ -59,7 +68,66 @@ def ordered_scan(
     ``last_value``  last non-null ``value`` up to and including the row.
     ``first_value`` first non-null ``value`` of the whole key.
     ``running_sum`` sum of ``value`` up to and including the row.
+
+    Keys holding more than ``split_above`` rows are *hot*: only their rows
+    take the sliced path; every other key is scanned by one plain window
+    (a single shuffle, one task per key, which is fine for a key of bounded
+    size).  Finding the hot keys is one partial-aggregated count per key.
+    ``split_above=None`` slices every key.
     """
+    outputs = {"position": position, "last_value": last_value, "first_value": first_value, "running_sum": running_sum}
+    names = [n for n in outputs.values() if n]
+    if split_above is None:
+        sliced = _sliced_scan(df, keys, order, value, num_slices=num_slices, **outputs)
+        return sliced.select(*df.columns, *names)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > split_above).select(*keys).limit(MAX_HOT_KEYS + 1).collect()
+    if not hot:
+        return _window_scan(df, keys, order, value, **outputs).select(*df.columns, *names)
+    if len(hot) > MAX_HOT_KEYS:
+        return _sliced_scan(df, keys, order, value, num_slices=num_slices, **outputs).select(*df.columns, *names)
+    hot_keys = df.sparkSession.createDataFrame(hot, df.select(*keys).schema)
+    cold = df.join(F.broadcast(hot_keys), keys, "left_anti")
+    warm = df.join(F.broadcast(hot_keys), keys, "left_semi")
+    return (
+        _window_scan(cold, keys, order, value, **outputs)
+        .select(*df.columns, *names)
+        .unionByName(_sliced_scan(warm, keys, order, value, num_slices=num_slices, **outputs).select(*df.columns, *names))
+    )
+
+
+def _window_scan(df, keys, order, value, position=None, last_value=None, first_value=None, running_sum=None) -> DataFrame:
+    """The same scans as one window per key (for keys of bounded size)."""
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    extra = {}
+    if position:
+        extra[position] = F.row_number().over(w).cast("int")
+    if value is not None:
+        v = F.col(value)
+        if last_value:
+            extra[last_value] = F.last(v, ignorenulls=True).over(upto)
+        if first_value:
+            extra[first_value] = F.first(v, ignorenulls=True).over(whole)
+        if running_sum:
+            extra[running_sum] = F.sum(v).over(upto)
+    return df.withColumns(extra)
+
+
+def _sliced_scan(
+    df: DataFrame,
+    keys: list[str],
+    order: list,
+    value: str | None = None,
+    *,
+    position: str | None = None,
+    last_value: str | None = None,
+    first_value: str | None = None,
+    running_sum: str | None = None,
+    num_slices: int | None = None,
+) -> DataFrame:
+    """The sliced scan described in the module docstring."""
     spark = df.sparkSession
     n = int(num_slices or spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
@@ -122,31 +190,29 @@ def ordered_scan(
     return out.drop(*[c for c in internal if c in out.columns])
 
 
-def forward_fill(df: DataFrame, key: str, order: list, col: str, out: str, num_slices: int | None = None) -> DataFrame:
+def forward_fill(df: DataFrame, key: str, order: list, col: str, out: str, **scan) -> DataFrame:
     """Last non-null ``col`` so far within ``key`` in ``order`` (null before the first)."""
-    return ordered_scan(df, [key], order, col, last_value=out, num_slices=num_slices)
+    return ordered_scan(df, [key], order, col, last_value=out, **scan)
 
 
-def group_fill(df: DataFrame, key: str, order: list, col: str, out: str, num_slices: int | None = None) -> DataFrame:
+def group_fill(df: DataFrame, key: str, order: list, col: str, out: str, **scan) -> DataFrame:
     """Fill forward within ``key``, then fill leading gaps backward from the first value.
 
     A key with no value at all stays null.  Present values are never changed,
     and applying the fill again changes nothing.
     """
-    scanned = ordered_scan(
-        df, [key], order, col, last_value="_fwd", first_value="_bwd", num_slices=num_slices
-    )
+    scanned = ordered_scan(df, [key], order, col, last_value="_fwd", first_value="_bwd", **scan)
     return scanned.withColumn(out, F.coalesce(F.col("_fwd"), F.col("_bwd"))).drop("_fwd", "_bwd")
 
 
-def position_in_group(df: DataFrame, keys: list[str], order: list, out: str, num_slices: int | None = None) -> DataFrame:
+def position_in_group(df: DataFrame, keys: list[str], order: list, out: str, **scan) -> DataFrame:
     """1-based row number within ``keys`` in ``order`` (ties numbered consecutively)."""
-    return ordered_scan(df, keys, order, position=out, num_slices=num_slices)
+    return ordered_scan(df, keys, order, position=out, **scan)
 
 
-def running_total(df: DataFrame, keys: list[str], order: list, col: str, out: str, num_slices: int | None = None) -> DataFrame:
+def running_total(df: DataFrame, keys: list[str], order: list, col: str, out: str, **scan) -> DataFrame:
     """Cumulative sum of ``col`` within ``keys`` in ``order``, up to and including each row."""
-    return ordered_scan(df, keys, order, col, running_sum=out, num_slices=num_slices)
+    return ordered_scan(df, keys, order, col, running_sum=out, **scan)
 
 
 def preview_rows(df: DataFrame, order: list, n: int = 20) -> DataFrame:

@@ -33,7 +33,8 @@ from strata.sources.schemas import TOPIC_MESSAGES
 
 BATCH = "batch_id"
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
-MAX_TOPIC_PARTITIONS = 100_000
+# Above this many topic partitions in one batch, the anti-join skips offset-range pruning.
+MAX_PRUNED_PARTITIONS = 1000
 
 
 def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,8 +89,8 @@ class KeyedTable:
         existing = existing.where(F.col(BATCH) < batch_id)
         if self.range_key is not None:
             part, off = self.range_key
-            bounds = rows.groupBy(part).agg(F.min(off).alias("lo"), F.max(off).alias("hi")).limit(MAX_TOPIC_PARTITIONS + 1).collect()
-            if len(bounds) <= MAX_TOPIC_PARTITIONS:
+            bounds = rows.groupBy(part).agg(F.min(off).alias("lo"), F.max(off).alias("hi")).limit(MAX_PRUNED_PARTITIONS + 1).collect()
+            if len(bounds) <= MAX_PRUNED_PARTITIONS:
                 cond = F.lit(False)
                 for b in bounds:
                     cond = cond | ((F.col(part) == b[0]) & F.col(off).between(b[1], b[2]))

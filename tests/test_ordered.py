@@ -30,13 +30,15 @@ def brute(rows):
     return df
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, slices=st.integers(1, 9))
-def test_scan_matches_brute_force(spark, rows, slices):
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, slices=st.integers(1, 9), split_above=st.sampled_from([None, 0, 5, 10_000]))
+def test_scan_matches_brute_force(spark, rows, slices, split_above):
     sdf = spark.createDataFrame([(k, o, v, i) for i, (k, o, v) in enumerate(rows)], "k string, o int, v int, id int")
     got = ordered_scan(
-        sdf, ["k"], [F.col("o"), F.col("id")], "v", position="pos", last_value="ffill", first_value="first", running_sum="cum", num_slices=slices
+        sdf, ["k"], [F.col("o"), F.col("id")], "v", position="pos", last_value="ffill", first_value="first", running_sum="cum",
+        num_slices=slices, split_above=split_above,
     ).toPandas().sort_values("id")
+    assert list(got.columns) == ["k", "o", "v", "id", "pos", "ffill", "first", "cum"]
     want = brute(rows).sort_values("id")
     assert list(got["pos"]) == list(want["pos"])
     assert [None if pd.isna(x) else int(x) for x in got["ffill"]] == [None if pd.isna(x) else int(x) for x in want["ffill"]]
@@ -60,7 +62,7 @@ def test_forward_fill_keeps_leading_gap(spark):
 
 def test_positions_of_hot_key_are_dense(spark):
     df = spark.range(5000).select(F.lit("hot").alias("k"), F.col("id").alias("o"))
-    pos = position_in_group(df, ["k"], [F.col("o")], "p", num_slices=7)
+    pos = position_in_group(df, ["k"], [F.col("o")], "p", num_slices=7, split_above=100)
     agg = pos.agg(F.min("p"), F.max("p"), F.countDistinct("p")).first()
     assert tuple(agg) == (1, 5000, 5000)
     assert pos.where(F.col("p") != F.col("o") + 1).count() == 0
@@ -68,5 +70,5 @@ def test_positions_of_hot_key_are_dense(spark):
 
 def test_running_total_over_slices(spark):
     df = spark.range(1000).select(F.lit("k").alias("g"), F.col("id").alias("o"), F.lit(2).alias("n"))
-    out = running_total(df, ["g"], [F.col("o")], "n", "cum", num_slices=5)
+    out = running_total(df, ["g"], [F.col("o")], "n", "cum", num_slices=5, split_above=None)
     assert out.where(F.col("cum") != (F.col("o") + 1) * 2).count() == 0
