@@ -11,6 +11,7 @@ data row is collected to the driver: only metrics, parameters and models.
 from __future__ import annotations
 
 import concurrent.futures
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from strata.operators.folds import kfold_assign
 from strata.operators.metrics import confusion_counts, quality
 from strata.plans.credit import GOLD_FEATURES, credit_records, gold_rows, silver_rows
 from strata.sources.tables import read_table, write_csv, write_table
-from strata.workspace import ensure_checkpoint_dir, new_location
+from strata.workspace import ensure_checkpoint_dir, new_location, shared_root
 
 N_FOLDS = 5
 SEED = 42
@@ -32,6 +33,7 @@ BATCH_SIZE = 1000
 
 RUN_LOG_SCHEMA = T.StructType(
     [
+        T.StructField("experiment", T.StringType()),
         T.StructField("run", T.StringType()),
         T.StructField("parent_run", T.StringType()),
         T.StructField("kind", T.StringType()),
@@ -59,6 +61,8 @@ def decimal_text(x: float) -> str:
 class CrossValidationRun:
     root: str
     gold_path: str
+    run_log_path: str = ""
+    experiment: str = ""
 
     @property
     def fold_metrics_path(self) -> str:
@@ -80,14 +84,6 @@ class CrossValidationRun:
     def dictionary_path(self) -> str:
         return f"{self.root}/models/final_dictionary"
 
-    @property
-    def run_log_path(self) -> str:
-        return f"{self.root}/run_log"
-
-    @property
-    def artifacts_path(self) -> str:
-        return f"{self.root}/run_artifacts"
-
     def fold_model_path(self, k: int) -> str:
         return f"{self.root}/models/fold_{k}"
 
@@ -105,6 +101,11 @@ def _summary(metrics: DataFrame) -> DataFrame:
     return long.groupBy("metric").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"))
 
 
+def default_run_log(spark: SparkSession) -> str:
+    """The run-log table shared by all runs under the session's shared folder."""
+    return f"{shared_root(spark)}/strata/run-log"
+
+
 def cross_validate(
     spark: SparkSession,
     gold_path: str,
@@ -112,10 +113,16 @@ def cross_validate(
     params: boosting.BoostingParams = boosting.BoostingParams(),
     n_folds: int = N_FOLDS,
     seed: int = SEED,
+    run_log_path: str | None = None,
 ) -> CrossValidationRun:
-    """Cross-validate on the gold table at ``gold_path``; write every output under ``root``."""
+    """Cross-validate on the gold table at ``gold_path``; write every output under ``root``.
+
+    Parameters and metrics are appended to the run log at ``run_log_path``
+    (by default one table shared by all runs), tagged with this run's
+    experiment id; earlier runs' rows stay.
+    """
     ensure_checkpoint_dir(spark)
-    run = CrossValidationRun(root, gold_path)
+    run = CrossValidationRun(root, gold_path, run_log_path or default_run_log(spark), uuid.uuid4().hex)
     gold = read_table(spark, gold_path)
     data = kfold_assign(assemble_features(gold), "customer_id", n_folds, seed)
     write_table(data, f"{root}/training_matrix")
@@ -174,10 +181,13 @@ def _write_run_log(spark: SparkSession, run: CrossValidationRun, params: boostin
     for metric, short in (("accuracy", "accuracy"), ("f1_score", "f1_score")):
         rows.append((parent, None, "metric", f"mean_cv_{short}", decimal_text(summary[metric]["mean"])))
         rows.append((parent, None, "metric", f"std_cv_{short}", decimal_text(summary[metric]["std"])))
-    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(run.run_log_path)
+    tagged = [(run.experiment, *r) for r in rows]
+    spark.createDataFrame(tagged, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(run.run_log_path)
     artifacts = [(parent, "fold_metrics_csv", run.fold_metrics_csv), (parent, "final_model", run.final_model_path)]
     artifacts += [(f"fold_{k}", "model", run.fold_model_path(k)) for k in range(1, n_folds + 1)]
-    spark.createDataFrame(artifacts, "run string, name string, path string").coalesce(1).write.mode("append").parquet(run.artifacts_path)
+    spark.createDataFrame([(run.experiment, *a) for a in artifacts], "experiment string, run string, name string, path string").coalesce(
+        1
+    ).write.mode("append").parquet(f"{run.run_log_path}-artifacts")
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
@@ -228,8 +238,14 @@ def final_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return boosting.predict(model, matrix).select("customer_id", "label", "prediction")
 
 
+def run_log_rows(spark: SparkSession, run: CrossValidationRun) -> DataFrame:
+    """This run's rows of the (shared, append-only) run log."""
+    log = read_table(spark, run.run_log_path)
+    return log.where(F.col("experiment") == run.experiment).select("run", "parent_run", "kind", "name", "value")
+
+
 def cv_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, cv_run(spark, data_dir).run_log_path).select("run", "parent_run", "kind", "name", "value")
+    return run_log_rows(spark, cv_run(spark, data_dir))
 
 
 def train_on_gold(spark: SparkSession, gold_path: str, out_dir: str) -> CrossValidationRun:

@@ -7,7 +7,9 @@ regrouping state is needed):
 * rejects messages it cannot preprocess into a quarantine table, with the
   reason, instead of stopping;
 * smooths every record (the recursive filter shifted left one step) and
-  codes its label with the model's dictionary: ``X_test`` and ``y_test``;
+  codes its label with the model's dictionary: ``X_test`` and ``y_test``,
+  kept as a table and published as one ``{X_test, y_test}`` message per
+  accepted message under the producer's key;
 * with a model, predicts every record and publishes a ``{y_pred, y_test}``
   message under the producer's key.
 
@@ -56,6 +58,7 @@ class SignalService:
         self.preprocessed = KeyedTable(f"{self.root}/preprocessed")
         self.rejects = KeyedTable(f"{self.root}/rejects")
         self.predictions = KeyedTable(f"{self.root}/predictions")
+        self.filtered_topic = f"{self.root}/filtered_topic"
         self.result_topic = f"{self.root}/result_topic"
         self.checkpoint = f"{self.root}/_checkpoint"
 
@@ -77,6 +80,11 @@ class SignalService:
         try:
             accepted = self.preprocessed.new_rows(parsed.where(F.col("reason").isNull()), batch_id)
             self.preprocessed.write(self.preprocess(accepted), batch_id)
+            pre_written = batch.sparkSession.read.parquet(f"{self.preprocessed.path}/{BATCH}={batch_id}")
+            pre_written.select(
+                *MESSAGE_KEY, "msg_key", F.current_timestamp().alias("msg_ts"),
+                F.to_json(F.struct("X_test", "y_test")).alias("value"),
+            ).write.mode("overwrite").parquet(f"{self.filtered_topic}/{BATCH}={batch_id}")
             self.rejects.append(parsed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "msg_key", "reason"), batch_id)
             if self.model is not None:
                 pre = batch.sparkSession.read.parquet(f"{self.preprocessed.path}/{BATCH}={batch_id}")

@@ -38,7 +38,7 @@ def test_fold_metrics_match_predictions(spark, cv):
 
 
 def test_run_log_and_summary(spark, cv):
-    log = spark.read.parquet(cv.run_log_path).toPandas()
+    log = tabular.run_log_rows(spark, cv).toPandas()
     assert set(log["run"]) == {"cv", "fold_1", "fold_2", "fold_3", "fold_4", "fold_5"}
     assert (log[log["run"] != "cv"]["parent_run"] == "cv").all()
     params = dict(log[log["kind"] == "param"][["name", "value"]].values)
@@ -46,6 +46,7 @@ def test_run_log_and_summary(spark, cv):
     summary = {r["metric"]: r for r in tabular._summary(spark.read.parquet(cv.fold_metrics_path)).collect()}
     logged = dict(log[log["kind"] == "metric"][["name", "value"]].values)
     assert float(logged["mean_cv_accuracy"]) == pytest.approx(summary["accuracy"]["mean"])
+    assert len(log) == 11 + 10 + 4
 
 
 def test_final_model_reloads_with_same_predictions(spark, cv):
