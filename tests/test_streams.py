@@ -72,3 +72,28 @@ def test_landing_is_exactly_once(spark):
     source = spark.read.schema(TOPIC_MESSAGES).parquet(folder)
     assert landed.count() == source.select("topic_partition", "msg_offset").distinct().count()
     assert landed.select("topic_partition", "msg_offset").distinct().count() == landed.count()
+
+
+def test_preprocessing_matches_batch_smoothing(spark):
+    import numpy as np
+
+    from strata.plans import raw
+    from strata.plans.signal_model import label_dictionary
+    from strata.streaming.signals import SignalService
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    dictionary = label_dictionary(spark, data_dir)
+    service = SignalService(tempfile.mkdtemp(prefix="service-"), dictionary)
+    service.run(read_topic_files(spark, os.path.join(data_dir, "raw_messages.parquet")))
+    got = {(r["topic_partition"], r["msg_offset"]): r for r in service.preprocessed.read(spark).collect()}
+    decoded = raw.decode_raw_messages(spark, data_dir).toPandas()
+    assert len(got) == decoded[["topic_partition", "msg_offset"]].drop_duplicates().shape[0]
+    for _, rec in decoded.iterrows():
+        row = got[(rec["topic_partition"], rec["msg_offset"])]
+        x = np.asarray(rec["samples"], dtype=float)
+        y = [x[0]]
+        for v in x[1:]:
+            y.append(0.7 * v + (1 - 0.7) * y[-1])
+        shifted = y[1:] + [0.0]
+        assert np.allclose(row["X_test"][rec["position"]], shifted, atol=1e-12)
+        assert row["y_test"][rec["position"]] == dictionary[rec["label"]]
