@@ -251,16 +251,21 @@ def build_silver(
     silver_path: str,
     fill_delayed: bool = False,
     fmt: str = "parquet",
+    quarantine_path: str | None = None,
 ) -> str:
     """Bronze to silver, clustered by ``id`` in compact files; returns the table's path.
 
     Silver keeps ten narrow columns of bronze's sixteen; half of bronze's
     bytes is the size estimate that sets the file count, and a compaction
-    pass runs only if the files come out small.
+    pass runs only if the files come out small.  With ``quarantine_path``
+    the rows silver drops are written there with their reason.
     """
     bronze = read_table(spark, bronze_path, fmt, schema=CREDIT_MONTHLY)
     hint = table_bytes(spark, bronze_path, fmt) // 2
-    return write_sized_clustered(spark, silver_rows(bronze, fill_delayed), silver_path, "id", hint, fmt=fmt)
+    final = write_sized_clustered(spark, silver_rows(bronze, fill_delayed), silver_path, "id", hint, fmt=fmt)
+    if quarantine_path is not None and not fill_delayed:
+        write_table(reject_reasons(bronze), quarantine_path, fmt)
+    return final
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str, fmt: str = "parquet") -> str:
@@ -277,10 +282,10 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, fmt: str =
 
 
 def run_credit_chain(spark: SparkSession, raw: DataFrame, root: str, fmt: str = "parquet") -> dict:
-    """Land bronze, clean to silver and profile to gold under ``root``; returns the paths."""
+    """Land bronze, clean to silver (rejects quarantined beside it) and profile to gold under ``root``."""
     paths = {"bronze": f"{root}/bronze"}
     land_bronze(raw, paths["bronze"], fmt)
-    paths["silver"] = build_silver(spark, paths["bronze"], f"{root}/silver", fmt=fmt)
+    paths["silver"] = build_silver(spark, paths["bronze"], f"{root}/silver", fmt=fmt, quarantine_path=f"{root}/silver_rejects")
     paths["gold"] = build_gold(spark, paths["silver"], f"{root}/gold", fmt=fmt)
     return paths
 

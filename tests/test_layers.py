@@ -33,6 +33,9 @@ def test_chain_layers_and_layout(spark):
     expected = credit.silver_rows(raw)
     assert silver.exceptAll(expected).count() == 0 and expected.exceptAll(silver).count() == 0
 
+    rejects = read_table(spark, os.path.join(root, "silver_rejects"))
+    assert rejects.count() + silver.count() == raw.count()
+
     for path, key in ((paths["silver"], "id"), (paths["gold"], "customer_id")):
         ranges = file_ranges(spark, path, key)
         for a, b in zip(ranges, ranges[1:]):
