@@ -150,12 +150,20 @@ def encode_credit_score(rows: DataFrame, mapping: dict) -> DataFrame:
     return rows.withColumn("credit_score_class", encode("credit_score", mapping, unknown="keep"))
 
 
-def gold_rows(silver: DataFrame) -> DataFrame:
-    """One profile per customer with ``credit_score_class`` coded by frequency."""
+def gold_and_latest(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Gold rows, and the cached latest records they come from (unpersist once written).
+
+    The latest records are cached so the score dictionary and the gold rows
+    share one aggregation of silver.
+    """
     latest = latest_per_customer(silver).select("customer_id", *GOLD_FEATURES, "credit_score").cache()
     mapping = collect_dictionary(credit_score_dictionary(latest), label="credit_score")
-    gold = encode_credit_score(latest, mapping).select(*GOLD_COLUMNS)
-    return gold
+    return encode_credit_score(latest, mapping).select(*GOLD_COLUMNS), latest
+
+
+def gold_rows(silver: DataFrame) -> DataFrame:
+    """One profile per customer with ``credit_score_class`` coded by frequency."""
+    return gold_and_latest(silver)[0]
 
 
 def reject_reasons(bronze: DataFrame) -> DataFrame:
@@ -276,9 +284,12 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, fmt: str =
     """
     silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     silver_rows_n = max(1, silver.count())
-    gold = gold_rows(silver)
+    gold, latest = gold_and_latest(silver)
     hint = table_bytes(spark, silver_path, fmt) * gold.count() // silver_rows_n
-    return write_sized_clustered(spark, gold, gold_path, "customer_id", hint, fmt=fmt)
+    try:
+        return write_sized_clustered(spark, gold, gold_path, "customer_id", hint, fmt=fmt)
+    finally:
+        latest.unpersist()
 
 
 def run_credit_chain(spark: SparkSession, raw: DataFrame, root: str, fmt: str = "parquet") -> dict:
