@@ -11,7 +11,7 @@ all zeros).  Features feed a linear classifier.
   lands on one task) and start and length come from further hashes.
 * :func:`distance_udf` is an Arrow kernel: for each batch of series it
   computes, per shapelet, every window's mean and spread from cumulative
-  sums and the window-shapelet dot products as one matrix product, using
+  sums and all window-shapelet dot products by FFT correlation, using
   ``dist = (S2 + W2 - 2 s.w / sigma) / L`` where ``S2`` and ``W2`` are the
   squared norms of the normalized shapelet and window.
 * :func:`select_shapelets` ranks candidates by the best one-against-rest
@@ -110,36 +110,45 @@ def draw_candidates(
     )
 
 
-def window_distances(block: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    """Least normalized squared distance between ``shape`` and every window of each row."""
+def distances_matrix(block: np.ndarray, shapes: list[np.ndarray]) -> np.ndarray:
+    """``rows x shapes`` least normalized squared window distances for equal-length rows.
+
+    Window means and spreads come from cumulative sums of the row-centred
+    series; the dot products of every window with a shape are one FFT
+    correlation per row and shape (the row's transform is shared by all
+    shapes).  A shape longer than the series gives NaN.
+    """
     rows, n = block.shape
-    length = shape.shape[0]
-    out = np.full(rows, np.nan)
-    if length == 0 or n < length:
+    out = np.full((rows, len(shapes)), np.nan)
+    usable = [k for k, sh in enumerate(shapes) if 0 < len(sh) <= n]
+    if rows == 0 or not usable:
         return out
-    s = znorm(shape)
-    s2 = float(np.dot(s, s))
     centred = block - block.mean(axis=1, keepdims=True)
+    longest = max(len(shapes[k]) for k in usable)
+    nfft = 1 << int(np.ceil(np.log2(n + longest)))
+    spectrum = np.fft.rfft(centred, nfft)
     c1 = np.concatenate([np.zeros((rows, 1)), np.cumsum(centred, axis=1)], axis=1)
     c2 = np.concatenate([np.zeros((rows, 1)), np.cumsum(centred * centred, axis=1)], axis=1)
-    mu = (c1[:, length:] - c1[:, :-length]) / length
-    var = (c2[:, length:] - c2[:, :-length]) / length - mu * mu
-    scale = np.maximum(np.abs(c2[:, length:] - c2[:, :-length]) / length, 1e-300)
-    var = np.where(var <= 1e-12 * scale, 0.0, var)
-    sd = np.sqrt(np.maximum(var, 0.0))
-    windows = np.lib.stride_tricks.sliding_window_view(centred, length, axis=1)
-    dots = np.einsum("rwl,l->rw", windows, s)
-    flat = sd == 0
-    safe_sd = np.where(flat, 1.0, sd)
-    w2 = np.where(flat, 0.0, float(length))
-    cross = np.where(flat, 0.0, dots / safe_sd)
-    dist = (s2 + w2 - 2.0 * cross) / length
-    return dist.min(axis=1)
+    for k in usable:
+        length = len(shapes[k])
+        s = znorm(shapes[k])
+        s2 = float(np.dot(s, s))
+        dots = np.fft.irfft(spectrum * np.fft.rfft(s[::-1], nfft), nfft)[:, length - 1 : n]
+        mu = (c1[:, length:] - c1[:, :-length]) / length
+        ex2 = (c2[:, length:] - c2[:, :-length]) / length
+        var = ex2 - mu * mu
+        var = np.where(var <= 1e-12 * np.maximum(np.abs(ex2), 1e-300), 0.0, var)
+        sd = np.sqrt(np.maximum(var, 0.0))
+        flat = sd == 0
+        cross = np.where(flat, 0.0, dots / np.where(flat, 1.0, sd))
+        w2 = np.where(flat, 0.0, float(length))
+        out[:, k] = ((s2 + w2 - 2.0 * cross) / length).min(axis=1)
+    return out
 
 
-def distances_matrix(block: np.ndarray, shapes: list[np.ndarray]) -> np.ndarray:
-    """``rows x shapes`` distances for equal-length rows."""
-    return np.stack([window_distances(block, s) for s in shapes], axis=1) if shapes else np.zeros((block.shape[0], 0))
+def window_distances(block: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    """Least normalized squared distance between ``shape`` and every window of each row."""
+    return distances_matrix(block, [np.asarray(shape, dtype=np.float64)])[:, 0]
 
 
 def distance_udf(shapes: list[np.ndarray]):
