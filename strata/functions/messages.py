@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Result messages carry parallel arrays of class codes.
 RESULT_FIELDS = ("y_test", "y_pred")
@@ -84,14 +85,37 @@ RAW_REASONS = ("not_json", "not_records", "bad_samples", "unknown_label")
 
 
 def _sample_key(k: str) -> str:
-    return f"({k} rlike '{SAMPLE_KEY_PATTERN}' AND try_cast({k} AS int) < {N_SAMPLE_KEYS})"
+    """A key that is the plain decimal text of an integer in ``[0, N_SAMPLE_KEYS)``.
 
+    Checked by a round trip through ``int`` (no leading zeros, signs or
+    spaces survive it), which is cheaper than a regular expression per key.
+    """
+    return f"(CAST(try_cast({k} AS int) AS string) = {k} AND try_cast({k} AS int) BETWEEN 0 AND {N_SAMPLE_KEYS - 1})"
+
+
+_NUMERIC_TYPE = "(z.t IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith(z.t, 'DECIMAL'))"
+
+
+RAW_RECORD_VALUES = T.ArrayType(
+    T.StructType([T.StructField(str(i), T.DoubleType()) for i in range(N_SAMPLE_KEYS)])
+)
 
-_NUMERIC = "(schema_of_variant(z.value) IN ('BIGINT', 'DOUBLE', 'FLOAT') OR schema_of_variant(z.value) LIKE 'DECIMAL%')"
+
+def _entry_samples(m: str) -> str:
+    """Samples of one record map, ordered by numeric key (the general, slower path)."""
+    typed = (
+        f"transform(filter(map_entries({m}), z -> {_sample_key('z.key')}), "
+        f"z -> named_struct('k', try_cast(z.key AS int), 't', schema_of_variant(z.value), 'v', try_variant_get(z.value, '$', 'double')))"
+    )
+    ent = f"array_sort(transform({typed}, z -> named_struct('k', z.k, 'ok', {_NUMERIC_TYPE}, 'v', z.v)))"
+    return (
+        f"transform(sequence(0, {N_SAMPLE_KEYS - 1}), "
+        f"i -> try_element_at(transform(filter({ent}, z -> z.k = i), z -> IF(z.ok, z.v, NULL)), 1))"
+    )
 
 
-def raw_records(value: str = "value", parsed: str | None = None) -> Column:
-    """Array of per-record structs, or null when the payload is not a JSON array.
+def raw_records(df: DataFrame, value: str = "value", out: str = "records") -> DataFrame:
+    """Add ``out``: an array of per-record structs, or null when the payload is not a JSON array.
 
     Each struct has ``position`` (place in the array), ``is_object``,
     ``label`` (the ``Label`` value when it is text), ``has_index``,
@@ -100,56 +124,68 @@ def raw_records(value: str = "value", parsed: str | None = None) -> Column:
     (values ordered by the numeric value of the key, null where a key is
     missing or its value is not a number).
 
-    The payload is parsed once into a VARIANT; each record becomes a map,
-    and its sample entries are sorted by numeric key rather than looked up
-    one by one.
+    The payload is parsed once into a VARIANT for its shape (objects, key
+    counts, label type: one small map per record), and once by
+    ``from_json`` with a declared struct, which maps the 2,000 sample keys
+    to fields by name and leaves a missing, null or non-numeric sample null.
+    The two are paired per record with ``arrays_zip``, outside any lambda,
+    so each is computed once per message.  Only an array mixing objects with
+    other values, which ``from_json`` cannot type, falls back to ordering
+    each record's map entries.  ``_v`` (the VARIANT) is left on the result.
     """
-    entries = (
-        f"array_sort(transform(filter(map_entries(r.m), z -> {_sample_key('z.key')}), "
-        f"z -> named_struct('k', try_cast(z.key AS int), 'ok', {_NUMERIC}, 'v', try_variant_get(z.value, '$', 'double'))))"
+    shaped = df.withColumn("_v", F.try_parse_json(F.col(value))).withColumn(
+        "_typed", F.from_json(F.col(value), RAW_RECORD_VALUES)
     )
-    others = (
-        f"size(filter(map_keys(r.m), k -> NOT {_sample_key('k')} AND k NOT IN ('{LABEL_KEY}', '{INDEX_KEY}')))"
+    shaped = shaped.withColumn(
+        "_shapes",
+        F.expr(f"""
+        transform(try_variant_get(_v, '$', 'array<variant>'), (e, i) -> named_struct(
+            'position', i,
+            'm', try_variant_get(e, '$', 'map<string,variant>'),
+            'label', CASE WHEN schema_of_variant(try_variant_get(e, '$.{LABEL_KEY}', 'variant')) = 'STRING'
+                          THEN try_variant_get(e, '$.{LABEL_KEY}', 'string') END
+        ))"""),
     )
-    parsed = f"""
-    transform(
-      transform(
-        try_variant_get({parsed or f"try_parse_json({value})"}, '$', 'array<variant>'),
-        (e, i) -> named_struct('position', i, 'm', try_variant_get(e, '$', 'map<string,variant>'))
-      ),
-      r -> named_struct(
-        'position', r.position,
-        'is_object', r.m IS NOT NULL,
-        'label', CASE WHEN schema_of_variant(r.m['{LABEL_KEY}']) = 'STRING'
-                      THEN variant_get(r.m['{LABEL_KEY}'], '$', 'string') END,
-        'has_index', coalesce(array_contains(map_keys(r.m), '{INDEX_KEY}'), false),
-        'n_other', {others},
-        'ent', {entries}
-      )
-    )"""
-    finished = f"""
-    transform({parsed}, r -> named_struct(
+    padded = F.coalesce(
+        F.col("_typed"), F.array_repeat(F.lit(None).cast(RAW_RECORD_VALUES.elementType), F.size("_shapes"))
+    )
+    zipped = shaped.withColumn(
+        "_zipped", F.when(F.col("_shapes").isNotNull(), F.arrays_zip(F.col("_shapes").alias("s"), padded.alias("t")))
+    )
+    fields = ", ".join(f"z.t.`{i}`" for i in range(N_SAMPLE_KEYS))
+    first = f"""
+    transform(_zipped, z -> named_struct(
+        'position', z.s.position,
+        'is_object', z.s.m IS NOT NULL,
+        'label', z.s.label,
+        'has_index', coalesce(map_contains_key(z.s.m, '{INDEX_KEY}'), false),
+        'samples', CASE WHEN z.s.m IS NULL THEN NULL
+                        WHEN z.t IS NOT NULL THEN array({fields})
+                        ELSE {_entry_samples('z.s.m')} END,
+        'n_keys', size(z.s.m)
+                  - CAST(map_contains_key(z.s.m, '{LABEL_KEY}') AS int)
+                  - CAST(map_contains_key(z.s.m, '{INDEX_KEY}') AS int)
+    ))"""
+    second = f"""
+    transform(_first, r -> named_struct(
         'position', r.position,
         'is_object', r.is_object,
         'label', r.label,
         'has_index', r.has_index,
-        'n_other', r.n_other,
-        'complete', r.is_object AND size(r.ent) = {N_SAMPLE_KEYS} AND forall(r.ent, z -> z.ok),
-        'samples', CASE WHEN NOT r.is_object THEN NULL
-                        WHEN size(r.ent) = {N_SAMPLE_KEYS} THEN transform(r.ent, z -> IF(z.ok, z.v, NULL))
-                        ELSE transform(sequence(0, {N_SAMPLE_KEYS - 1}),
-                                       i -> try_element_at(transform(filter(r.ent, z -> z.k = i), z -> IF(z.ok, z.v, NULL)), 1))
-                   END
+        'n_other', r.n_keys - size(filter(r.samples, x -> x IS NOT NULL)),
+        'complete', r.is_object AND size(r.samples) = {N_SAMPLE_KEYS} AND forall(r.samples, x -> x IS NOT NULL),
+        'samples', r.samples
     ))"""
-    return F.expr(finished)
+    return (
+        zipped.withColumn("_first", F.expr(first))
+        .withColumn(out, F.expr(second))
+        .drop("_typed", "_shapes", "_zipped", "_first")
+    )
 
 
 def parse_raw(df: DataFrame, value: str = "value", known_labels: Column | None = None) -> DataFrame:
-    """Add ``records`` (see :func:`raw_records`) and, given the known labels, ``reason``.
-
-    The payload is parsed once into a column that both read.
-    """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(value))).withColumn("records", raw_records(value, parsed="_v"))
+    """Add ``records`` (see :func:`raw_records`) and, given the known labels, ``reason``."""
+    parsed = raw_records(df, value)
     if known_labels is not None:
         parsed = parsed.withColumn("reason", raw_reason("_v", "records", known_labels, parsed=True))
     return parsed.drop("_v")
