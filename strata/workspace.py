@@ -23,6 +23,13 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs every task on this machine, so a local folder
+        # is shared by all of them; a cluster must name its shared folder.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-local-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "strata writes its tables under spark.checkpoint.dir; set it to a "
