@@ -80,14 +80,15 @@ def compact(
     return n
 
 
-def file_sizes(spark: SparkSession, path: str, fmt: str = "parquet") -> list[int]:
-    """Sizes of the table's data files (one small row per file reaches the driver)."""
-    return [int(r["file_size"]) for r in table_files(spark, path, fmt).select("file_size").collect()]
+def file_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[int, int]:
+    """Number of data files and their total bytes, aggregated on the executors."""
+    row = table_files(spark, path, fmt).agg(F.count(F.lit(1)), F.sum("file_size")).first()
+    return int(row[0]), int(row[1] or 0)
 
 
-def needs_compaction(sizes: list[int], target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> bool:
+def needs_compaction(n_files: int, total_bytes: int, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> bool:
     """More than one file, and files average under half the target size."""
-    return len(sizes) > 1 and sum(sizes) / len(sizes) < target_bytes / 2
+    return n_files > 1 and total_bytes / n_files < target_bytes / 2
 
 
 def write_sized_clustered(
@@ -107,7 +108,7 @@ def write_sized_clustered(
     them to ``path + "-compacted"``; the returned path is the final table.
     """
     write_clustered(df, path, key, compacted_file_count(size_hint_bytes, target_bytes), fmt)
-    if needs_compaction(file_sizes(spark, path, fmt), target_bytes):
+    if needs_compaction(*file_stats(spark, path, fmt), target_bytes):
         final = path.rstrip("/") + "-compacted"
         compact(spark, path, final, target_bytes, cluster_key=key, fmt=fmt)
         return final
