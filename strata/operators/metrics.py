@@ -32,16 +32,28 @@ def message_confusion(messages: DataFrame, keys: list[str], y_test: str = "y_tes
 
 def class_scores(confusion: DataFrame, keys: list[str]) -> DataFrame:
     """Per key and class: support, predicted, tp, precision, recall and F1 (0 over 0 is 0)."""
-    by_true = confusion.groupBy(*keys, F.col("true_code").alias("code")).agg(
-        F.sum("n").alias("support"), F.sum(F.when(F.col("true_code") == F.col("pred_code"), F.col("n")).otherwise(0)).alias("tp")
+    # Each cell counts once for its true class (support, tp) and once for its
+    # predicted class; one aggregation over both roles avoids a second pass
+    # over the cells and a join.
+    n = F.col("n").cast("long")
+    zero = F.lit(0).cast("long")
+    roles = F.array(
+        F.struct(
+            F.col("true_code").alias("code"),
+            n.alias("support"),
+            zero.alias("predicted"),
+            F.when(F.col("true_code") == F.col("pred_code"), n).otherwise(zero).alias("tp"),
+        ),
+        F.struct(F.col("pred_code").alias("code"), zero.alias("support"), n.alias("predicted"), zero.alias("tp")),
     )
-    by_pred = confusion.groupBy(*keys, F.col("pred_code").alias("code")).agg(F.sum("n").alias("predicted"))
-    s = by_true.join(by_pred, [*keys, "code"], "full").select(
-        *keys,
-        "code",
-        F.coalesce("support", F.lit(0)).cast("long").alias("support"),
-        F.coalesce("predicted", F.lit(0)).cast("long").alias("predicted"),
-        F.coalesce("tp", F.lit(0)).cast("long").alias("tp"),
+    s = (
+        confusion.select(*keys, F.explode(roles).alias("_r"))
+        .groupBy(*keys, F.col("_r.code").alias("code"))
+        .agg(
+            F.sum("_r.support").cast("long").alias("support"),
+            F.sum("_r.predicted").cast("long").alias("predicted"),
+            F.sum("_r.tp").cast("long").alias("tp"),
+        )
     )
 
     def ratio(num: Column, den: Column) -> Column:
