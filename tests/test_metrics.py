@@ -59,3 +59,24 @@ def test_approx_median_rank_bound(spark):
     r = box_stats(df, ["g"], "v", approx=True).first()
     n = 10001
     assert abs(r["median"] - 5000) <= 0.01 * n
+
+
+def test_exact_quantiles_match_numpy_per_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    rows = [("hot", float(v)) for v in rng.integers(0, 50, 3000)]
+    rows += [("one", 4.5), ("two", 1.0), ("two", 3.0), ("ties", 2.0), ("ties", 2.0), ("ties", 2.0), ("nulls", None), ("two", None)]
+    rows += [(f"g{i % 7}", float(v)) for i, v in enumerate(rng.normal(size=400))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p10": 0.1, "q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    groups: dict[str, list[float]] = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert got[g]["n"] == len(values)
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(values, p)), abs=1e-9)
