@@ -61,6 +61,7 @@ def ordered_scan(
     running_sum: str | None = None,
     num_slices: int | None = None,
     split_above: int | None = DEFAULT_SPLIT_ABOVE,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ordered per-group scans to ``df``.
 
@@ -73,14 +74,15 @@ def ordered_scan(
     take the sliced path; every other key is scanned by one plain window
     (a single shuffle, one task per key, which is fine for a key of bounded
     size).  Finding the hot keys is one partial-aggregated count per key.
-    ``split_above=None`` slices every key.
+    ``split_above=None`` slices every key.  A caller that already holds the
+    row count per key passes it as ``key_counts`` (``keys`` and ``_rows``).
     """
     outputs = {"position": position, "last_value": last_value, "first_value": first_value, "running_sum": running_sum}
     names = [n for n in outputs.values() if n]
     if split_above is None:
         sliced = _sliced_scan(df, keys, order, value, num_slices=num_slices, **outputs)
         return sliced.select(*df.columns, *names)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = key_counts if key_counts is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") > split_above).select(*keys).limit(MAX_HOT_KEYS + 1).collect()
     if not hot:
         return _window_scan(df, keys, order, value, **outputs).select(*df.columns, *names)
