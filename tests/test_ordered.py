@@ -25,7 +25,7 @@ def brute(rows):
     df["ffill"] = df.groupby("k")["v"].transform(lambda s: s.ffill())
     df["first"] = df.groupby("k")["v"].transform(lambda s: s.dropna().iloc[0] if s.notna().any() else None)
     df["pos"] = df.groupby("k").cumcount() + 1
-    df["cum"] = df.groupby("k")["v"].transform(lambda s: s.fillna(0).cumsum())
+    df["cum"] = df.groupby("k")["v"].transform(lambda s: s.astype("float64").fillna(0.0).cumsum())
     df["seen"] = df.groupby("k")["v"].transform(lambda s: s.notna().cumsum() > 0)
     return df
 
