@@ -32,7 +32,7 @@ from strata.functions.cleaning import (
 )
 from strata.operators.dictionary import collect_dictionary, encode, frequency_dictionary
 from strata.operators.ordered import forward_fill, group_fill, position_in_group
-from strata.sources.layout import compact, table_bytes, write_clustered, write_sized_clustered
+from strata.sources.layout import compact, compacted_file_count, table_bytes, write_clustered, write_sized_clustered
 from strata.sources.schemas import CREDIT_MONTHLY
 from strata.sources.tables import read_input, read_table, write_table
 from strata.workspace import new_location
@@ -84,8 +84,6 @@ def record_order() -> list:
 def newest_first() -> list:
     return [F.col("month").desc(), F.col("id").desc()]
 
-DEFAULT_SILVER_FILES = 8
-
 
 # ---------------------------------------------------------------- transforms
 
@@ -389,10 +387,16 @@ def credit_score_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def clustered_silver(spark: SparkSession, data_dir: str, n_files: int = DEFAULT_SILVER_FILES) -> DataFrame:
-    """Silver rewritten to a new path in ``n_files`` files of disjoint, sorted id ranges."""
+def clustered_silver(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
+    """Silver rewritten to a new path in files of disjoint, sorted id ranges.
+
+    ``n_files`` defaults to one file per 128 MiB of the unclustered silver
+    table, so the file count grows with the data.
+    """
     src = new_location(spark, "silver")
     write_table(silver_rows(credit_records(spark, data_dir)), src)
+    if n_files is None:
+        n_files = compacted_file_count(table_bytes(spark, src))
     dst = new_location(spark, "silver-clustered")
     write_clustered(read_table(spark, src, schema=SILVER_SCHEMA), dst, "id", n_files)
     return read_table(spark, dst, schema=SILVER_SCHEMA)
@@ -453,9 +457,13 @@ def gold_upsert(spark: SparkSession, data_dir: str, cutoff: str = UPSERT_CUTOFF)
 
     after = silver_rows(raw.where(~landed | F.col("ingest_ts").isNull()))
     gold2, recency2 = merge_gold(read_table(spark, f"{root}/v1/gold"), read_table(spark, f"{root}/v1/recency"), after)
-    write_clustered(gold2, f"{root}/v2/gold", "customer_id", DEFAULT_SILVER_FILES)
+    # Version 2 holds version 1's customers plus any new ones: its file count
+    # comes from version 1's size, and the sized write compacts if the files
+    # come out small.
+    hint = table_bytes(spark, f"{root}/v1/gold")
+    final = write_sized_clustered(spark, gold2, f"{root}/v2/gold", "customer_id", hint)
     write_table(recency2, f"{root}/v2/recency")
-    return read_table(spark, f"{root}/v2/gold")
+    return read_table(spark, final)
 
 
 def credit_layers(spark: SparkSession, data_dir: str, train=None) -> DataFrame:
