@@ -35,9 +35,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows evenly over the cluster before a heavy kernel.
 
     A Parquet file written as one row group is read by one task; a
-    round-robin repartition lets every core smooth its share.
+    round-robin repartition lets every core smooth its share.  A large
+    input already read in many splits keeps at least that many partitions,
+    so no partition grows beyond a scan split.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    n = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(n)
 
 
 def distinct_recordings(packed_df: DataFrame) -> DataFrame:
