@@ -343,10 +343,12 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dirty text field of the raw records: values missing, needing cleaning, or unusable."""
     return field_profile(credit_records(spark, data_dir))
 
 
 def credit_class_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per credit-score class and reporting month over the raw records."""
     return class_distribution_by_month(credit_records(spark, data_dir))
 
 

@@ -117,10 +117,12 @@ def known_labels(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def decode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic's JSON batches as one row per record with its ordered samples."""
     return decoded_records(raw_messages(spark, data_dir))
 
 
 def raw_stream_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer: messages, records, usable records and repeated deliveries."""
     return volume_by_producer(raw_messages(spark, data_dir), known_labels(spark, data_dir))
 
 

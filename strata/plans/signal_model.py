@@ -92,6 +92,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapelet_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded candidate subsequences the shapelet classifier chooses from."""
     root = new_location(spark, "shapelet-candidates")
     series = write_training_series(spark, data_dir, f"{root}/training_series")
     return draw_candidates(series)

@@ -87,11 +87,13 @@ def pack_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings packed, label-coded by frequency and smoothed, written and read back."""
     paths = run_signal_batch(spark, recordings(spark, data_dir), new_location(spark, "signal-batch"))
     return read_table(spark, paths["smoothed"])
 
 
 def signal_batch_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal batch with the feedback filter (previous output weighted by alpha)."""
     paths = run_signal_batch(spark, recordings(spark, data_dir), new_location(spark, "signal-batch-feedback"), feedback=True)
     return read_table(spark, paths["smoothed"])
 

@@ -210,23 +210,28 @@ def cv_run(spark: SparkSession, data_dir: str) -> CrossValidationRun:
 
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training matrix: six numeric features and an integer class per gold customer."""
     return assemble_features(gold_rows(silver_rows(credit_records(spark, data_dir))))
 
 
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gold customer's cross-validation fold (1-5), reproducible from the seed."""
     gold = gold_rows(silver_rows(credit_records(spark, data_dir)))
     return kfold_assign(gold.select("customer_id"), "customer_id", N_FOLDS, SEED)
 
 
 def train_tabular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy and weighted F1 per fold of the credit-score classifier."""
     return read_table(spark, cv_run(spark, data_dir).fold_metrics_path).select("fold", "accuracy", "f1_score")
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of the fold metrics."""
     return _summary(read_table(spark, cv_run(spark, data_dir).fold_metrics_path))
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gold customer's held-out prediction, with its fold and true class."""
     return spark.read.parquet(cv_run(spark, data_dir).oof_path).select("customer_id", "fold", "label", "prediction")
 
 
@@ -245,6 +250,7 @@ def run_log_rows(spark: SparkSession, run: CrossValidationRun) -> DataFrame:
 
 
 def cv_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log of one cross-validation: parameters and metrics, a child run per fold."""
     return run_log_rows(spark, cv_run(spark, data_dir))
 
 

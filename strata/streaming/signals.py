@@ -109,6 +109,7 @@ def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic archived into a table exactly once, read back."""
     landing = RawLanding(new_location(spark, "raw-landing"))
     landing.run(raw_stream(spark, data_dir))
     return landing.table.read(spark)
@@ -123,11 +124,13 @@ def _preprocessing_service(spark: SparkSession, data_dir: str) -> SignalService:
 
 
 def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw message smoothed and label-coded as one unit, keeping its producer key."""
     service = _preprocessing_service(spark, data_dir)
     return service.preprocessed.read(spark).select(*MESSAGE_KEY, "msg_key", "X_test", "y_test")
 
 
 def raw_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw messages the stream cannot preprocess, quarantined with the reason."""
     service = _preprocessing_service(spark, data_dir)
     return service.rejects.read(spark).select(*MESSAGE_KEY, "msg_key", "reason")
 
