@@ -80,3 +80,18 @@ def test_exact_quantiles_match_numpy_per_group(spark):
         assert got[g]["n"] == len(values)
         for name, p in probs.items():
             assert got[g][name] == pytest.approx(float(np.quantile(values, p)), abs=1e-9)
+
+
+def test_class_scores_cover_classes_seen_on_one_side_only(spark):
+    # class 2 is only ever true, class 3 only ever predicted
+    cells = spark.createDataFrame(
+        [("a", 0, 0, 4), ("a", 2, 0, 1), ("a", 1, 3, 2), ("b", 1, 1, 5)], "k string, true_code int, pred_code int, n long"
+    )
+    got = {(r["k"], r["code"]): (r["support"], r["predicted"], r["tp"], r["f1"]) for r in class_scores(cells, ["k"]).collect()}
+    assert got == {
+        ("a", 0): (4, 5, 4, pytest.approx(8 / 9)),
+        ("a", 1): (2, 0, 0, 0.0),
+        ("a", 2): (1, 0, 0, 0.0),
+        ("a", 3): (0, 2, 0, 0.0),
+        ("b", 1): (5, 5, 5, 1.0),
+    }
