@@ -79,3 +79,13 @@ def test_sql_defined_filters_match_kernels(spark):
     assert np.allclose(got[0]["c"], [1.7, 2.61, 3.583, 0])
     assert got[1]["a"] == [5.0] and got[1]["c"] == [0.0]
     assert got[2]["a"] == [] and got[3]["a"] is None and got[4]["a"] is None
+
+
+def test_spread_never_shrinks_the_partition_count(spark):
+    from strata.plans.signals import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores * 3)
+    assert spread(many).rdd.getNumPartitions() == cores * 3
+    assert spread(many).count() == 1000
