@@ -46,7 +46,7 @@ def _pair_codes(symbols: np.ndarray) -> np.ndarray:
 def _frequent_pairs(codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent pairs, the places where they stand, and which pair stands at each.
 
-    Taken are the pairs at least an eighth as frequent as the most frequent
+    Taken are the pairs at least a sixteenth as frequent as the most frequent
     one.  Pairs are first counted in hashed slots; only those in full slots are
     then counted exactly.
     """
@@ -54,7 +54,7 @@ def _frequent_pairs(codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarr
     filled = np.bincount(slots, minlength=1 << _SLOT_BITS)
     top = int(filled.max())
     while top >= least:
-        enough = max(least, top // 8)
+        enough = max(least, top // 16)
         at = np.flatnonzero((filled >= enough)[slots])
         pairs, which, counts = np.unique(codes[at], return_inverse=True, return_counts=True)
         taken = counts >= enough
@@ -75,7 +75,7 @@ class Grammar:
     first_rule: int
 
     @classmethod
-    def of(cls, ids: np.ndarray, least: int = 32) -> Grammar:
+    def of(cls, ids: np.ndarray, least: int = 64) -> Grammar:
         """Compress ``ids``, replacing pairs that occur ``least`` times or more."""
         symbols = ids.astype(np.uint32)
         first_rule = int(symbols.max()) + 1 if len(symbols) else 0
@@ -108,8 +108,9 @@ class Grammar:
         out[is_rule] = self.lengths[symbols[is_rule] - self.first_rule]
         return out
 
-    def expand(self, symbols: np.ndarray) -> np.ndarray:
-        """The ids that ``symbols`` stand for."""
+    def _expanded_rules(self) -> np.ndarray:
+        """What all rules stand for, one after the other."""
+        symbols = np.arange(len(self.rules), dtype=np.uint32) + np.uint32(self.first_rule)
         while (is_rule := symbols >= self.first_rule).any():
             starts = np.cumsum(is_rule + 1) - (is_rule + 1)
             longer = np.empty(len(symbols) + int(is_rule.sum()), np.uint32)
@@ -119,6 +120,16 @@ class Grammar:
             symbols = longer
         return symbols
 
+    def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids that ``symbols`` stand for."""
+        lengths = self.expansion_lengths(symbols)
+        ids, is_rule = np.repeat(symbols, lengths), symbols >= self.first_rule
+        lengths, rule = lengths[is_rule], symbols[is_rule] - self.first_rule
+        # Copy each rule's stretch: its start there, moved back by its start here.
+        moved = (np.cumsum(self.lengths) - self.lengths)[rule] - (np.cumsum(lengths) - lengths)
+        ids[ids >= self.first_rule] = self._expanded_rules()[np.repeat(moved, lengths) + np.arange(lengths.sum())]
+        return ids
+
 
 @dataclass
 class Shard:
