@@ -15,12 +15,14 @@ pieces around it are encoded again.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +65,25 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int], remembered_pieces: int = 600_000):
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        #: The rank of every token by its bytes, and None for what only ends a token.
-        self._endings = {token[i:]: ranks.get(token[i:]) for token in ranks for i in range(len(token))}
+        self._longest = max(map(len, ranks))
+        self._beginnings = {token[:i] for token in ranks for i in range(len(token) + 1)}
+        self._moves = _Memo(self._after, 1_000_000)
         self._left_edges = _Memo(lambda t: self._edge(t, 0), 2 * len(ranks))
         self._right_edges = _Memo(lambda t: self._edge(t, -1), 2 * len(ranks))
         self._adjacent = _Memo(self._may_follow, 1_000_000)
         self._pieces = _Memo(self._packed, remembered_pieces)
 
+    def _after(self, data: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+        """The longest ending of ``data`` that begins a token, and the tokens ``data`` ends in, longest first.
+
+        Only that ending matters for what may follow, so reading on byte by byte
+        takes one look-up for each byte.
+        """
+        while data not in self._beginnings:
+            data = data[1:]
+        endings = [data[i:] for i in range(len(data))]
+        return data, [(len(e), self.ranks[e]) for e in endings if e in self.ranks]
+
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge forms ``token``; None for bytes and for tokens merging never forms."""
         parts = [token[i : i + 1] for i in range(len(token))]
@@ -113,15 +127,13 @@ class BytePairs:
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of ``data``, continuing from those of its first prefixes."""
-        last, endings, adjacent = list(known or ()), self._endings, self._adjacent
-        for end in range(len(last) + 1, len(data) + 1):
-            found, start = [], end - 1
-            while start >= 0 and (ending := data[start:end]) in endings:
-                if (token := endings[ending]) is not None:
-                    found.append((start, token))
-                start -= 1
-            for start, token in reversed(found):
-                if adjacent[last[start - 1], token] if start else self._right_edges[token] is not None:
+        last, moves, adjacent, begun = list(known or ()), self._moves, self._adjacent, b""
+        for at in range(max(0, len(last) - self._longest), len(last)):
+            begun = moves[begun + data[at : at + 1]][0]
+        for at in range(len(last), len(data)):
+            begun, endings = moves[begun + data[at : at + 1]]
+            for length, token in endings:
+                if adjacent[last[at - length], token] if length <= at else self._right_edges[token] is not None:
                     last.append(token)
                     break
             else:
@@ -142,14 +154,14 @@ class BytePairs:
         return [whole] if whole is not None else self.walk_back(self.last_tokens(data))
 
     def _packed(self, piece: str) -> bytes:
-        return np.array(self.encode_bytes(piece.encode()), np.int32).tobytes()
+        return array("i", self.encode_bytes(piece.encode())).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The encoding of a text; special tokens have no meaning here."""
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, PIECE_PATTERN.findall(text))), np.int32)
 
-    def decode(self, tokens) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, tokens))
+    def decode(self, tokens: np.ndarray) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, tokens.tolist()))
 
 
 class EncodedText:
@@ -235,8 +247,10 @@ def decode_documents(encoded: DataFrame, rank_file: str, token_column: str = "to
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_byte_pairs(rank_file)
         for batch in slices(batches):
-            texts = [vocabulary.decode(ids or ()) for ids in batch.column(token_column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)
+            ids = batch.column(token_column)
+            ends = np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())
+            texts = map(vocabulary.decode, np.split(ids.flatten().to_numpy(), ends[:-1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(texts), pa.binary())], names)
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
 
