@@ -62,15 +62,15 @@ class _Memo(dict):
 class BytePairs:
     """A vocabulary of byte strings with merge ranks, and its encoder and decoder."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered_pieces: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], remembered_pieces: int = 300_000):
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks))
         self._beginnings = {token[:i] for token in ranks for i in range(len(token) + 1)}
-        self._moves = _Memo(self._after, 1_000_000)
+        self._moves = _Memo(self._after, 300_000)
         self._left_edges = _Memo(lambda t: self._edge(t, 0), 2 * len(ranks))
         self._right_edges = _Memo(lambda t: self._edge(t, -1), 2 * len(ranks))
-        self._adjacent = _Memo(self._may_follow, 1_000_000)
+        self._adjacent = _Memo(self._may_follow, 300_000)
         self._pieces = _Memo(self._packed, remembered_pieces)
 
     def _after(self, data: bytes) -> tuple[bytes, list[tuple[int, int]]]:

@@ -31,7 +31,7 @@ from strata.llm.corpus import bound, read_corpus_table, shingles, stored, unused
 from strata.workspace import ship_package
 
 BANDS, ROWS = 32, 6
-_SLICE_SHINGLES = 2_000_000
+_SLICE_SHINGLES = 500_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
