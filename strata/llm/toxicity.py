@@ -96,17 +96,18 @@ class FactorizationMachine:
         """Fit to texts given as slots, on the terms that tell something about the label."""
         share = float(labels.mean()) if len(labels) else 0.0
         bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-        lengths = np.array([len(t) for t in texts], np.int64)
-        slots = np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64)
-        in_texts = np.bincount(slots, minlength=SLOTS)
-        in_toxic = np.bincount(slots, np.repeat(labels, lengths), SLOTS)
+        in_texts, in_toxic = np.zeros(SLOTS), np.zeros(SLOTS)
+        for slots, label in zip(texts, labels):  # the slots of a text are distinct
+            in_texts[slots] += 1
+            in_toxic[slots] += label
         telling = evidence(in_texts, in_toxic, max(1, len(labels)), labels.sum()) >= LEAST_EVIDENCE
         row_of = np.where(telling, np.cumsum(telling), 0).astype(np.int32)
+        learned = [row_of[slots[telling[slots]]] for slots in texts]
+        lengths = np.array([len(rows) for rows in learned], np.int64)
         n_rows, random = int(row_of.max()) + 1, np.random.default_rng(seed)
         weights, factors = np.zeros(n_rows), random.normal(0, 0.01, (n_rows, n_factors))
         factors[0] = 0
         if 0 < share < 1:
-            ends = np.cumsum(lengths)
             moments = [np.zeros((n_rows, n_factors + 1)) for _ in range(2)]
             step = 0
             for _ in range(epochs):
@@ -114,8 +115,7 @@ class FactorizationMachine:
                 for start in range(0, len(order), batch):
                     chosen = order[start : start + batch]
                     text = np.repeat(np.arange(len(chosen)), lengths[chosen])
-                    rows = row_of[np.concatenate([slots[ends[i] - lengths[i] : ends[i]] for i in chosen])]
-                    text, rows = text[rows > 0], rows[rows > 0]
+                    rows = np.concatenate([learned[i] for i in chosen])
                     linear, sums, squares = cls._terms(text, rows, len(chosen), weights, factors)
                     off = _sigmoid(bias + linear + ((sums**2).sum(axis=1) - squares) / 2) - labels[chosen]
                     off /= len(chosen)
@@ -159,9 +159,10 @@ def fit_toxicity(
     texts = documents.select(F.col(id_column).alias("own_id"), F.col(text_column).alias("own_text"))
     # The drawn labels are few by construction, so they go to the texts.
     drawn = texts.join(F.broadcast(chosen), F.col("own_id") == F.col("of_id"))
-    sample = drawn.select("own_id", "label", term_slots(F.col("own_text")).alias("slots")).toArrow().sort_by("own_id")
-    slots = [row.values.to_numpy() for row in sample["slots"]]
-    return FactorizationMachine.fit(slots, sample["label"].to_numpy())
+    sample = drawn.select("own_id", "label", term_slots(F.col("own_text")).alias("slots")).toArrow()
+    order = np.argsort(sample["own_id"].to_numpy(), kind="stable")
+    texts = [slots for chunk in sample["slots"].chunks for slots in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths())[:-1])]
+    return FactorizationMachine.fit([texts[i] for i in order], sample["label"].to_numpy()[order])
 
 
 def with_toxicity(documents: DataFrame, model: FactorizationMachine, score_column: str, text_column: str = "text") -> DataFrame:
