@@ -39,8 +39,9 @@ PIECE_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: A piece is settled by the characters up to this far from its start, and one past its end.
-_LONGEST_CONTRACTION = 3
+#: A piece is settled by the characters up to this far from its start and past its end:
+#: white space leaves its last character to a word that follows.
+_LONGEST_CONTRACTION, _LOOK_AHEAD = 3, 2
 
 _NEVER = float("inf")
 
@@ -190,7 +191,7 @@ class EncodedText:
         kept = 0
         while kept < len(self._ends):
             begins = self._ends[kept - 1] if kept else 0
-            if max(self._ends[kept] + 1, begins + _LONGEST_CONTRACTION) > start:
+            if max(self._ends[kept] + _LOOK_AHEAD, begins + _LONGEST_CONTRACTION) > start:
                 break
             kept += 1
         old_ends = {e + moved: i for i, e in enumerate(self._ends) if i >= kept and e >= end}
