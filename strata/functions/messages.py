@@ -18,6 +18,22 @@ RESULT_FIELDS = ("y_test", "y_pred")
 RESULT_REASONS = ("not_json", "not_object", "empty", "missing_field", "bad_type", "length_mismatch", "empty_arrays")
 
 
+def with_json(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``, the payload as a VARIANT, or null unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the
+    text is parsed as the only element of an array.  Text that closes this
+    array itself (``..],[..``) is parsed once more as a field of an object.
+    """
+    text = F.col(value)
+    boxed = df.withColumn(out, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    only = F.try_variant_get(out, "$[1]", "variant").isNull()
+    closes = text.rlike(r"\]\s*,\s*\[")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    whole = only & F.when(closes, in_object).otherwise(True)
+    return boxed.withColumn(out, F.when(whole, F.try_variant_get(out, "$[0]", "variant")))
+
+
 def _int_array(v: Column, field: str):
     raw = F.try_variant_get(v, f"$.{field}", "variant")
     return raw, F.try_variant_get(v, f"$.{field}", "array<int>")
@@ -32,7 +48,7 @@ def parse_results(df: DataFrame, value: str = "value") -> DataFrame:
     into a column and every check reads that column (the checks sit in
     conditional branches, where Spark would not share a repeated parse).
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
+    parsed = with_json(df, value, "_v")
     yt_raw, yt = _int_array(F.col("_v"), "y_test")
     yp_raw, yp = _int_array(F.col("_v"), "y_pred")
     parts = parsed.withColumns(
@@ -107,11 +123,11 @@ def _entry_samples(m: str) -> str:
         f"transform(filter(map_entries({m}), z -> {_sample_key('z.key')}), "
         f"z -> named_struct('k', try_cast(z.key AS int), 't', schema_of_variant(z.value), 'v', try_variant_get(z.value, '$', 'double')))"
     )
-    ent = f"array_sort(transform({typed}, z -> named_struct('k', z.k, 'ok', {_NUMERIC_TYPE}, 'v', z.v)))"
-    return (
-        f"transform(sequence(0, {N_SAMPLE_KEYS - 1}), "
-        f"i -> try_element_at(transform(filter({ent}, z -> z.k = i), z -> IF(z.ok, z.v, NULL)), 1))"
-    )
+    found = f"transform({typed}, z -> named_struct('k', z.k, 'blank', 0, 'v', IF({_NUMERIC_TYPE}, z.v, NULL)))"
+    blanks = f"transform(sequence(0, {N_SAMPLE_KEYS - 1}), i -> named_struct('k', i, 'blank', 1, 'v', CAST(NULL AS double)))"
+    # Sorted once: of a sample and the blank of its key, the first counts.
+    first = "filter(s, (z, j) -> j = 0 OR element_at(s, greatest(j, 1)).k <> z.k)"
+    return f"transform(array(array_sort(concat({found}, {blanks}))), s -> transform({first}, z -> z.v))[0]"
 
 
 def raw_records(df: DataFrame, value: str = "value", out: str = "records") -> DataFrame:
@@ -133,8 +149,8 @@ def raw_records(df: DataFrame, value: str = "value", out: str = "records") -> Da
     other values, which ``from_json`` cannot type, falls back to ordering
     each record's map entries.  ``_v`` (the VARIANT) is left on the result.
     """
-    shaped = df.withColumn("_v", F.try_parse_json(F.col(value))).withColumn(
-        "_typed", F.from_json(F.col(value), RAW_RECORD_VALUES)
+    shaped = with_json(df, value, "_v").withColumn(
+        "_typed", F.from_json(F.col(value), RAW_RECORD_VALUES, {"allowNonNumericNumbers": "false"})
     )
     shaped = shaped.withColumn(
         "_shapes",
@@ -187,20 +203,19 @@ def parse_raw(df: DataFrame, value: str = "value", known_labels: Column | None =
     """Add ``records`` (see :func:`raw_records`) and, given the known labels, ``reason``."""
     parsed = raw_records(df, value)
     if known_labels is not None:
-        parsed = parsed.withColumn("reason", raw_reason("_v", "records", known_labels, parsed=True))
+        parsed = parsed.withColumn("reason", raw_reason("_v", "records", known_labels))
     return parsed.drop("_v")
 
 
-def raw_reason(value: str, records: str, known_labels: Column, parsed: bool = False) -> Column:
+def raw_reason(parsed: str, records: str, known_labels: Column) -> Column:
     """First reason the stream cannot preprocess a raw message, or null when it can.
 
-    ``known_labels`` is an ``array<string>`` of the dictionary's labels;
-    with ``parsed`` the ``value`` column already holds the parsed VARIANT.
+    ``parsed`` holds the payload as a VARIANT, ``known_labels`` is an
+    ``array<string>`` of the dictionary's labels.
     """
     recs = F.col(records)
-    v = F.col(value) if parsed else F.try_parse_json(F.col(value))
     return (
-        F.when(v.isNull(), "not_json")
+        F.when(F.col(parsed).isNull(), "not_json")
         .when(recs.isNull() | (F.size(recs) == 0) | F.exists(recs, lambda r: ~r["is_object"]), "not_records")
         .when(F.exists(recs, lambda r: (r["n_other"] > 0) | ~r["complete"]), "bad_samples")
         .when(F.exists(recs, lambda r: r["label"].isNull() | ~F.array_contains(known_labels, r["label"])), "unknown_label")

@@ -31,6 +31,8 @@ hash partitioning on ``(slice, key)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,9 +90,11 @@ def ordered_scan(
         return _window_scan(df, keys, order, value, **outputs).select(*df.columns, *names)
     if len(hot) > MAX_HOT_KEYS:
         return _sliced_scan(df, keys, order, value, num_slices=num_slices, **outputs).select(*df.columns, *names)
-    hot_keys = df.sparkSession.createDataFrame(hot, df.select(*keys).schema)
-    cold = df.join(F.broadcast(hot_keys), keys, "left_anti")
-    warm = df.join(F.broadcast(hot_keys), keys, "left_semi")
+    renamed = {k: f"_hot_{i}" for i, k in enumerate(keys)}
+    hot_keys = df.sparkSession.createDataFrame(hot, df.select(*keys).schema).withColumnsRenamed(renamed)
+    is_hot = reduce(Column.__and__, (df[k].eqNullSafe(hot_keys[h]) for k, h in renamed.items()))
+    cold = df.join(F.broadcast(hot_keys), is_hot, "left_anti")
+    warm = df.join(F.broadcast(hot_keys), is_hot, "left_semi")
     return (
         _window_scan(cold, keys, order, value, **outputs)
         .select(*df.columns, *names)
@@ -105,7 +109,7 @@ def _window_scan(df, keys, order, value, position=None, last_value=None, first_v
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     extra = {}
     if position:
-        extra[position] = F.row_number().over(w).cast("int")
+        extra[position] = F.count(F.lit(1)).over(upto)
     if value is not None:
         v = F.col(value)
         if last_value:
@@ -140,7 +144,7 @@ def _sliced_scan(
     w = Window.partitionBy(SLICE, *keys).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.withColumn("_lpos", F.row_number().over(w))
+    local = sliced.withColumn("_lpos", F.count(F.lit(1)).over(upto))
     if value is not None:
         v = F.col(value)
         local = (
@@ -173,10 +177,14 @@ def _sliced_scan(
         ]
     carry = summary.select(*carry_cols)
 
-    out = local.join(carry, [SLICE, *keys])
+    # Null is a key like any other, so keys are compared null-safely.
+    inherited = {k: f"_carry_{i}" for i, k in enumerate([SLICE, *keys])}
+    carry = carry.withColumnsRenamed(inherited)
+    same = reduce(Column.__and__, (local[k].eqNullSafe(carry[c]) for k, c in inherited.items()))
+    out = local.join(carry, same).drop(*inherited.values())
     extra = {}
     if position:
-        extra[position] = (F.col("_lpos") + F.col("_cn")).cast("int")
+        extra[position] = F.col("_lpos") + F.col("_cn")
     if value is not None:
         if last_value:
             extra[last_value] = F.coalesce(F.col("_llast"), F.col("_clast"))

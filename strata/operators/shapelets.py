@@ -249,10 +249,11 @@ def information_gain(long_distances: DataFrame, label: str = "label") -> DataFra
         "_pos", (F.col(label) == F.col("shapelet_label")).cast("long")
     )
     totals = d.groupBy("shapelet_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("_pos").alias("_p"))
-    scanned = ordered_scan(
-        d, ["shapelet_id"], [F.col("distance").asc(), F.col("recording_id").asc()], "_pos",
-        position="_i", running_sum="_pl",
-    ).join(totals, "shapelet_id")
+    # A threshold cannot separate equal distances, so series are counted per distance first.
+    steps = d.groupBy("shapelet_id", "distance").agg(F.count(F.lit(1)).alias("_here"), F.sum("_pos").alias("_pos"))
+    order = [F.col("distance").asc()]
+    scanned = ordered_scan(steps, ["shapelet_id"], order, "_here", running_sum="_i")
+    scanned = ordered_scan(scanned, ["shapelet_id"], order, "_pos", running_sum="_pl").join(totals, "shapelet_id")
     n = F.col("_n").cast("double")
     i = F.col("_i").cast("double")
     pl = F.col("_pl").cast("double")
@@ -268,24 +269,24 @@ def information_gain(long_distances: DataFrame, label: str = "label") -> DataFra
 def select_shapelets(candidates: DataFrame, gains: DataFrame, per_class: int | None = None, label: str = "label") -> DataFrame:
     """Candidates ranked by gain, with overlapping ones from the same series dropped.
 
-    A candidate is dropped when another candidate from the same recording
-    overlaps it and has a higher gain (ties to the lower id).  ``rank`` orders
-    the kept ones within their class; ``per_class`` keeps only the best.
+    Candidates are taken by gain (ties to the lower id); one is dropped when a
+    candidate already kept from the same recording overlaps it.  ``rank``
+    orders the kept ones within their class; ``per_class`` keeps only the best.
+    The candidates are a small drawn set, grouped by their recording.
     """
     c = candidates.join(gains, "shapelet_id", "left").withColumn("info_gain", F.coalesce("info_gain", F.lit(0.0)))
-    other = c.select(
-        F.col("shapelet_id").alias("_oid"), F.col("recording_id").alias("_orec"),
-        F.col("start").alias("_ostart"), F.col("length").alias("_olen"), F.col("info_gain").alias("_ogain"),
-    )
-    better_overlap = (
-        (F.col("_orec") == F.col("recording_id"))
-        & (F.col("_oid") != F.col("shapelet_id"))
-        & (F.col("_ostart") < F.col("start") + F.col("length"))
-        & (F.col("start") < F.col("_ostart") + F.col("_olen"))
-        & ((F.col("_ogain") > F.col("info_gain")) | ((F.col("_ogain") == F.col("info_gain")) & (F.col("_oid") < F.col("shapelet_id"))))
-    )
-    dominated = c.join(other, better_overlap, "left_semi").select("shapelet_id")
-    kept = c.join(dominated, "shapelet_id", "left_anti")
+    entry = F.struct((-F.col("info_gain")).alias("loss"), "shapelet_id", "start", "length")
+    by_gain = c.groupBy("recording_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+
+    def keep(kept: F.Column, new: F.Column) -> F.Column:
+        overlaps = F.exists(
+            kept, lambda old: (old["start"] < new["start"] + new["length"]) & (new["start"] < old["start"] + old["length"])
+        )
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(new)))
+
+    kept_entries = F.aggregate("entries", F.slice("entries", 1, 0), keep)
+    kept_ids = by_gain.select(F.explode(kept_entries).alias("kept_entry")).select("kept_entry.shapelet_id")
+    kept = c.join(kept_ids, "shapelet_id", "left_semi")
     rank = F.row_number().over(Window.partitionBy(label).orderBy(F.col("info_gain").desc(), "shapelet_id"))
     ranked = kept.withColumn("rank", rank)
     if per_class is not None:

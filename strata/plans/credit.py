@@ -356,7 +356,7 @@ def credit_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver record's rank within its customer, newest month first."""
     silver = silver_rows(credit_records(spark, data_dir))
     ranked = position_in_group(silver.select("id", "customer_id", "month"), ["customer_id"], newest_first(), "rank")
-    return ranked.select("id", "customer_id", "month", "rank")
+    return ranked.select("id", "customer_id", "month", F.col("rank").cast("int").alias("rank"))
 
 
 def _delayed_payments(raw: DataFrame) -> DataFrame:
@@ -389,16 +389,19 @@ def credit_score_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+LEAST_CLUSTERED_FILES = 8
+
+
 def clustered_silver(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
     """Silver rewritten to a new path in files of disjoint, sorted id ranges.
 
     ``n_files`` defaults to one file per 128 MiB of the unclustered silver
-    table, so the file count grows with the data.
+    table, and to eight at least, so that readers can skip files of small tables too.
     """
     src = new_location(spark, "silver")
     write_table(silver_rows(credit_records(spark, data_dir)), src)
     if n_files is None:
-        n_files = compacted_file_count(table_bytes(spark, src))
+        n_files = max(LEAST_CLUSTERED_FILES, compacted_file_count(table_bytes(spark, src)))
     dst = new_location(spark, "silver-clustered")
     write_clustered(read_table(spark, src, schema=SILVER_SCHEMA), dst, "id", n_files)
     return read_table(spark, dst, schema=SILVER_SCHEMA)

@@ -192,7 +192,7 @@ def _write_run_log(spark: SparkSession, run: CrossValidationRun, params: boostin
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
-_RUNS: dict[tuple[str, str], CrossValidationRun] = {}
+_RUNS: dict[tuple, CrossValidationRun] = {}
 
 
 def gold_for_training(spark: SparkSession, data_dir: str) -> str:
@@ -202,10 +202,13 @@ def gold_for_training(spark: SparkSession, data_dir: str) -> str:
 
 
 def cv_run(spark: SparkSession, data_dir: str) -> CrossValidationRun:
-    """The cross-validation run over ``data_dir``'s gold table, reused within one application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The cross-validation run over ``data_dir``'s gold table, reused while that table's rows stay the same."""
+    gold_path = gold_for_training(spark, data_dir)
+    gold = read_table(spark, gold_path)
+    content = gold.agg(F.count("*"), F.sum(F.xxhash64(*gold.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, data_dir, *content)
     if key not in _RUNS:
-        _RUNS[key] = cross_validate(spark, gold_for_training(spark, data_dir), new_location(spark, "credit-cv"))
+        _RUNS[key] = cross_validate(spark, gold_path, new_location(spark, "credit-cv"))
     return _RUNS[key]
 
 

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.workspace import new_location
+
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -104,12 +106,13 @@ def write_sized_clustered(
 
     The file count comes from ``size_hint_bytes`` (an estimate of the
     written size), so the table is normally clustered and compact after one
-    write.  If the files still come out small, a compaction pass rewrites
-    them to ``path + "-compacted"``; the returned path is the final table.
+    write.  If the files still come out small, they are copied aside and
+    written again as fewer files.  The table always ends at ``path``, which is returned.
     """
     write_clustered(df, path, key, compacted_file_count(size_hint_bytes, target_bytes), fmt)
-    if needs_compaction(*file_stats(spark, path, fmt), target_bytes):
-        final = path.rstrip("/") + "-compacted"
-        compact(spark, path, final, target_bytes, cluster_key=key, fmt=fmt)
-        return final
+    n_files, total = file_stats(spark, path, fmt)
+    if needs_compaction(n_files, total, target_bytes):
+        aside = new_location(spark, "uncompacted")
+        spark.read.format(fmt).load(path).write.format(fmt).save(aside)
+        write_clustered(spark.read.format(fmt).load(aside), path, key, compacted_file_count(total, target_bytes), fmt)
     return path

@@ -5,8 +5,10 @@ One streaming query reads the result topic and, per micro-batch:
 * keeps each valid message once with its own accuracy and micro F1;
 * sets malformed messages aside with a reason instead of stopping;
 * adds the batch's counts to the running confusion matrix and class counts
-  (at most ``K x K`` rows of state);
-* extends each producer's running total of delivered records.
+  (at most ``K x K`` rows of state).
+
+Each producer's running total of delivered records is derived from the kept
+messages when it is read.
 
 Everything is written under one root folder through the replay-safe sinks
 of :mod:`strata.streaming.topics`, and the stream's checkpoint lets a
@@ -35,10 +37,8 @@ class ResultMetrics:
         self.root = root.rstrip("/")
         self.messages = KeyedTable(f"{self.root}/message_metrics")
         self.malformed = KeyedTable(f"{self.root}/malformed")
-        self.running = KeyedTable(f"{self.root}/running_totals")
         self.confusion = RunningSnapshot(f"{self.root}/confusion", ["true_code", "pred_code"], ["n"])
         self.class_counts = RunningSnapshot(f"{self.root}/class_counts", ["code"], ["n"])
-        self.producer_totals = RunningSnapshot(f"{self.root}/producer_totals", ["msg_key"], ["records"])
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,22 +55,6 @@ class ResultMetrics:
             conf = message_confusion(valid, [])
             self.confusion.update(conf, batch_id)
             self.class_counts.update(conf.groupBy(F.col("true_code").alias("code")).agg(F.sum("n").alias("n")), batch_id)
-
-            spark = batch.sparkSession
-            before = self.producer_totals.lookup(spark, batch_id)
-            within = running_total(
-                valid.select(*MESSAGE_KEY, "msg_key", "n"), ["msg_key"], ["msg_offset", "topic_partition"], "n", "_cum"
-            )
-            if before is not None:
-                within = within.join(before.withColumnRenamed("records", "_before"), "msg_key", "left")
-            else:
-                within = within.withColumn("_before", F.lit(0))
-            rows = within.select(
-                *MESSAGE_KEY, "msg_key", "n",
-                (F.col("_cum") + F.coalesce(F.col("_before"), F.lit(0))).cast("long").alias("rows_so_far"),
-            )
-            self.running.write(rows, batch_id)
-            self.producer_totals.update(valid.groupBy("msg_key").agg(F.sum("n").cast("long").alias("records")), batch_id)
             valid.unpersist()
         finally:
             parsed.unpersist()
@@ -96,7 +80,14 @@ class ResultMetrics:
         return full_grid(snap, [], class_set(snap, base=tuple(labels.values())))
 
     def running_totals(self, spark: SparkSession) -> DataFrame:
-        return self.running.read(spark).select(*MESSAGE_KEY, "msg_key", F.col("n").cast("int").alias("n"), "rows_so_far")
+        """Records delivered per producer up to each message, in offset order.
+
+        Totals are taken over the stored messages, since files of a topic may
+        arrive in any order and a late one changes the totals after it.
+        """
+        messages = self.messages.read(spark).select(*MESSAGE_KEY, "msg_key", "n")
+        totals = running_total(messages, ["msg_key"], ["msg_offset", "topic_partition"], "n", "rows_so_far")
+        return totals.withColumns({"n": F.col("n").cast("int"), "rows_so_far": F.col("rows_so_far").cast("long")})
 
 
 def run_result_metrics(spark: SparkSession, data_dir: str) -> ResultMetrics:

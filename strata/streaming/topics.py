@@ -23,8 +23,6 @@ snapshot ``n-1`` plus batch ``n``'s increment, so it too is replay-safe.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +31,16 @@ from strata.sources.schemas import TOPIC_MESSAGES
 
 BATCH = "batch_id"
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
-# Above this many topic partitions in one batch, the anti-join skips offset-range pruning.
-MAX_PRUNED_PARTITIONS = 1000
+# A batch takes this many files at most, so a backlog is worked off in bounded steps.
+FILES_PER_TRIGGER = 64
 
 
-def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a topic dumped as Parquet: a folder, or one ``.parquet`` file in a folder."""
-    reader = spark.readStream.schema(TOPIC_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = os.path.split(path.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    return reader.parquet(path)
+def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Stream a topic dumped as Parquet, in one file or a folder of files."""
+    path = path.rstrip("/")
+    # A stream takes a single file only from a pattern, so the last letter is written as one.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -70,7 +64,9 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame
 def _read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -89,12 +85,13 @@ class KeyedTable:
         existing = existing.where(F.col(BATCH) < batch_id)
         if self.range_key is not None:
             part, off = self.range_key
-            bounds = rows.groupBy(part).agg(F.min(off).alias("lo"), F.max(off).alias("hi")).limit(MAX_PRUNED_PARTITIONS + 1).collect()
-            if len(bounds) <= MAX_PRUNED_PARTITIONS:
-                cond = F.lit(False)
-                for b in bounds:
-                    cond = cond | ((F.col(part) == b[0]) & F.col(off).between(b[1], b[2]))
-                existing = existing.where(cond)
+            bounds = rows.groupBy(F.col(part).alias("_of")).agg(F.min(off).alias("_low"), F.max(off).alias("_high"))
+            # Offsets outside the batch's overall range are skipped by file statistics, the rest by partition.
+            low, high = rows.agg(F.min(off), F.max(off)).first()
+            within = F.col(part).eqNullSafe(F.col("_of")) & F.col(off).between(F.col("_low"), F.col("_high"))
+            if low is not None:
+                existing = existing.where(F.col(off).between(low, high))
+            existing = existing.join(bounds, within, "left_semi")
         return existing.select(*self.keys)
 
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:

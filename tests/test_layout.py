@@ -62,6 +62,6 @@ def test_sized_write_compacts_small_files(spark):
     root = tempfile.mkdtemp(prefix="sized-")
     df = spark.range(3000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"))
     final = write_sized_clustered(spark, df, f"{root}/t", "k", size_hint_bytes=4 * 2**30)
-    assert final.endswith("-compacted")
+    assert final == f"{root}/t"
     assert file_stats(spark, final)[0] == 1
     assert sorted(r["v"] for r in spark.read.parquet(final).collect()) == list(range(3000))
