@@ -13,9 +13,10 @@ expanded into all pairs:
 1. every text of a bucket is compared with one leader, the text that meets most
    others, exactly;
 2. texts linked so far form components, and pairs within one need no test;
-3. Jaccard distance obeys the triangle inequality, so two texts whose distances
-   to the leader differ by more than the allowed distance cannot be near
-   duplicates.  Only pairs that pass both tests are compared.
+3. two texts of different components are compared only if they can be similar:
+   what both share with the leader is enough by itself, or they also share runs
+   that the leader lacks.  The latter pairs are found by those runs, of which
+   each text lists only as many as a similar text cannot all miss.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.corpus import bound, read_corpus_table, shingles, stored, unused_name, word_list
+from strata.llm.corpus import read_corpus_table, shingles, stored, unused_name, word_list
 from strata.workspace import ship_package
 
 BANDS, ROWS = 32, 6
@@ -108,11 +109,17 @@ def _signed(documents: DataFrame, id_column: str, text_column: str, bands: int,
     )
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The Jaccard distance of each pair (``a``, ``b``) of nodes."""
-    left, right = sets.select(F.col("node").alias("a"), F.col("runs").alias("a_runs")), sets.select(F.col("node").alias("b"), F.col("runs").alias("b_runs"))
-    common = bound(F.size(F.array_intersect("a_runs", "b_runs")), lambda n: n / (F.size("a_runs") + F.size("b_runs") - n))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", (1 - common).alias("distance"))
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair (``a``, ``b``) of nodes with the sizes of their sets and ``common``, the runs in both."""
+    left, right = (sets.select(F.col("node").alias(side), F.col("runs").alias(f"{side}_runs")) for side in "ab")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", "a_runs", "b_runs", F.size("a_runs").alias("a_size"), F.size("b_runs").alias("b_size"),
+        F.size(F.array_intersect("a_runs", "b_runs")).alias("common"),
+    )
+
+
+def _jaccard(common: Column, one: Column | str, other: Column | str) -> Column:
+    return common / (F.col(one) + F.col(other) - common)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -153,7 +160,6 @@ def near_duplicate_classes(
     of one to four words is a single run.  Null texts and texts without words
     are in a class of their own.  Repeated rows and ids each give a row.
     """
-    far = 1 - similarity + 1e-9
     signed = stored(_signed(documents, id_column, text_column, bands, rows), "signatures")
     nodes = signed.groupBy("node").agg(F.min(F.struct("id", "text_hash", "bands")).alias("first"))
     entries = nodes.select("node", F.explode("first.bands").alias("bucket"))
@@ -172,30 +178,24 @@ def near_duplicate_classes(
     sets = stored(texts.join(involved, same).select("node", runs), "shingle-sets")
 
     pairs = stars.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    measured = stored(_distances(pairs, sets), "distances")
-    linked = measured.where(F.col("distance") <= far).select("a", "b")
+    compared = _compared(pairs, sets)
+    # A text similar to this one shares all but a fifth of its runs, so it cannot miss all of these.
+    telling = F.slice(F.array_sort(F.array_except("b_runs", "a_runs")), F.lit(1), F.floor((1 - similarity + 1e-9) * F.col("b_size")).cast("int") + 1)
+    measured = stored(compared.select("a", "b", "a_size", "b_size", "common", telling.alias("telling")), "compared")
+    linked = measured.where(_jaccard(F.col("common"), "a_size", "b_size") >= similarity).select("a", "b")
     components = connected_components(linked)
 
-    from_leader = measured.select(F.col("a").alias("leader"), F.col("b").alias("node"), "distance")
-    members = stored(
-        stars.join(from_leader, ["leader", "node"], "left")
-        .join(components, "node", "left")
-        .select("bucket", "node", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("root", "node").alias("root")),
-        "members",
-    )
-    ranges = members.groupBy("bucket", "root").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
-    x, y = (ranges.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("root", "low", "high"))) for side in "xy")
-    near = (F.col("root_x") < F.col("root_y")) & (F.col("low_x") - F.col("high_y") <= far) & (F.col("low_y") - F.col("high_x") <= far)
-    open_roots = x.join(y, "bucket").where(near).select("bucket", "root_x", "root_y")
-    x, y = (members.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("root", "node", "distance"))) for side in "xy")
-    untested = (
-        open_roots.join(x, ["bucket", "root_x"])
-        .join(y, ["bucket", "root_y"])
-        .where(F.abs(F.col("distance_x") - F.col("distance_y")) <= far)
-        .select(F.col("node_x").alias("a"), F.col("node_y").alias("b"))
-        .distinct()
-    )
-    more = stored(_distances(untested, sets).where(F.col("distance") <= far).select("a", "b"), "links")
+    followers = measured.join(components.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+    several = followers.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("a")
+    followers = stored(followers.join(several, "a", "left_semi").select("a", "b", "b_size", "common", "root", "telling"), "followers")
+    x, y = (followers.select("a", *(F.col(c).alias(f"{c}_{side}") for c in ("b", "b_size", "common", "root"))) for side in "xy")
+    enough = _jaccard(F.least("common_x", "common_y"), "b_size_x", "b_size_y") >= similarity
+    by_leader = x.join(y, (x["a"] == y["a"]) & (F.col("root_x") < F.col("root_y")) & enough)
+    x, y = (followers.select("a", F.explode("telling").alias("run"), F.col("b").alias(f"b_{side}"), F.col("root").alias(f"root_{side}")) for side in "xy")
+    by_run = x.join(y, (x["a"] == y["a"]) & (x["run"] == y["run"]) & (F.col("root_x") < F.col("root_y")))
+    untested = by_leader.select("b_x", "b_y").union(by_run.select("b_x", "b_y")).toDF("a", "b").distinct()
+    alike = _jaccard(F.col("common"), "a_size", "b_size") >= similarity
+    more = stored(_compared(untested, sets).where(alike).select("a", "b"), "links")
     if not more.isEmpty():
         components = connected_components(linked.union(more))
 
