@@ -26,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.llm.byte_pairs import PIECE_PATTERN
 from strata.llm.corpus import read_corpus_table, slices, tokenizer_file
