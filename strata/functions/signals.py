@@ -150,30 +150,39 @@ def register_smoothing(spark: SparkSession, alpha: float = DEFAULT_ALPHA) -> Non
     spark.udf.register("iir_smooth_shifted", iir_smooth_shifted(alpha))
 
 
+# The SQL-defined filters work through a series in pieces of this many samples.
+SQL_PIECE = 64
+
+
 def register_sql_smoothing(spark: SparkSession, alpha: float = DEFAULT_ALPHA) -> None:
     """SQL-defined variants (``iir_smooth_sql`` ...) that need no Python worker.
 
-    They fold the series with ``aggregate``, which copies the growing output
-    at every step, so their cost is quadratic in the series length: use them
-    for short series; the Arrow kernels above are the choice for long ones.
+    ``iirf`` is the short name of ``iir_smooth_feedback_sql``.  A fold copies the
+    output it has built at every step, so each piece of the series is folded on
+    its own, starting from the last output of the piece before it; a step then
+    copies one piece at most, not the whole series.
     """
+    new, prev = f"{alpha!r}D", f"{round(1 - alpha, 15)!r}D"
     rules = {
-        "iir_smooth_sql": (alpha, f"(1D - {alpha!r}D)", False),
-        "iir_smooth_feedback_sql": (f"(1D - {alpha!r}D)", alpha, False),
-        "iir_smooth_shifted_sql": (alpha, f"(1D - {alpha!r}D)", True),
+        "iir_smooth_sql": (new, prev, False),
+        "iir_smooth_feedback_sql": (prev, new, False),
+        "iirf": (prev, new, False),
+        "iir_smooth_shifted_sql": (new, prev, True),
     }
     for name, (new_w, prev_w, shifted) in rules.items():
-        new_w = f"{new_w!r}D" if isinstance(new_w, float) else new_w
-        prev_w = f"{prev_w!r}D" if isinstance(prev_w, float) else prev_w
-        folded = (
-            f"aggregate(slice(x, 2, size(x) - 1), array(x[0]), "
-            f"(acc, v) -> concat(acc, array({new_w} * v + {prev_w} * acc[size(acc) - 1])))"
+        piece = (
+            f"aggregate(slice(x, 2 + p * {SQL_PIECE}, {SQL_PIECE}), array(element_at(element_at(done, -1), -1)), "
+            f"(y, v) -> concat(y, array({new_w} * v + {prev_w} * element_at(y, -1))))"
+        )
+        smoothed = (
+            f"flatten(aggregate(sequence(0, CAST((size(x) - 2) DIV {SQL_PIECE} AS int)), array(array(x[0])), "
+            f"(done, p) -> concat(done, array(slice({piece}, 2, {SQL_PIECE})))))"
         )
         if shifted:
-            folded = f"concat(slice({folded}, 2, size(x) - 1), array(0D))"
+            smoothed = f"concat(slice({smoothed}, 2, size(x) - 1), array(0D))"
         spark.sql(
             f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(x ARRAY<DOUBLE>) RETURNS ARRAY<DOUBLE>
             RETURN CASE WHEN x IS NULL OR exists(x, v -> v IS NULL) THEN NULL
                         WHEN size(x) = 0 THEN x
-                        ELSE {folded} END"""
+                        ELSE {smoothed} END"""
         )

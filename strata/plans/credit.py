@@ -34,7 +34,7 @@ from strata.operators.dictionary import collect_dictionary, encode, frequency_di
 from strata.operators.ordered import forward_fill, group_fill, position_in_group
 from strata.sources.layout import compact, compacted_file_count, table_bytes, write_clustered, write_sized_clustered
 from strata.sources.schemas import CREDIT_MONTHLY
-from strata.sources.tables import read_input, read_table, write_table
+from strata.sources.tables import BROKEN_LINE, read_delivered_csv, read_input, read_table, write_table
 from strata.workspace import new_location
 
 SILVER_COLUMNS = [
@@ -292,13 +292,26 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, fmt: str =
 
 def run_credit_chain(spark: SparkSession, raw: DataFrame, root: str, fmt: str = "parquet") -> dict:
     """Land bronze, clean to silver (rejects quarantined beside it) and profile to gold under ``root``."""
+    land_bronze(raw, f"{root}/bronze", fmt)
+    return refine_bronze(spark, root, fmt)
+
+
+def refine_bronze(spark: SparkSession, root: str, fmt: str = "parquet") -> dict:
+    """Silver and gold from the bronze table already landed under ``root``."""
     paths = {"bronze": f"{root}/bronze"}
-    land_bronze(raw, paths["bronze"], fmt)
     paths["silver"] = build_silver(spark, paths["bronze"], f"{root}/silver", fmt=fmt, quarantine_path=f"{root}/silver_rejects")
     paths["gold"] = build_gold(spark, paths["silver"], f"{root}/gold", fmt=fmt)
     return paths
 
 
+def run_credit_chain_from_csv(spark: SparkSession, csv_path: str, root: str) -> dict:
+    """The credit chain from delivered CSV files; broken lines go to ``root/broken_lines`` with their file name."""
+    delivered = read_delivered_csv(spark, csv_path, CREDIT_MONTHLY)
+    write_table(delivered.where(F.col(BROKEN_LINE).isNull()).select(*CREDIT_MONTHLY.names), f"{root}/bronze")
+    write_table(delivered.where(F.col(BROKEN_LINE).isNotNull()), f"{root}/broken_lines")
+    return refine_bronze(spark, root) | {"broken_lines": f"{root}/broken_lines"}
+
+
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 

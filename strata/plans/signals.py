@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.signals import DEFAULT_ALPHA, iir_smooth_shifted, pack_samples, register_smoothing
+from strata.functions.signals import DEFAULT_ALPHA, iir_smooth_shifted, pack_samples, register_smoothing, register_sql_smoothing
 from strata.operators.dictionary import alphabetical_dictionary, collect_dictionary, encode, frequency_dictionary
 from strata.sources.schemas import SAMPLE_COLUMNS
 from strata.sources.tables import read_input, read_table, write_table
@@ -125,6 +125,13 @@ def iir_smooth_shifted_recordings(spark: SparkSession, data_dir: str) -> DataFra
     return smoothed_shifted(pk).select("recording_id", "smoothed_shifted")
 
 
+def sql_smoothed_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct recording smoothed by ``iirf``, called from SQL and run without a Python worker."""
+    register_sql_smoothing(spark)
+    pk = distinct_recordings(packed(recordings(spark, data_dir)))
+    return spark.sql("SELECT recording_id, iirf(samples) AS smoothed FROM {recordings}", recordings=pk)
+
+
 def recording_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality profile of the recordings per label text (variants and null kept apart).
 

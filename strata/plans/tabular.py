@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import boosting
+from strata.operators.dictionary import collect_dictionary, decode
 from strata.operators.folds import kfold_assign
 from strata.operators.metrics import confusion_counts, quality
-from strata.plans.credit import GOLD_FEATURES, credit_records, gold_rows, silver_rows
+from strata.plans.credit import GOLD_FEATURES, SILVER_COLUMNS, clean_credit, credit_records, gold_rows, silver_rows
 from strata.sources.tables import read_table, write_csv, write_table
 from strata.workspace import ensure_checkpoint_dir, new_location, shared_root
 
@@ -257,6 +258,35 @@ def cv_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log_rows(spark, cv_run(spark, data_dir))
 
 
+LANDED_BEFORE = "2024-01-01 00:00:00"
+
+
+def score_new_records(spark: SparkSession, data_dir: str, cutoff: str = LANDED_BEFORE, params: boosting.BoostingParams = boosting.BoostingParams()) -> DataFrame:
+    """Score records landed from ``cutoff`` on with a model of the profiles landed before it.
+
+    The model and its score dictionary are saved first, and the reloaded ones
+    score.  New records are cleaned as silver is, but may lack a credit score.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = credit_records(spark, data_dir)
+    landed = F.col("ingest_ts") < F.to_timestamp(F.lit(cutoff))
+    root = new_location(spark, "credit-scoring")
+    write_table(gold_rows(silver_rows(raw.where(landed))), f"{root}/gold")
+    gold = read_table(spark, f"{root}/gold")
+    matrix = boosting.training_frame(assemble_features(gold)).cache()
+    boosting.fit(params, matrix).write().overwrite().save(f"{root}/model")
+    matrix.unpersist()
+    write_table(gold.select("credit_score", "credit_score_class").distinct(), f"{root}/dictionary")
+
+    model = OneVsRestModel.load(f"{root}/model")
+    scores = collect_dictionary(read_table(spark, f"{root}/dictionary"), "credit_score", "credit_score_class")
+    complete = [c for c in SILVER_COLUMNS if c != "credit_score"]
+    new = clean_credit(raw.where(~landed)).dropna(how="any", subset=complete).dropDuplicates(["id"])
+    features = F.array(*[F.col(c).cast("double") for c in GOLD_FEATURES])
+    scored = boosting.predict(model, new.withColumn("features", features))
+    return scored.select("id", "customer_id", "month", "credit_score", decode("prediction", scores).alias("predicted_score"))
+
+
 def train_on_gold(spark: SparkSession, gold_path: str, out_dir: str) -> CrossValidationRun:
     """Cross-validate and refit on an existing gold table (the last step of the credit chain)."""
     return cross_validate(spark, gold_path, out_dir)

@@ -8,6 +8,8 @@ straight into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.sources.schemas import DECLARED
 
@@ -51,6 +53,27 @@ def read_csv(spark: SparkSession, path: str, schema=None, sep: str = ",") -> Dat
     return reader.csv(path).drop("Unnamed: 0", "_c0")
 
 
+# Lossless CSV: quotes are doubled inside quoted text, spaces at the edges stay,
+# and empty text (``""``) differs from a missing value (nothing).
+MISSING = "\u0000"
+READ_LOSSLESS = {"header": True, "quote": '"', "escape": '"', "nullValue": MISSING, "emptyValue": "", "multiLine": True, "lineSep": "\n"}
+BROKEN_LINE = "_broken_line"
+
+
+def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV files with a header as delivered, broken lines included.
+
+    A line that does not fit ``schema`` (fields missing or left over, a value
+    of another type) has its text in ``_broken_line``, which is null otherwise;
+    ``file_name`` names the file.  Keep all columns while telling broken lines
+    apart: Spark checks only the columns that a query asks for.  Quoted text may span lines, so a file is
+    read by one task: deliver many files, not one large one.
+    """
+    options = READ_LOSSLESS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE}
+    rows = spark.read.options(**options).schema(T.StructType([*schema.fields, T.StructField(BROKEN_LINE, T.StringType())])).csv(path)
+    return rows.select("*", F.col("_metadata.file_name").alias("file_name"))
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write CSV with a header line and no index column."""
     df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)

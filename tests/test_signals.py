@@ -89,3 +89,14 @@ def test_spread_never_shrinks_the_partition_count(spark):
     many = spark.range(1000).repartition(cores * 3)
     assert spread(many).rdd.getNumPartitions() == cores * 3
     assert spread(many).count() == 1000
+
+
+def test_named_sql_filter_matches_the_kernel_on_whole_recordings(spark, sf01):
+    from strata.plans import signals
+
+    by_sql = {r.recording_id: r.smoothed for r in signals.sql_smoothed_recordings(spark, sf01).collect()}
+    by_kernel = {r.recording_id: r.smoothed for r in signals.signal_batch_feedback(spark, sf01).collect()}
+    assert by_sql.keys() == by_kernel.keys()
+    for key, smoothed in by_kernel.items():
+        assert (smoothed is None) == (by_sql[key] is None)
+        assert smoothed is None or np.allclose(smoothed, by_sql[key], rtol=0, atol=1e-12)
