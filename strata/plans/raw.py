@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.messages import parse_raw
 from strata.operators.ordered import position_in_group
 from strata.sources.schemas import SAMPLE_COLUMNS
-from strata.sources.tables import read_input, read_table
+from strata.sources.tables import read_input, read_table, table_or_none
 from strata.workspace import new_location
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
@@ -77,16 +77,28 @@ def record_json() -> F.Column:
     return F.to_json(F.expr(f"named_struct({fields}, 'Label', label)"), {"ignoreNullFields": "false"})
 
 
-def publish(recordings: DataFrame, producer_id: int, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def text_record_json() -> F.Column:
+    """A recording read as text: samples that are numbers are written as numbers, others as they are."""
+    samples = ", ".join(f"`{c}`" for c in SAMPLE_COLUMNS)
+    value = "coalesce(to_json(array(try_cast(s AS double))), '[null]')"
+    value = f"CASE WHEN s IS NOT NULL AND try_cast(s AS double) IS NULL THEN to_json(array(s)) ELSE {value} END"
+    fields = f"transform(array({samples}), (s, i) -> concat('\"', i, '\":', substring({value}, 2, length({value}) - 2)))"
+    label = "substring(to_json(named_struct('Label', label), map('ignoreNullFields', 'false')), 2)"
+    return F.expr(f"concat('{{', array_join({fields}, ','), ',', {label})")
+
+
+def publish(recordings: DataFrame, producer_id: int, batch_size: int = DEFAULT_BATCH_SIZE, record: F.Column | None = None) -> DataFrame:
     """Turn recordings into keyed messages of up to ``batch_size`` records.
 
     Rows are numbered in ``recording_id`` order (repeats next to each other)
     with the skew-safe ordered scan, so numbering one producer's whole table
     never lands on one task; row ``p`` goes to message ``seq = p div
-    batch_size``.  Returns ``msg_key, seq, n_records, value``.
+    batch_size``.  ``record`` writes a row as JSON (:func:`record_json` unless
+    given).  Returns ``msg_key, seq, n_records, value``.
     """
     key = f"producer_{producer_id}"
-    rows = recordings.select("recording_id", record_json().alias("_json")).withColumn("msg_key", F.lit(key))
+    json = record_json() if record is None else record
+    rows = recordings.select("recording_id", json.alias("_json")).withColumn("msg_key", F.lit(key))
     numbered = position_in_group(rows, ["msg_key"], [F.col("recording_id").asc()], "_pos")
     numbered = numbered.withColumn("seq", F.floor((F.col("_pos") - 1) / batch_size).cast("long"))
     grouped = numbered.groupBy("msg_key", "seq").agg(F.sort_array(F.collect_list(F.struct("_pos", "_json"))).alias("_r"))
@@ -98,9 +110,24 @@ def publish(recordings: DataFrame, producer_id: int, batch_size: int = DEFAULT_B
     )
 
 
-def append_to_topic(messages: DataFrame, topic_path: str) -> None:
-    """Append messages to a topic folder; several producers may append to one topic."""
-    messages.write.mode("append").parquet(topic_path)
+PUBLISHED_COLUMNS = ["msg_key", "seq", "n_records", "value"]
+
+
+def append_to_topic(messages: DataFrame, topic_path: str, partition: int = 0) -> None:
+    """Append messages to a topic folder, where streams read them.
+
+    Several producers may append to one topic, each to a partition of its own.
+    Offsets go on from the last one in the partition, in order of ``seq``.
+    """
+    spark = messages.sparkSession
+    earlier = table_or_none(spark, topic_path)
+    last = None if earlier is None else earlier.where(F.col("topic_partition") == partition).agg(F.max("msg_offset")).first()[0]
+    messages.select(
+        F.lit(partition).alias("topic_partition"),
+        (F.col("seq") + (0 if last is None else last + 1)).alias("msg_offset"),
+        F.current_timestamp().alias("msg_ts"),
+        *PUBLISHED_COLUMNS,
+    ).write.mode("append").parquet(topic_path)
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
@@ -130,4 +157,4 @@ def publish_recordings(spark: SparkSession, data_dir: str, producer_id: int = 0)
     """Publish the recordings as producer ``producer_id`` into a new topic folder; returns the topic."""
     topic = new_location(spark, "raw-topic")
     append_to_topic(publish(read_input(spark, data_dir, "ppg_recordings"), producer_id), topic)
-    return read_table(spark, topic)
+    return read_table(spark, topic).select(*PUBLISHED_COLUMNS)

@@ -37,8 +37,12 @@ SERIES_SCHEMA = T.StructType(
 )
 
 
+def labels_of(recorded: DataFrame) -> dict[str, int]:
+    return collect_dictionary(alphabetical_dictionary(recorded.select("label"), "label"))
+
+
 def label_dictionary(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    return collect_dictionary(alphabetical_dictionary(recordings(spark, data_dir).select("label"), "label"))
+    return labels_of(recordings(spark, data_dir))
 
 
 def smoothed_series(packed_df: DataFrame) -> DataFrame:
@@ -46,17 +50,17 @@ def smoothed_series(packed_df: DataFrame) -> DataFrame:
     return smoothed_shifted(packed_df).select("recording_id", "label", F.col("smoothed_shifted").alias("series"))
 
 
-def write_training_series(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def write_training_series(recorded: DataFrame, path: str) -> DataFrame:
     """Smooth the training recordings once and keep them as a table for the fit."""
-    write_table(smoothed_series(complete_labelled(packed(recordings(spark, data_dir)))), path)
-    return read_table(spark, path, schema=SERIES_SCHEMA)
+    write_table(smoothed_series(complete_labelled(packed(recorded))), path)
+    return read_table(recorded.sparkSession, path, schema=SERIES_SCHEMA)
 
 
-def train(spark: SparkSession, data_dir: str, root: str, classifier: ShapeletClassifier | None = None) -> tuple[ShapeletModel, DataFrame]:
+def train(recorded: DataFrame, root: str, classifier: ShapeletClassifier | None = None) -> tuple[ShapeletModel, DataFrame]:
     """Fit the signal classifier and save it (with its dictionary) under ``root/model``."""
-    series = write_training_series(spark, data_dir, f"{root}/training_series")
-    model = (classifier or ShapeletClassifier()).fit(series, label_dictionary(spark, data_dir))
-    model.save(spark, f"{root}/model")
+    series = write_training_series(recorded, f"{root}/training_series")
+    model = (classifier or ShapeletClassifier()).fit(series, labels_of(recorded))
+    model.save(recorded.sparkSession, f"{root}/model")
     return model, series
 
 
@@ -66,7 +70,7 @@ def train(spark: SparkSession, data_dir: str, root: str, classifier: ShapeletCla
 def train_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save, reload; each training recording's code and the saved model's prediction."""
     root = new_location(spark, "signal-model")
-    _, series = train(spark, data_dir, root)
+    _, series = train(recordings(spark, data_dir), root)
     loaded = ShapeletModel.load(spark, f"{root}/model")
     scored = loaded.transform(series, "series")
     return scored.select("recording_id", loaded.code_of("label").alias("label_code"), "prediction")
@@ -75,7 +79,7 @@ def train_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the in-memory model against the same model saved and reloaded in a new session."""
     root = new_location(spark, "signal-model")
-    model, _ = train(spark, data_dir, root)
+    model, _ = train(recordings(spark, data_dir), root)
     whole = distinct_recordings(packed(recordings(spark, data_dir))).where(~F.exists("samples", lambda x: x.isNull()))
     write_table(smoothed_series(whole), f"{root}/all_series")
     series = read_table(spark, f"{root}/all_series", schema=SERIES_SCHEMA)
@@ -94,14 +98,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapelet_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded candidate subsequences the shapelet classifier chooses from."""
     root = new_location(spark, "shapelet-candidates")
-    series = write_training_series(spark, data_dir, f"{root}/training_series")
+    series = write_training_series(recordings(spark, data_dir), f"{root}/training_series")
     return draw_candidates(series)
 
 
 def shapelet_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates with their information gain, overlap-pruned rank and whether they are kept."""
     root = new_location(spark, "shapelet-select")
-    series = write_training_series(spark, data_dir, f"{root}/training_series")
+    series = write_training_series(recordings(spark, data_dir), f"{root}/training_series")
     candidates = draw_candidates(series).cache()
     long, _, _ = candidate_distances(series, candidates)
     ranked = select_shapelets(candidates, information_gain(long))

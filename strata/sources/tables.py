@@ -7,6 +7,7 @@ straight into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +44,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     return reader.load(path)
 
 
+def table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, sep: str = ",") -> DataFrame:
     """CSV with a header; pass ``schema`` to skip the inference pass over the data."""
     reader = spark.read.option("header", True).option("sep", sep)
@@ -75,5 +86,6 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write CSV with a header line and no index column."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    """Write CSV with a header line and no index column; spaces at the edges of text stay."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, sep=sep, escape='"', **spaces).csv(path)

@@ -28,7 +28,7 @@ from strata.functions.messages import encode_results, parse_raw
 from strata.functions.signals import DEFAULT_ALPHA, nested_smoothing_udf
 from strata.operators.dictionary import encode
 from strata.operators.signal_model import ShapeletModel
-from strata.sources.tables import table_path
+from strata.sources.tables import read_input, table_path
 from strata.streaming.topics import BATCH, MESSAGE_KEY, KeyedTable, read_topic_files, run_available
 from strata.workspace import new_location
 
@@ -140,7 +140,7 @@ def signal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.plans.signal_model import train
 
     root = new_location(spark, "signal-stream")
-    train(spark, data_dir, f"{root}/training")
+    train(read_input(spark, data_dir, "ppg_recordings"), f"{root}/training")
     model = ShapeletModel.load(spark, f"{root}/training/model")
     service = SignalService(f"{root}/service", model.dictionary, model)
     service.run(raw_stream(spark, data_dir))

@@ -23,11 +23,11 @@ snapshot ``n-1`` plus batch ``n``'s increment, so it too is replay-safe.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.schemas import TOPIC_MESSAGES
+from strata.sources.tables import table_or_none
 
 BATCH = "batch_id"
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
@@ -36,11 +36,12 @@ FILES_PER_TRIGGER = 64
 
 
 def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Stream a topic dumped as Parquet, in one file or a folder of files."""
+    """Stream a topic dumped as Parquet, in one file or a folder of files and sub-folders."""
     path = path.rstrip("/")
     # A stream takes a single file only from a pattern, so the last letter is written as one.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
+    options = {"maxFilesPerTrigger": max_files_per_trigger, "recursiveFileLookup": True}
+    return spark.readStream.schema(TOPIC_MESSAGES).options(**options).parquet(pattern)
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -61,15 +62,6 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame
     )
 
 
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class KeyedTable:
     """An append-only Parquet table holding each key once, fed batch by batch."""
 
@@ -79,7 +71,7 @@ class KeyedTable:
         self.range_key = range_key
 
     def _earlier(self, spark: SparkSession, batch_id: int, rows: DataFrame):
-        existing = _read_or_none(spark, self.path)
+        existing = table_or_none(spark, self.path)
         if existing is None:
             return None
         existing = existing.where(F.col(BATCH) < batch_id)
@@ -109,7 +101,7 @@ class KeyedTable:
         return rows.sparkSession.read.parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        existing = _read_or_none(spark, self.path)
+        existing = table_or_none(spark, self.path)
         if existing is None:
             raise RuntimeError(f"nothing written yet at {self.path}")
         return existing.drop(BATCH)
@@ -124,7 +116,7 @@ class RunningSnapshot:
         self.measures = list(measures)
 
     def _latest_before(self, spark: SparkSession, batch_id: int):
-        existing = _read_or_none(spark, self.path)
+        existing = table_or_none(spark, self.path)
         if existing is None:
             return None
         earlier = existing.where(F.col(BATCH) < batch_id)
