@@ -153,7 +153,10 @@ def near_duplicate_classes(
     bands: int = BANDS,
     rows: int = ROWS,
 ) -> DataFrame:
-    """One row per document: its id, ``text_hash``, and ``class_id``, the smallest id of its class.
+    """One row per document: its id, ``text_hash``, ``class_id``, the smallest id of its class, and ``leads``.
+
+    ``leads`` marks the text that stands for the class: of those with the
+    smallest id, the one with the smallest hash.
 
     Documents are linked when the Jaccard similarity of their sets of five-word
     runs is ``similarity`` or more, and classes are what links connect.  A text
@@ -200,10 +203,12 @@ def near_duplicate_classes(
         components = connected_components(linked.union(more))
 
     placed = signed.select("id", "text_hash", "node").join(components, "node", "left").select("id", "text_hash", F.coalesce("root", "node").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("id").alias("class_id"))
-    classes = placed.join(smallest, "root").select("id", "text_hash", "class_id")
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_hash")))
+    smallest = placed.groupBy("root").agg(F.coalesce(first, F.min(F.struct("id", "text_hash"))).alias("first"))
+    leads = F.struct("id", "text_hash").eqNullSafe(F.col("first")).alias("leads")
+    classes = placed.join(smallest, "root").select("id", "text_hash", F.col("first.id").alias("class_id"), leads)
     wordless = documents.where(F.coalesce(F.size(word_list(F.col(text_column))), F.lit(0)) <= 0)
-    alone = wordless.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash")).withColumn("class_id", F.col("id"))
+    alone = wordless.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash")).withColumns({"class_id": F.col("id"), "leads": F.lit(True)})
     return classes.union(alone).withColumnRenamed("id", id_column)
 
 
@@ -214,7 +219,7 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     """
     names = [unused_name(documents, stem) for stem in ("kept_id", "kept_hash")]
     classes = near_duplicate_classes(documents, id_column, text_column, **settings)
-    kept = classes.where(F.col(id_column).eqNullSafe(F.col("class_id"))).select(id_column, "text_hash").distinct().toDF(*names)
+    kept = classes.where("leads").select(id_column, "text_hash").distinct().toDF(*names)
     own_hash = unused_name(documents, "own_hash")
     hashed = documents.withColumn(own_hash, F.xxhash64(text_column))
     same = F.col(id_column).cast("long").eqNullSafe(F.col(names[0])) & (F.col(own_hash) == F.col(names[1]))
@@ -223,4 +228,4 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents")).drop("text_hash", "leads")

@@ -42,7 +42,8 @@ _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
 _URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
-_ENCODED_WORD = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f{])\S*")
+#: Only the start of a word is tried, so a very long word is read once.
+_ENCODED_WORD = re.compile(r"(?<!\S)\S*(?:%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f{])\S*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The most that one compressed stretch may unfold to; a guard against data made to exhaust memory.
 MAX_UNPACKED_BYTES = 16 * 1024 * 1024

@@ -84,6 +84,11 @@ def test_short_and_near_misses_are_no_secrets():
     assert find_secrets("token: pass AKIA1234 deadbeef passworK=longenough toKen=longenough")[1] == []
 
 
+def test_very_long_words_are_scanned_once():
+    spans = find_secrets("x" * 200_000 + " " + SECRET + " " + "%" * 200_000)[1]
+    assert [(s.kind, s.start) for s in spans] == [("assign", 200_001)]
+
+
 def test_redaction_keeps_rows_columns_and_lengths(spark):
     frame = documents(spark, [*ODD_TEXTS, f"a {WRAPPED[3]} b", "clean"], every_span="clash", plain_spans=1)
     got = redact_secrets(frame).orderBy("doc_id").collect()
@@ -119,6 +124,14 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert drop_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_one_text_of_a_class_stays_when_ids_repeat(spark):
+    base = words(random.Random(6), 100, 10_000)
+    texts = [" ".join(base), " ".join([*base[:-1], "other"]), " ".join([*base[:-2], "another"])]
+    for ids in ([7, 7, 9], [None, None, None], [None, 7, 7]):
+        rows = [(i, text, "en", "s", None) for i, text in zip(ids, texts)]
+        assert drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).count() == 1
+
+
 def labelled(spark, rng, n=400):
     """Documents of which every fourth has an insult and a name of a group, and their labels."""
     texts = [" ".join([*words(rng, 20), *(["insult", "group"] if i % 4 == 0 else [])]) for i in range(n)]
