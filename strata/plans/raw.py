@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.messages import parse_raw
-from strata.operators.ordered import position_in_group
+from strata.operators.ordered import position_in_group, running_total
 from strata.sources.schemas import SAMPLE_COLUMNS
 from strata.sources.tables import read_input, read_table, table_or_none
 from strata.workspace import new_location
@@ -90,16 +90,21 @@ def text_record_json() -> F.Column:
 def publish(recordings: DataFrame, producer_id: int, batch_size: int = DEFAULT_BATCH_SIZE, record: F.Column | None = None) -> DataFrame:
     """Turn recordings into keyed messages of up to ``batch_size`` records.
 
-    Rows are numbered in ``recording_id`` order (repeats next to each other)
-    with the skew-safe ordered scan, so numbering one producer's whole table
-    never lands on one task; row ``p`` goes to message ``seq = p div
-    batch_size``.  ``record`` writes a row as JSON (:func:`record_json` unless
+    Rows are numbered in ``recording_id`` order (repeats next to each other),
+    and row ``p`` goes to message ``seq = p div batch_size``.  Only the ids and
+    their counts are put in order; the long records then look up where their
+    id begins.  ``record`` writes a row as JSON (:func:`record_json` unless
     given).  Returns ``msg_key, seq, n_records, value``.
     """
     key = f"producer_{producer_id}"
     json = record_json() if record is None else record
-    rows = recordings.select("recording_id", json.alias("_json")).withColumn("msg_key", F.lit(key))
-    numbered = position_in_group(rows, ["msg_key"], [F.col("recording_id").asc()], "_pos")
+    # A missing id comes first, as the least number there is; so it can be joined like any other.
+    own_id = F.coalesce(F.col("recording_id").cast("long"), F.lit(-(2**63))).alias("_id")
+    ids = recordings.select(own_id).groupBy("_id").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = running_total(ids.withColumn("msg_key", F.lit(key)), ["msg_key"], ["_id"], "_rows", "_upto")
+    rows = recordings.select(own_id, json.alias("_json"))
+    within = position_in_group(rows, ["_id"], ["_json"], "_nth", key_counts=ids)
+    numbered = within.join(upto, "_id").withColumn("_pos", F.col("_upto") - F.col("_rows") + F.col("_nth"))
     numbered = numbered.withColumn("seq", F.floor((F.col("_pos") - 1) / batch_size).cast("long"))
     grouped = numbered.groupBy("msg_key", "seq").agg(F.sort_array(F.collect_list(F.struct("_pos", "_json"))).alias("_r"))
     return grouped.select(
