@@ -9,10 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MAX_CLASSES = 10_000
-
 
 def positions(messages: DataFrame, keys: list[str], y_test: str = "y_test", y_pred: str = "y_pred") -> DataFrame:
     """One row per array position: ``keys, position, true_code, pred_code``."""
@@ -102,34 +98,23 @@ def message_accuracy(y_test: str = "y_test", y_pred: str = "y_pred") -> Column:
     return hits / F.size(F.col(y_test))
 
 
-def class_set(confusion: DataFrame, base=(0, 1), max_classes: int = MAX_CLASSES) -> list[int]:
-    """The class codes ``base`` plus every code seen, checked against ``max_classes``."""
-    seen = (
-        confusion.select(F.col("true_code").alias("c"))
-        .union(confusion.select(F.col("pred_code").alias("c")))
-        .distinct()
-        .limit(max_classes + 1)
-        .collect()
-    )
-    if len(seen) > max_classes:
-        raise ValueError(f"more than {max_classes} distinct class codes")
-    return sorted(set(base) | {r[0] for r in seen if r[0] is not None})
+def class_set(confusion: DataFrame, base=(0, 1)) -> Column:
+    """The class codes ``base`` plus every code seen, in order, as one array for all rows."""
+    seen = confusion.select(F.explode(F.array("true_code", "pred_code")).alias("code"))
+    known = F.array(*map(F.lit, base)).cast("array<int>")
+    return seen.agg(F.array_sort(F.array_union(known, F.collect_set(F.col("code").cast("int"))))).scalar()
 
 
-def full_grid(confusion: DataFrame, keys: list[str], classes: list[int]) -> DataFrame:
-    """Confusion counts over every (true, pred) pair of ``classes``, zero cells included.
+def full_grid(confusion: DataFrame, keys: list[str], base=(0, 1)) -> DataFrame:
+    """Confusion counts over every (true, pred) pair of the class set, zero cells included.
 
-    The grid is a literal array exploded per key (the class set is small and
-    checked), then the observed counts are joined onto it.
+    The class set holds the codes ``base`` and every code seen under any key.
+    Each key gets the whole set twice, for both roles, and the observed counts
+    are joined onto that grid.
     """
-    pairs = F.array(
-        *[F.struct(F.lit(t).cast(T.IntegerType()).alias("true_code"), F.lit(p).cast(T.IntegerType()).alias("pred_code")) for t in classes for p in classes]
-    )
-    if keys:
-        base = confusion.select(*keys).distinct()
-    else:
-        base = confusion.sparkSession.range(1).select()
-    grid = base.select(*keys, F.explode(pairs).alias("_c")).select(*keys, "_c.true_code", "_c.pred_code")
+    classes = class_set(confusion, base)
+    groups = confusion.select(*keys).distinct() if keys else confusion.sparkSession.range(1).select()
+    grid = groups.withColumn("true_code", F.explode(classes)).withColumn("pred_code", F.explode(classes))
     return grid.join(confusion, [*keys, "true_code", "pred_code"], "left").select(
         *keys, "true_code", "pred_code", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )

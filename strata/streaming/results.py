@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.messages import parse_results
 from strata.operators.dictionary import decode
-from strata.operators.metrics import class_set, full_grid, message_accuracy, message_confusion
+from strata.operators.metrics import full_grid, message_accuracy, message_confusion
 from strata.operators.ordered import running_total
 from strata.plans.results import DEPLOYED_LABELS
 from strata.sources.tables import table_path
@@ -76,8 +76,7 @@ class ResultMetrics:
         ).orderBy("code")
 
     def confusion_table(self, spark: SparkSession, labels: dict = DEPLOYED_LABELS) -> DataFrame:
-        snap = self.confusion.read(spark).cache()
-        return full_grid(snap, [], class_set(snap, base=tuple(labels.values())))
+        return full_grid(self.confusion.read(spark), [], tuple(labels.values()))
 
     def running_totals(self, spark: SparkSession) -> DataFrame:
         """Records delivered per producer up to each message, in offset order.

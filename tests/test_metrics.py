@@ -33,7 +33,7 @@ def test_class_scores_zero_denominators(example):
 
 
 def test_confusion_grid_example(example):
-    grid = full_grid(message_confusion(example, []), [], [0, 1, 2])
+    grid = full_grid(message_confusion(example, []), [], (0, 1, 2))
     cells = {(r["true_code"], r["pred_code"]): r["n"] for r in grid.collect()}
     assert [cells[(0, p)] for p in range(3)] == [2, 1, 0]
     assert [cells[(1, p)] for p in range(3)] == [1, 1, 0]
