@@ -33,7 +33,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.workspace import ensure_checkpoint_dir
@@ -49,6 +49,8 @@ def _cols(xs) -> list[Column]:
 DEFAULT_SPLIT_ABOVE = 5_000_000
 # At most this many hot keys are listed on the driver; beyond it every key is sliced.
 MAX_HOT_KEYS = 10_000
+# Slices hold about this many rows at most.
+SLICE_ROWS = 1_000_000
 
 
 def ordered_scan(
@@ -82,16 +84,20 @@ def ordered_scan(
     outputs = {"position": position, "last_value": last_value, "first_value": first_value, "running_sum": running_sum}
     names = [n for n in outputs.values() if n]
     if split_above is None:
+        num_slices = num_slices or _slice_count(df.sparkSession, df.count())
         sliced = _sliced_scan(df, keys, order, value, num_slices=num_slices, **outputs)
         return sliced.select(*df.columns, *names)
     counts = key_counts if key_counts is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > split_above).select(*keys).limit(MAX_HOT_KEYS + 1).collect()
+    above = counts.where(F.col("_rows") > split_above)
+    hot = above.select(*keys, "_rows").limit(MAX_HOT_KEYS + 1).collect()
     if not hot:
         return _window_scan(df, keys, order, value, **outputs).select(*df.columns, *names)
     if len(hot) > MAX_HOT_KEYS:
+        num_slices = num_slices or _slice_count(df.sparkSession, counts.agg(F.sum("_rows")).first()[0])
         return _sliced_scan(df, keys, order, value, num_slices=num_slices, **outputs).select(*df.columns, *names)
     renamed = {k: f"_hot_{i}" for i, k in enumerate(keys)}
-    hot_keys = df.sparkSession.createDataFrame(hot, df.select(*keys).schema).withColumnsRenamed(renamed)
+    num_slices = num_slices or _slice_count(df.sparkSession, sum(row[-1] for row in hot))
+    hot_keys = df.sparkSession.createDataFrame([row[:-1] for row in hot], df.select(*keys).schema).withColumnsRenamed(renamed)
     is_hot = reduce(Column.__and__, (df[k].eqNullSafe(hot_keys[h]) for k, h in renamed.items()))
     cold = df.join(F.broadcast(hot_keys), is_hot, "left_anti")
     warm = df.join(F.broadcast(hot_keys), is_hot, "left_semi")
@@ -102,6 +108,11 @@ def ordered_scan(
     )
 
 
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """Slices for so many rows: as many as a shuffle has partitions, and more for more rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // SLICE_ROWS))
+
+
 def _window_scan(df, keys, order, value, position=None, last_value=None, first_value=None, running_sum=None) -> DataFrame:
     """The same scans as one window per key (for keys of bounded size)."""
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
@@ -127,19 +138,18 @@ def _sliced_scan(
     order: list,
     value: str | None = None,
     *,
+    num_slices: int,
     position: str | None = None,
     last_value: str | None = None,
     first_value: str | None = None,
     running_sum: str | None = None,
-    num_slices: int | None = None,
 ) -> DataFrame:
     """The sliced scan described in the module docstring."""
     spark = df.sparkSession
-    n = int(num_slices or spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
     key_cols = _cols(keys)
 
-    sliced = df.repartitionByRange(n, *key_cols, *order_cols).withColumn(SLICE, F.spark_partition_id())
+    sliced = df.repartitionByRange(num_slices, *key_cols, *order_cols).withColumn(SLICE, F.spark_partition_id())
 
     w = Window.partitionBy(SLICE, *keys).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -106,9 +106,12 @@ def shapelet_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates with their information gain, overlap-pruned rank and whether they are kept."""
     root = new_location(spark, "shapelet-select")
     series = write_training_series(recordings(spark, data_dir), f"{root}/training_series")
-    candidates = draw_candidates(series).cache()
-    long, _, _ = candidate_distances(series, candidates)
-    ranked = select_shapelets(candidates, information_gain(long))
+    # Candidates, distances and gains are each read several times, so each is written once.
+    write_table(draw_candidates(series), f"{root}/candidates")
+    candidates = read_table(spark, f"{root}/candidates")
+    write_table(candidate_distances(series, candidates)[0], f"{root}/distances")
+    write_table(information_gain(read_table(spark, f"{root}/distances")), f"{root}/gains")
+    ranked = select_shapelets(candidates, read_table(spark, f"{root}/gains"))
     return ranked.select("shapelet_id", "recording_id", "label", "start", "length", "info_gain", "rank", "kept")
 
 
