@@ -3,8 +3,10 @@
 A text is scanned as it stands.  Stretches that look encoded (URL escapes,
 Unicode escapes, base64, and compressed data inside base64) are put on a
 worklist; each is unwrapped by one layer, scanned, and searched for further
-encoded stretches, until nothing new turns up.  A layer seen before in the same
-stretch is not unwrapped again, so encodings that lead back to themselves end.
+encoded stretches, until nothing new turns up.  Escapes are decoded in place and
+scanned with the words around them, since they may hide only a part of a secret.
+A layer seen before at the same place is not unwrapped again, so encodings that
+lead back to themselves end.
 Every character of a layer remembers the characters of the original text it
 came from, and findings are reported as spans of the original.
 """
@@ -18,6 +20,7 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,6 +47,8 @@ _URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
 #: Only the start of a word is tried, so a very long word is read once.
 _ENCODED_WORD = re.compile(r"(?<!\S)\S*(?:%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f{])\S*")
+#: From the edge of a stretch: the rest of its word and two more, as a key, its sign and its value can be three words.
+_NEIGHBOURS = re.compile(r"\S*(?:\s+\S+){0,2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The most that one compressed stretch may unfold to; a guard against data made to exhaust memory.
 MAX_UNPACKED_BYTES = 16 * 1024 * 1024
@@ -126,38 +131,54 @@ def _base64_text(match: re.Match) -> str | None:
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
-    """Each encoded stretch of ``layer`` with one layer of encoding taken off."""
-    for word in _ENCODED_WORD.finditer(layer.text):
+    """``layer`` with its escapes decoded in place, and each encoded stretch by itself with one layer of encoding taken off."""
+    words = (layer.part(*word.span()) for word in _ENCODED_WORD.finditer(layer.text))
+    for part in chain([layer], words):
         for pattern, decode in ((_URL_BYTES, _url_text), (_UNICODE_ESCAPE, _escaped_character)):
-            if inner := _decoded_runs(layer.part(*word.span()), pattern, decode):
+            if inner := _decoded_runs(part, pattern, decode):
                 yield inner
     for run in _BASE64.finditer(layer.text):
         if inner := _decoded_runs(layer.part(*run.span()), _BASE64, _base64_text):
             yield inner
 
 
+def _escaped_passages(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the words with escapes and their neighbours; passages that meet are one."""
+    start = end = 0
+    for word in _ENCODED_WORD.finditer(text):
+        a, b = word.span()
+        if a > end:
+            before = _NEIGHBOURS.match(text[end:a][::-1]).end()
+            if before < a - end:
+                if end:
+                    yield start, end
+                start = a - before
+        end = max(end, _NEIGHBOURS.match(text, b).end())
+    if end:
+        yield start, end
+
+
 def _encoded_stretches(text: str) -> Iterator[Layer]:
     """The stretches of a text that look encoded, as layers that map to themselves."""
-    for pattern in (_ENCODED_WORD, _BASE64):
-        for match in pattern.finditer(text):
-            a, b = match.span()
-            yield Layer(match[0], list(range(a, b)), list(range(a + 1, b + 1)))
+    for a, b in chain(_escaped_passages(text), (run.span() for run in _BASE64.finditer(text))):
+        yield Layer(text[a:b], list(range(a, b)), list(range(a + 1, b + 1)))
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The secrets of the text as it stands, and all secrets with those in its layers, in order."""
     order = lambda span: (span.start, _ORDER[span.kind], span.end)
     plain = sorted(_matches(text), key=order)
-    every = set(plain)
+    every, seen = set(plain), set()
     for stretch in _encoded_stretches(text):
-        seen, worklist = {stretch.text}, [stretch]
+        worklist = [*_unwrapped(stretch)]
         while worklist:
-            for inner in _unwrapped(worklist.pop()):
-                if inner.text in seen:
-                    continue
-                seen.add(inner.text)
-                worklist.append(inner)
-                every.update(Span(s.kind, inner.starts[s.start], inner.ends[s.end - 1]) for s in _matches(inner.text))
+            layer = worklist.pop()
+            place = layer.text and (hash(layer.text), layer.starts[0], layer.ends[-1])
+            if not place or place in seen:
+                continue
+            seen.add(place)
+            every.update(Span(s.kind, layer.starts[s.start], layer.ends[s.end - 1]) for s in _matches(layer.text))
+            worklist.extend(_unwrapped(layer))
     return plain, sorted(every, key=order)
 
 

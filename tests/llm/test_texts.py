@@ -80,6 +80,24 @@ def test_secrets_are_found_below_layers(wrapped):
     assert bool(plain) == (wrapped == SECRET)
 
 
+@pytest.mark.parametrize(
+    "secret",
+    [
+        r'"\u0070assword": "hunter22abc',
+        "password: %68unter22abc",
+        "%70assword : hunter22abc",
+        "password %3A hunter22abc",
+        r"\u0070assword = %68unter22abc",
+    ],
+)
+def test_secrets_are_found_when_only_a_part_is_encoded(secret):
+    text = f"some words {{{secret}}} and more words %41 at the end"
+    encoded = base64.b64encode(text.encode()).decode()
+    start = text.index(secret.lstrip('"'))
+    assert [(s.start, s.end) for s in find_secrets(text)[1]] == [(start, text.index("}"))]
+    assert [(s.start, s.end) for s in find_secrets(f"see {encoded} there")[1]] == [(4, 4 + len(encoded))]
+
+
 def test_short_and_near_misses_are_no_secrets():
     assert find_secrets("token: pass AKIA1234 deadbeef passworK=longenough toKen=longenough")[1] == []
 
