@@ -14,7 +14,6 @@ came from, and findings are reported as spans of the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -50,6 +49,7 @@ _ENCODED_WORD = re.compile(r"(?<!\S)\S*(?:%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f{])\S
 #: From the edge of a stretch: the rest of its word and two more, as a key, its sign and its value can be three words.
 _NEIGHBOURS = re.compile(r"\S*(?:\s+\S+){0,2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_BASE64_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 #: The most that one compressed stretch may unfold to; a guard against data made to exhaust memory.
 MAX_UNPACKED_BYTES = 16 * 1024 * 1024
 
@@ -98,7 +98,7 @@ def _decoded_runs(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
 
 def _as_text(data: bytes) -> str | None:
-    """Data as text, unpacked first if compressed; None when it is neither."""
+    """Data as text, unpacked first if compressed; None when it holds control characters."""
     for magic, unpacker in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor)):
         if data.startswith(magic):
             try:
@@ -106,11 +106,8 @@ def _as_text(data: bytes) -> str | None:
                 break
             except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
                 continue
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+    text = data.decode(errors="replace")  # a line can start or end inside a character
+    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
 def _url_text(match: re.Match) -> str:
@@ -122,12 +119,40 @@ def _escaped_character(match: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _base64_text(match: re.Match) -> str | None:
-    body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        return _as_text(base64.b64decode(body + "=" * (-len(body) % 4), validate=True))
-    except binascii.Error:
-        return None
+def _base64_text(encoded: str) -> str | None:
+    """What base64 decodes to; a last character that is too few for a byte is left out."""
+    body = encoded.rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return _as_text(base64.b64decode(body + "=" * (-len(body) % 4)))
+
+
+def _base64_passages(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Start and end of each line of base64, in lists of lines that follow each other."""
+    end = 0
+    for first in _BASE64.finditer(text):
+        if first.start() < end:
+            continue
+        lines = [first.span()]
+        while text[lines[-1][1] - 1] != "=" and (line := _NEXT_BASE64_LINE.match(text, lines[-1][1])):
+            lines.append(line.span(1))
+        end = lines[-1][1]
+        yield lines
+
+
+def _base64_stretches(lines: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """The lines that may have been encoded as one: all, those of one width with a shorter last one, and each alone.
+
+    Words before and after wrapped base64 can look like lines of it, but hardly have its width.
+    """
+    yield lines
+    if len(lines) > 1:
+        widths, start = [b - a for a, b in lines], 0
+        for i in range(1, len(lines) + 1):
+            if i == len(lines) or widths[i] > widths[i - 1] or widths[i - 1] < widths[start]:
+                if 1 < i - start < len(lines):
+                    yield lines[start:i]
+                start = i
+        yield from ([line] for line in lines)
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -137,9 +162,10 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
         for pattern, decode in ((_URL_BYTES, _url_text), (_UNICODE_ESCAPE, _escaped_character)):
             if inner := _decoded_runs(part, pattern, decode):
                 yield inner
-    for run in _BASE64.finditer(layer.text):
-        if inner := _decoded_runs(layer.part(*run.span()), _BASE64, _base64_text):
-            yield inner
+    for lines in chain.from_iterable(map(_base64_stretches, _base64_passages(layer.text))):
+        if text := _base64_text("".join(layer.text[a:b] for a, b in lines)):
+            start, end = layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1]
+            yield Layer(text, [start] * len(text), [end] * len(text))
 
 
 def _escaped_passages(text: str) -> Iterator[tuple[int, int]]:
@@ -160,7 +186,7 @@ def _escaped_passages(text: str) -> Iterator[tuple[int, int]]:
 
 def _encoded_stretches(text: str) -> Iterator[Layer]:
     """The stretches of a text that look encoded, as layers that map to themselves."""
-    for a, b in chain(_escaped_passages(text), (run.span() for run in _BASE64.finditer(text))):
+    for a, b in chain(_escaped_passages(text), ((lines[0][0], lines[-1][1]) for lines in _base64_passages(text))):
         yield Layer(text[a:b], list(range(a, b)), list(range(a + 1, b + 1)))
 
 

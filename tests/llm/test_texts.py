@@ -17,7 +17,7 @@ from strata.llm.line_rules import apply_line_rules
 from strata.llm.mixture import copies_drawn, rake, sample_mixture, with_sampling_rates
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from strata.llm.quality_ranking import fit_quality, text_features
-from strata.llm.secrets import find_secrets, redact_secrets
+from strata.llm.secrets import find_secrets, redact, redact_secrets
 from strata.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -98,6 +98,20 @@ def test_secrets_are_found_when_only_a_part_is_encoded(secret):
     assert [(s.start, s.end) for s in find_secrets(f"see {encoded} there")[1]] == [(4, 4 + len(encoded))]
 
 
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n  "])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_secrets_are_found_across_lines_of_base64(width, line_end, pack):
+    rng = random.Random(8)
+    for before in range(36, 60, 3):
+        inner = "é" * (before // 2) + f" {SECRET} " + " ".join(words(rng, 60, 10_000))
+        encoded = base64.b64encode(pack(inner.encode())).decode().rstrip("=")
+        wrapped = line_end.join(encoded[i : i + width] for i in range(0, len(encoded), width))
+        for head, tail in (("", ""), ("see: ", " there"), ("-----BEGIN CERTIFICATE-----\n", "\n-----END CERTIFICATE-----")):
+            masked = redact(head + wrapped + tail)
+            assert "[secret]" in masked and wrapped[:width] not in masked
+
+
 def test_short_and_near_misses_are_no_secrets():
     assert find_secrets("token: pass AKIA1234 deadbeef passworK=longenough toKen=longenough")[1] == []
 
