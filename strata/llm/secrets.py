@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import lzma
 import re
 import zlib
@@ -50,8 +51,11 @@ _ENCODED_WORD = re.compile(r"(?<!\S)\S*(?:%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f{])\S
 _NEIGHBOURS = re.compile(r"\S*(?:\s+\S+){0,2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_BASE64_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
-#: The most that one compressed stretch may unfold to; a guard against data made to exhaust memory.
-MAX_UNPACKED_BYTES = 16 * 1024 * 1024
+#: Compressed data is unpacked and scanned to its end in pieces of so many bytes, so that it cannot exhaust memory.
+PIECE_BYTES = 4 * 1024 * 1024
+#: Characters that a piece repeats from the one before; an encoded stretch up to this length is whole in one of them.
+OVERLAP = 1024 * 1024
+_UNPACKERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
 
 
 class Span(NamedTuple):
@@ -97,17 +101,32 @@ def _decoded_runs(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(text) + layer.text[at:], starts + layer.starts[at:], ends + layer.ends[at:])
 
 
-def _as_text(data: bytes) -> str | None:
-    """Data as text, unpacked first if compressed; None when it holds control characters."""
-    for magic, unpacker in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor)):
-        if data.startswith(magic):
-            try:
-                data = unpacker().decompress(data, MAX_UNPACKED_BYTES)
-                break
-            except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-                continue
-    text = data.decode(errors="replace")  # a line can start or end inside a character
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What compressed data holds, in pieces; data that is not compressed, or broken, also comes as it is."""
+    rest = data
+    while new_unpacker := next((new for magic, new in _UNPACKERS.items() if rest.startswith(magic)), None):
+        unpacker = new_unpacker()
+        try:
+            while not unpacker.eof and (piece := unpacker.decompress(rest, PIECE_BYTES)):
+                yield piece
+                rest = getattr(unpacker, "unconsumed_tail", b"")
+        except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+            break
+        if not unpacker.eof:
+            break
+        rest = unpacker.unused_data.lstrip(b"\0")  # files can be joined, with zeros between them
+        if not rest:
+            return
+    yield data
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """Data as text, unpacked first if compressed, in pieces that overlap."""
+    decoder, before = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for piece in _unpacked(data):
+        text = before + decoder.decode(piece)
+        yield text
+        before = text[-OVERLAP:]
 
 
 def _url_text(match: re.Match) -> str:
@@ -119,11 +138,12 @@ def _escaped_character(match: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _base64_text(encoded: str) -> str | None:
-    """What base64 decodes to; a last character that is too few for a byte is left out."""
+def _base64_layers(encoded: str, start: int, end: int) -> Iterator[Layer]:
+    """What base64 from ``start`` to ``end`` decodes to; a last character that is too few for a byte is left out."""
     body = encoded.rstrip("=").replace("-", "+").replace("_", "/")
     body = body[: len(body) - (len(body) % 4 == 1)]
-    return _as_text(base64.b64decode(body + "=" * (-len(body) % 4)))
+    for text in _texts(base64.b64decode(body + "=" * (-len(body) % 4))):
+        yield Layer(text, [start] * len(text), [end] * len(text))
 
 
 def _base64_passages(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -155,17 +175,19 @@ def _base64_stretches(lines: list[tuple[int, int]]) -> Iterator[list[tuple[int,
         yield from ([line] for line in lines)
 
 
-def _unwrapped(layer: Layer) -> Iterator[Layer]:
-    """``layer`` with its escapes decoded in place, and each encoded stretch by itself with one layer of encoding taken off."""
+def _unwrapped(layer: Layer) -> Iterator[Layer | Iterator[Layer]]:
+    """``layer`` with its escapes decoded in place, and each encoded stretch by itself with one layer of encoding taken off.
+
+    What base64 holds comes as an iterator, since it can be much more than fits in memory.
+    """
     words = (layer.part(*word.span()) for word in _ENCODED_WORD.finditer(layer.text))
     for part in chain([layer], words):
         for pattern, decode in ((_URL_BYTES, _url_text), (_UNICODE_ESCAPE, _escaped_character)):
             if inner := _decoded_runs(part, pattern, decode):
                 yield inner
     for lines in chain.from_iterable(map(_base64_stretches, _base64_passages(layer.text))):
-        if text := _base64_text("".join(layer.text[a:b] for a, b in lines)):
-            start, end = layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1]
-            yield Layer(text, [start] * len(text), [end] * len(text))
+        encoded = "".join(layer.text[a:b] for a, b in lines)
+        yield _base64_layers(encoded, layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1])
 
 
 def _escaped_passages(text: str) -> Iterator[tuple[int, int]]:
@@ -199,6 +221,11 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         worklist = [*_unwrapped(stretch)]
         while worklist:
             layer = worklist.pop()
+            if not isinstance(layer, Layer):
+                pieces, layer = layer, next(layer, None)
+                if layer is None:
+                    continue
+                worklist.append(pieces)
             place = layer.text and (hash(layer.text), layer.starts[0], layer.ends[-1])
             if not place or place in seen:
                 continue

@@ -4,9 +4,12 @@ All texts, labels and credentials here are made up for the test.
 """
 
 import base64
+import bz2
 import gzip
+import lzma
 import random
 import re
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
@@ -17,7 +20,7 @@ from strata.llm.line_rules import apply_line_rules
 from strata.llm.mixture import copies_drawn, rake, sample_mixture, with_sampling_rates
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from strata.llm.quality_ranking import fit_quality, text_features
-from strata.llm.secrets import find_secrets, redact, redact_secrets
+from strata.llm.secrets import PIECE_BYTES, find_secrets, redact, redact_secrets
 from strata.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -112,6 +115,24 @@ def test_secrets_are_found_across_lines_of_base64(width, line_end, pack):
             assert "[secret]" in masked and wrapped[:width] not in masked
 
 
+@pytest.mark.parametrize("character", ["\u00a0", "\u00ad", "\u200d", "\f", "\x1b[31m", "\0"])
+def test_secrets_are_found_beside_any_character(character):
+    encoded = base64.b64encode(f"some{character}text {SECRET}".encode()).decode()
+    assert redact(f"see {encoded} there") == "see [secret] there"
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+def test_joined_compressed_files_are_scanned_to_their_end(pack):
+    packed = pack(b"first") + pack(SECRET.encode())
+    assert redact(f"see {base64.b64encode(packed).decode()} there") == "see [secret] there"
+
+
+@pytest.mark.parametrize("before", [PIECE_BYTES - 10, 17 * 1024 * 1024])
+def test_long_compressed_data_is_scanned_to_its_end(before):
+    packed = gzip.compress(b"x " * (before // 2) + SECRET.encode() + b" x" * 100)
+    assert redact(base64.b64encode(packed).decode()) == "[secret]"
+
+
 def test_short_and_near_misses_are_no_secrets():
     assert find_secrets("token: pass AKIA1234 deadbeef passworK=longenough toKen=longenough")[1] == []
 
