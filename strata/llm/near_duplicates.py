@@ -6,6 +6,10 @@ register; a register keeps the run that arrived first.  Two texts then agree in
 a register with their probability Jaccard similarity.  A run stops sending once
 its next arrival would come later than the latest register.
 
+Every run weighs the same, as in the similarity that is asked for.  A text with
+repeated runs is signed a second time with weights that grow with their counts,
+which also finds texts that repeat the same passages.
+
 Registers are cut into bands, and texts that agree in a whole band share a
 bucket.  Copies are one text here, and a bucket of many texts is not
 expanded into all pairs:
@@ -64,20 +68,32 @@ def prob_min_hash(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_t
     return holder.reshape(n_texts, n_registers)
 
 
-def band_hashes(lengths: np.ndarray, shingle: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One number for each band of each text, from the shingles of all texts in a row.
+def band_hashes(lengths: np.ndarray, shingle: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of band numbers for each signature, text by text, and how many signatures each text has.
 
-    A shingle that repeats weighs one plus the logarithm of its count.
+    ``shingle`` lists the shingles of all texts in a row.  In the first signature
+    all weigh the same.  A text in which some repeat has a second one, where a
+    shingle weighs one plus the logarithm of its count.
     """
-    text = np.repeat(np.arange(len(lengths)), lengths)
+    text, n_texts = np.repeat(np.arange(len(lengths)), lengths), len(lengths)
     of_text = _mix(shingle ^ _mix(text.astype(np.uint64) + np.uint64(1)))
     _, first, count = np.unique(of_text, return_index=True, return_counts=True)
-    held = prob_min_hash(text[first], shingle[first], 1 + np.log(count), len(lengths), bands * rows)
-    held = held.reshape(len(lengths), bands, rows)
+    text, shingle = text[first], shingle[first]
+    repeats = np.zeros(n_texts, bool)
+    repeats[text[count > 1]] = True
+    again, second = repeats[text], n_texts - 1 + np.cumsum(repeats)
+    held = prob_min_hash(
+        np.concatenate([text, second[text[again]]]),
+        np.concatenate([shingle, shingle[again]]),
+        np.concatenate([np.ones(len(text)), 1 + np.log(count[again])]),
+        n_texts + int(repeats.sum()),
+        bands * rows,
+    )
+    held = held[np.argsort(np.concatenate([np.arange(n_texts), np.flatnonzero(repeats)]), kind="stable")].reshape(-1, bands, rows)
     out = np.broadcast_to(_mix(np.arange(1, bands + 1, dtype=np.uint64)), held.shape[:2]).copy()
     for row in range(rows):
         out = _mix(out * np.uint64(31) + held[:, :, row])
-    return out.view(np.int64)
+    return out.view(np.int64), 1 + repeats
 
 
 def _signed(documents: DataFrame, id_column: str, text_column: str, bands: int, rows: int) -> DataFrame:
@@ -93,8 +109,8 @@ def _signed(documents: DataFrame, id_column: str, text_column: str, bands: int,
                 end = max(start + 1, int(np.searchsorted(ends, done + _SLICE_SHINGLES, "right")))
                 part = batch.slice(start, end - start)
                 runs = part.column("runs")
-                hashes = band_hashes(runs.value_lengths().to_numpy(), runs.flatten().to_numpy().view(np.uint64), bands, rows)
-                offsets = pa.array(np.arange(0, hashes.size + 1, bands, dtype=np.int32))
+                hashes, signatures = band_hashes(runs.value_lengths().to_numpy(), runs.flatten().to_numpy().view(np.uint64), bands, rows)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(signatures) * bands]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:3], pa.ListArray.from_arrays(offsets, pa.array(hashes.ravel()))], ["id", "text_hash", "node", "bands"]
                 )
@@ -165,7 +181,7 @@ def near_duplicate_classes(
     """
     signed = stored(_signed(documents, id_column, text_column, bands, rows), "signatures")
     nodes = signed.groupBy("node").agg(F.min(F.struct("id", "text_hash", "bands")).alias("first"))
-    entries = nodes.select("node", F.explode("first.bands").alias("bucket"))
+    entries = nodes.select("node", F.explode(F.array_distinct("first.bands")).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(entries.join(sizes, "bucket"), "buckets")
     # The text that meets most others leads: variants of one original all resemble it most.

@@ -177,6 +177,15 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert drop_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_texts_that_differ_by_a_repeated_passage_are_near_duplicates(spark):
+    rng, texts = random.Random(9), []
+    for _ in range(8):
+        base, passage = words(rng, 504, 100_000), words(rng, 110, 100_000)
+        texts += [" ".join(base), " ".join(base + passage * 100)]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(16)}
+
+
 def test_one_text_of_a_class_stays_when_ids_repeat(spark):
     base = words(random.Random(6), 100, 10_000)
     texts = [" ".join(base), " ".join([*base[:-1], "other"]), " ".join([*base[:-2], "another"])]
