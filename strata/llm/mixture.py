@@ -24,24 +24,19 @@ TEMPER = 0.7
 #: Tokens of the sample, as a part of the tokens of the corpus.
 BUDGET = 0.8
 TOPICS = 8
-#: Documents that topics are fitted on, about; all documents are then assigned.
-TOPIC_SAMPLE = 5_000
 
 
-def with_topics(documents: DataFrame, topic_column: str = "topic", text_column: str = "text", topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> DataFrame:
+def with_topics(documents: DataFrame, topic_column: str = "topic", text_column: str = "text", topics: int = TOPICS) -> DataFrame:
     """Add the topic of each whole text: the nearest of ``topics`` clusters of word use.
 
+    The clusters are fitted on all documents, so each copy of a text counts.
     Null and empty texts have no words and get the cluster nearest to that.
     """
     words, counts, vector = (unused_name(documents, stem) for stem in ("words", "word_counts", "word_vector"))
-    n_rows = documents.count()
-    if not n_rows:
-        return documents.withColumn(topic_column, F.lit(0))
     counter = HashingTF(numFeatures=1024, inputCol=words, outputCol=counts)
     scaler = Normalizer(inputCol=counts, outputCol=vector)
     vectors = lambda rows: scaler.transform(counter.transform(rows.withColumn(words, word_list(F.lower(F.coalesce(text_column, F.lit("")))))))
-    drawn = documents.select(text_column).where(F.pmod(F.xxhash64(text_column, F.lit(1)), F.lit(1 << 30)) < min(1.0, sample / n_rows) * (1 << 30))
-    fitted_on = stored(vectors(drawn).select(vector), "topic-sample")
+    fitted_on = stored(vectors(documents.select(text_column)).select(vector), "topic-vectors")
     if fitted_on.isEmpty():
         return documents.withColumn(topic_column, F.lit(0))
     model = KMeans(k=topics, featuresCol=vector, predictionCol=topic_column, seed=7, maxIter=10).fit(fitted_on)

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.line_rules import apply_line_rules
-from strata.llm.mixture import copies_drawn, rake, sample_mixture, with_sampling_rates
+from strata.llm.mixture import copies_drawn, rake, sample_mixture, with_sampling_rates, with_topics
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from strata.llm.quality_ranking import fit_quality, text_features
 from strata.llm.secrets import PIECE_BYTES, find_secrets, redact, redact_secrets
@@ -241,6 +241,15 @@ def test_sampling_rates_draw_the_budget(spark):
     assert rated.agg(F.avg("copies")).first()[0] == pytest.approx(0.5, abs=0.02)
 
 
+def test_topics_are_fitted_on_every_copy_of_every_text(spark):
+    # A third of 12,000 rows is one text; the others are of seven kinds.
+    kind = "IF(id % 3 = 0, 'common', concat('kind', id % 7))"
+    frame = spark.range(12_000).selectExpr("id AS doc_id", f"{kind} AS kind", f"concat(repeat(concat({kind}, ' '), 9), IF(id % 3 = 0, '', string(id))) AS text")
+    topics = with_topics(frame).groupBy("kind").agg(F.collect_set("topic").alias("topics")).collect()
+    common = next(r.topics for r in topics if r.kind == "common")
+    assert len(common) == 1 and all(common[0] not in r.topics for r in topics if r.kind != "common")
+
+
 def test_mixture_keeps_columns_and_odd_rows_do_no_harm(spark):
     frame = documents(spark, [*ODD_TEXTS, *(" ".join(words(random.Random(i), 30)) for i in range(100))], topic="clash", rate=1)
     drawn = sample_mixture(frame)
