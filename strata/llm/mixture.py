@@ -4,7 +4,9 @@ The corpus is counted in cells, one for each combination of source, language and
 topic.  Iterative proportional fitting (raking) scales the tokens of the cells to
 the target shares of one column after the other until all hold together.
 Documents are then drawn with the rate of their cell, so the expected tokens of
-the sample have the target shares.
+the sample have the target shares.  No document is drawn twice: a cell that is
+used up stays at its size and the others make up for it.  If the targets cannot
+be met that way, the sample is smaller.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from strata.llm.corpus import read_corpus_table, stored, unused_name, word_list
 MARGINS = ("source", "lang", "topic")
 #: Target shares are the corpus shares to this power, which lifts small categories.
 TEMPER = 0.7
-#: Tokens of the sample, as a part of the tokens of the corpus.
+#: Tokens of the sample, as a part of the tokens of the corpus; fewer if small categories are used up.
 BUDGET = 0.8
 TOPICS = 8
 
@@ -49,13 +51,39 @@ def tempered_shares(cells: DataFrame, column: str, power: float = TEMPER) -> Dat
     return totals.select(F.col(column).alias("value"), F.pow("total", F.lit(power)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 10) -> DataFrame:
+def _scaled(cells: DataFrame, column: str, aim: str) -> DataFrame:
+    """Scale the weights so that those of each value of ``column`` add up to its aim."""
+    have = F.sum("weight").over(Window.partitionBy(column))
+    return cells.withColumn("weight", F.when(have > 0, F.col("weight") * F.col(aim) / have).otherwise(0.0))
+
+
+def _scaled_below_most(cells: DataFrame, column: str, aim: str, order: list[str]) -> DataFrame:
+    """As ``_scaled``, with no weight above ``most``: what full cells cannot take goes to the others.
+
+    Cells fill up in the order of ``most / weight``.  With the first of them full,
+    the others need the factor ``(aim - most of the full ones) / weight of the others``;
+    the largest of these factors is the one that meets the aim.
+    """
+    room = F.col("most") / F.col("weight")
+    fuller = Window.partitionBy(column).orderBy(room, *order).rowsBetween(Window.unboundedPreceding, -1)
+    others = Window.partitionBy(column).orderBy(room.desc(), *(F.desc(c) for c in order)).rowsBetween(Window.unboundedPreceding, 0)
+    needed = (F.col(aim) - F.coalesce(F.sum("most").over(fuller), F.lit(0.0))) / F.sum("weight").over(others)
+    factor = F.max("needed").over(Window.partitionBy(column))
+    return cells.withColumn("needed", needed).withColumn("weight", F.least("most", F.col("weight") * factor)).drop("needed")
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 10, budget: float | None = None) -> DataFrame:
     """Add ``weight`` to the cells: shares of the whole whose sums meet the targets of every column.
 
     ``targets`` gives for each column a table of ``value`` and ``share``; shares
     need not add up to one.  Values without a share get no weight.  Rounds
     end when all sums are within ``tolerance`` of their targets, relative to them.
+
+    With a ``budget``, a part of all tokens to be drawn by these weights, cells
+    are first kept from getting more than they hold.  Where that leaves targets
+    unmet, the last rounds meet them and cells may get more.
     """
+    total_tokens = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     aims = {column: f"aim_{i}" for i, column in enumerate(targets)}
     for column, shares in targets.items():
         aim = shares.select(F.col("value").alias("of_value"), F.col("share").alias(aims[column]))
@@ -66,29 +94,38 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         total = present.agg(F.sum("share")).first()[0] or 1.0
         cells = cells.withColumn(aim, F.col(aim) / total)
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(most_rounds):
-        for _ in range(2):
-            for column, aim in aims.items():
-                have = F.sum("weight").over(Window.partitionBy(column))
-                cells = cells.withColumn("weight", F.when(have > 0, F.col("weight") * F.col(aim) / have).otherwise(0.0))
-        cells = stored(cells, "raked-cells")
-        off = [cells.groupBy(c).agg((F.abs(F.sum("weight") / F.max(a) - 1)).alias("off")) for c, a in aims.items()]
-        worst = reduce(DataFrame.union, off).agg(F.max("off")).first()[0]
-        if worst is None or worst <= tolerance:
-            break
-    return cells.drop(*aims.values())
+    if budget and total_tokens:
+        cells = stored(cells, "cells-with-aims")
+        # No value can give more than all its tokens, which bounds the sample.
+        bounds = [cells.groupBy(c).agg((F.sum("tokens") / F.max(a) / total_tokens).alias("bound")) for c, a in aims.items()]
+        budget = min(budget, reduce(DataFrame.union, bounds).agg(F.min("bound")).first()[0] or budget)
+        cells = cells.withColumn("most", F.col("tokens") / (budget * total_tokens))
+    for bounded in (True, False) if "most" in cells.columns else (False,):
+        for _ in range(most_rounds):
+            for _ in range(1 if bounded else 2):
+                for column, aim in aims.items():
+                    cells = _scaled_below_most(cells, column, aim, [*targets]) if bounded else _scaled(cells, column, aim)
+            cells = stored(cells, "raked-cells")
+            off = [cells.groupBy(c).agg((F.abs(F.sum("weight") / F.max(a) - 1)).alias("off")) for c, a in aims.items()]
+            worst = reduce(DataFrame.union, off).agg(F.max("off")).first()[0]
+            if worst is None or worst <= tolerance:
+                return cells.drop(*aims.values(), "most")
+    return cells.drop(*aims.values(), "most")
 
 
 def with_sampling_rates(documents: DataFrame, rate_column: str, tokens_column: str, margins=MARGINS, budget: float = BUDGET) -> DataFrame:
-    """Add the expected number of copies of each document in the sample.
+    """Add the rate at which each document is drawn, from 0 to 1.
 
+    The sample has ``budget`` times the tokens of the corpus, or as many as the target shares allow.
     Null is a value like any other in the ``margins``.  A corpus without tokens has rate 0 throughout.
     """
     counted = documents.groupBy(*margins).agg(F.sum(tokens_column).alias("tokens")).where("tokens > 0")
     cells = stored(counted, "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    weighted = rake(cells, {column: tempered_shares(cells, column) for column in margins})
-    rate = (F.lit(budget * float(total)) * F.col("weight") / F.col("tokens")).alias("cell_rate")
+    weighted = rake(cells, {column: tempered_shares(cells, column) for column in margins}, budget=budget)
+    wanted = F.lit(budget * float(total)) * F.col("weight") / F.col("tokens")
+    highest = weighted.agg(F.max(wanted)).first()[0] or 0.0
+    rate = F.least(wanted / max(1.0, highest), F.lit(1.0)).alias("cell_rate")
     rates = weighted.select(*(F.col(c).alias(f"cell_{i}") for i, c in enumerate(margins)), rate)
     same = reduce(Column.__and__, (documents[c].eqNullSafe(rates[f"cell_{i}"]) for i, c in enumerate(margins)))
     return documents.join(rates, same, "left").select(*(documents[c] for c in documents.columns), F.coalesce("cell_rate", F.lit(0.0)).alias(rate_column))
@@ -118,8 +155,8 @@ def sample_mixture(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def corpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its cell, its tokens, its rate, its probability to be drawn, and its copies in the sample."""
+    """Every document with its cell, its tokens, its rate, which is its probability to be drawn, and its copies in the sample."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     labelled = with_topics(documents).withColumn("tokens", token_estimate(F.col("text"))).drop("text")
     rated = with_sampling_rates(stored(labelled, "with-topics"), "rate", "tokens")
-    return rated.withColumn("probability", F.least("rate", F.lit(1.0))).withColumn("copies", copies_drawn(F.col("rate"), F.col("doc_id")))
+    return rated.withColumn("probability", F.col("rate")).withColumn("copies", copies_drawn(F.col("rate"), F.col("doc_id")))

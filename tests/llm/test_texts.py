@@ -241,6 +241,24 @@ def test_sampling_rates_draw_the_budget(spark):
     assert rated.agg(F.avg("copies")).first()[0] == pytest.approx(0.5, abs=0.02)
 
 
+def test_drawn_documents_have_the_target_shares(spark):
+    frame = spark.range(60_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id % 50 = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'some' ELSE 'big' END AS source",
+        "IF(id % 7 = 0 OR id % 100 = 0, 'small', 'main') AS lang", "10 AS tokens",
+    )
+    rated = with_sampling_rates(frame, "rate", "tokens", ("source", "lang"), budget=0.8).withColumn("copies", copies_drawn(F.col("rate"), F.col("doc_id"))).cache()
+    assert rated.agg(F.max("rate")).first()[0] <= 1 and rated.agg(F.max("copies")).first()[0] == 1
+    drawn = rated.agg(F.sum("copies")).first()[0]
+    possible = []
+    for column in ("source", "lang"):
+        rows = rated.groupBy(column).agg(F.count("*").alias("n"), F.sum("copies").alias("drawn")).collect()
+        for row in rows:
+            share = row.n**0.7 / sum(r.n**0.7 for r in rows)
+            assert row.drawn / drawn == pytest.approx(share, rel=0.03)
+            possible.append(row.n / share)
+    assert drawn == pytest.approx(min(possible), rel=0.03)  # all of the rarest source is used
+
+
 def test_topics_are_fitted_on_every_copy_of_every_text(spark):
     # A third of 12,000 rows is one text; the others are of seven kinds.
     kind = "IF(id % 3 = 0, 'common', concat('kind', id % 7))"
