@@ -63,6 +63,14 @@ def test_grammars_expand_to_any_range_of_ids():
         assert shard.ids().tolist() == ids.tolist() and shard.ids(start, end).tolist() == ids[start:end].tolist()
 
 
+def test_pairs_used_forty_times_are_replaced():
+    ids = np.arange(4000, dtype=np.uint32)
+    ids[::100], ids[1::100] = 5000, 5001
+    grammar = Grammar.of(ids)
+    assert len(grammar.rules) == 1 and len(grammar.symbols) == 3960
+    assert (grammar.expand(grammar.symbols) == ids).all()
+
+
 def test_index_read_from_shards_matches_the_tokenizer(spark, tmp_path):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
