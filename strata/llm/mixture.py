@@ -4,9 +4,11 @@ The corpus is counted in cells, one for each combination of source, language and
 topic.  Iterative proportional fitting (raking) scales the tokens of the cells to
 the target shares of one column after the other until all hold together.
 Documents are then drawn with the rate of their cell, so the expected tokens of
-the sample have the target shares.  No document is drawn twice: a cell that is
-used up stays at its size and the others make up for it.  If the targets cannot
-be met that way, the sample is smaller.
+the sample have the target shares.
+
+No document is drawn twice.  A value with too few tokens for its target share gives
+all it has, and so does a cell; the others make up for them.  The sample
+therefore keeps its size, and ``shares_reached`` tells how near the shares came.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from strata.llm.corpus import read_corpus_table, stored, unused_name, word_list
 MARGINS = ("source", "lang", "topic")
 #: Target shares are the corpus shares to this power, which lifts small categories.
 TEMPER = 0.7
-#: Tokens of the sample, as a part of the tokens of the corpus; fewer if small categories are used up.
+#: Tokens of the sample, as a part of the tokens of the corpus.
 BUDGET = 0.8
 TOPICS = 8
 
@@ -72,6 +74,28 @@ def _scaled_below_most(cells: DataFrame, column: str, aim: str, order: list[str]
     return cells.withColumn("needed", needed).withColumn("weight", F.least("most", F.col("weight") * factor)).drop("needed")
 
 
+def _within_supply(values: DataFrame, total: float) -> DataFrame:
+    """The aim of each value: in proportion to its ``share``, but no more than its ``supply``; all add up to ``total``.
+
+    With the values that cannot give their part at their supply, the others
+    need a larger factor, which may exceed the supply of some more of them.
+    """
+    factor = 0.0
+    while True:
+        short = F.col("share") * factor >= F.col("supply")
+        full, open_shares = values.agg(F.sum(F.when(short, F.col("supply"))), F.sum(F.when(~short, F.col("share")))).first()
+        needed = (total - (full or 0.0)) / open_shares if open_shares else factor
+        if needed <= factor * (1 + 1e-12):
+            return values.select("value", F.least("supply", F.col("share") * factor).alias("aim"))
+        factor = needed
+
+
+def _furthest_off(cells: DataFrame, aims: dict[str, str]) -> float:
+    """The largest distance of a value's weight from its aim, relative to the aim."""
+    off = [cells.groupBy(column).agg((F.abs(F.sum("weight") / F.max(aim) - 1)).alias("off")) for column, aim in aims.items()]
+    return reduce(DataFrame.union, off).agg(F.max("off")).first()[0] or 0.0
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 10, budget: float | None = None) -> DataFrame:
     """Add ``weight`` to the cells: shares of the whole whose sums meet the targets of every column.
 
@@ -79,58 +103,82 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     need not add up to one.  Values without a share get no weight.  Rounds
     end when all sums are within ``tolerance`` of their targets, relative to them.
 
-    With a ``budget``, a part of all tokens to be drawn by these weights, cells
-    are first kept from getting more than they hold.  Where that leaves targets
-    unmet, the last rounds meet them and cells may get more.
+    With a ``budget``, a part of all tokens to be drawn by these weights, no value
+    and no cell gets more than it holds.  What a value cannot supply goes to the others
+    of its column.  Where columns depend on each other (a source in one
+    language only), targets may stay unmet after the last round; the weights still
+    add up to one, or to what all values with a share can supply.
     """
+    cells = stored(cells.where("tokens > 0"), "cells")
     total_tokens = float(cells.agg(F.sum("tokens")).first()[0] or 0)
-    aims = {column: f"aim_{i}" for i, column in enumerate(targets)}
+    if not total_tokens:
+        return cells.withColumn("weight", F.lit(0.0))
+    supply = F.sum("tokens") / (total_tokens * budget) if budget else F.lit(float("inf"))
+    values = {}
     for column, shares in targets.items():
-        aim = shares.select(F.col("value").alias("of_value"), F.col("share").alias(aims[column]))
+        # Only shares of values that occur can be met.
+        present = cells.groupBy(F.col(column).alias("here")).agg(supply.alias("supply"))
+        with_share = present.join(shares.where("share > 0"), F.col("here").eqNullSafe(F.col("value"))).drop("here")
+        values[column] = stored(with_share, "target-values")
+    total = min([1.0, *(by_value.agg(F.sum("supply")).first()[0] or 0.0 for by_value in values.values())])
+    aims = {column: f"aim_{i}" for i, column in enumerate(targets)}
+    for column, by_value in values.items():
+        aim = _within_supply(by_value, total).select(F.col("value").alias("of_value"), F.col("aim").alias(aims[column]))
         cells = cells.join(aim, F.col(column).eqNullSafe(F.col("of_value"))).drop("of_value")
-    # Only shares of values that occur can be met, so they are scaled to add up to one.
-    for column, aim in aims.items():
-        present = targets[column].join(cells.select(F.col(column).alias("here")).distinct(), F.col("value").eqNullSafe(F.col("here")))
-        total = present.agg(F.sum("share")).first()[0] or 1.0
-        cells = cells.withColumn(aim, F.col(aim) / total)
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
-    if budget and total_tokens:
-        cells = stored(cells, "cells-with-aims")
-        # No value can give more than all its tokens, which bounds the sample.
-        bounds = [cells.groupBy(c).agg((F.sum("tokens") / F.max(a) / total_tokens).alias("bound")) for c, a in aims.items()]
-        budget = min(budget, reduce(DataFrame.union, bounds).agg(F.min("bound")).first()[0] or budget)
+    if budget:
         cells = cells.withColumn("most", F.col("tokens") / (budget * total_tokens))
-    for bounded in (True, False) if "most" in cells.columns else (False,):
-        for _ in range(most_rounds):
-            for _ in range(1 if bounded else 2):
-                for column, aim in aims.items():
-                    cells = _scaled_below_most(cells, column, aim, [*targets]) if bounded else _scaled(cells, column, aim)
-            cells = stored(cells, "raked-cells")
-            off = [cells.groupBy(c).agg((F.abs(F.sum("weight") / F.max(a) - 1)).alias("off")) for c, a in aims.items()]
-            worst = reduce(DataFrame.union, off).agg(F.max("off")).first()[0]
-            if worst is None or worst <= tolerance:
-                return cells.drop(*aims.values(), "most")
+    for _ in range(most_rounds):
+        for column, aim in aims.items():
+            cells = _scaled_below_most(cells, column, aim, [*targets]) if budget else _scaled(cells, column, aim)
+        cells = stored(cells, "raked-cells")
+        if _furthest_off(cells, aims) <= tolerance:
+            break
     return cells.drop(*aims.values(), "most")
 
 
 def with_sampling_rates(documents: DataFrame, rate_column: str, tokens_column: str, margins=MARGINS, budget: float = BUDGET) -> DataFrame:
     """Add the rate at which each document is drawn, from 0 to 1.
 
-    The sample has ``budget`` times the tokens of the corpus, or as many as the target shares allow.
+    The sample has ``budget`` times the tokens of the corpus, on average.
     Null is a value like any other in the ``margins``.  A corpus without tokens has rate 0 throughout.
     """
-    counted = documents.groupBy(*margins).agg(F.sum(tokens_column).alias("tokens")).where("tokens > 0")
-    cells = stored(counted, "cells")
+    cells = stored(documents.groupBy(*margins).agg(F.sum(tokens_column).alias("tokens")).where("tokens > 0"), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     weighted = rake(cells, {column: tempered_shares(cells, column) for column in margins}, budget=budget)
-    wanted = F.lit(budget * float(total)) * F.col("weight") / F.col("tokens")
-    highest = weighted.agg(F.max(wanted)).first()[0] or 0.0
-    rate = F.least(wanted / max(1.0, highest), F.lit(1.0)).alias("cell_rate")
+    rate = F.least(F.lit(budget * float(total)) * F.col("weight") / F.col("tokens"), F.lit(1.0)).alias("cell_rate")
     rates = weighted.select(*(F.col(c).alias(f"cell_{i}") for i, c in enumerate(margins)), rate)
     same = reduce(Column.__and__, (documents[c].eqNullSafe(rates[f"cell_{i}"]) for i, c in enumerate(margins)))
     return documents.join(rates, same, "left").select(*(documents[c] for c in documents.columns), F.coalesce("cell_rate", F.lit(0.0)).alias(rate_column))
 
 
+def shares_reached(documents: DataFrame, rate_column: str, tokens_column: str, margins=MARGINS) -> DataFrame:
+    """Per value of every margin its share of the corpus, the share aimed at, and the expected share of the sample.
+
+    Columns: ``margin``, ``value`` (as text), ``tokens``, ``corpus_share``, ``target_share``
+    and ``sample_share``.  A value without enough tokens for its target falls short of it.
+    """
+    drawn = F.sum(F.col(tokens_column) * F.col(rate_column))
+    cells = stored(documents.groupBy(*margins).agg(F.sum(tokens_column).alias("tokens"), drawn.alias("drawn")), "drawn-cells")
+    tokens, sample = cells.agg(F.sum("tokens"), F.sum("drawn")).first()
+
+    def of_margin(margin: str) -> DataFrame:
+        target = tempered_shares(cells, margin)
+        target = target.withColumn("target_share", F.col("share") / F.lit(target.agg(F.sum("share")).first()[0]))
+        values = cells.groupBy(F.col(margin).alias("here")).agg(F.sum("tokens").alias("tokens"), F.sum("drawn").alias("drawn"))
+        share = lambda part, whole: F.try_divide(F.col(part), F.lit(float(whole or 0)))
+        return values.join(target, F.col("here").eqNullSafe(F.col("value"))).select(
+            F.lit(margin).alias("margin"),
+            F.col("here").cast("string").alias("value"),
+            "tokens",
+            share("tokens", tokens).alias("corpus_share"),
+            "target_share",
+            share("drawn", sample).alias("sample_share"),
+        )
+
+    return reduce(DataFrame.union, map(of_margin, margins))
+
+
 def copies_drawn(rate: Column, key: Column, seed: int = 7) -> Column:
     """How often a document is drawn: ``rate`` on average, and the same in every run."""
     draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)

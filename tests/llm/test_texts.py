@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.line_rules import apply_line_rules
-from strata.llm.mixture import copies_drawn, rake, sample_mixture, with_sampling_rates, with_topics
+from strata.llm.mixture import copies_drawn, rake, sample_mixture, shares_reached, with_sampling_rates, with_topics
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from strata.llm.quality_ranking import fit_quality, text_features
 from strata.llm.secrets import PIECE_BYTES, find_secrets, redact, redact_secrets
@@ -241,22 +241,48 @@ def test_sampling_rates_draw_the_budget(spark):
     assert rated.agg(F.avg("copies")).first()[0] == pytest.approx(0.5, abs=0.02)
 
 
-def test_drawn_documents_have_the_target_shares(spark):
+def within_supply(supply, shares):
+    """Shares in proportion to ``shares``, none above its ``supply``, that add up to one."""
+    low, high = 0.0, 1e6
+    for _ in range(200):
+        factor = (low + high) / 2
+        low, high = (factor, high) if sum(min(supply[v], shares[v] * factor) for v in supply) < 1 else (low, factor)
+    return {v: min(supply[v], shares[v] * high) for v in supply}
+
+
+def test_drawn_documents_have_the_target_shares_as_far_as_supply_allows(spark):
     frame = spark.range(60_000).selectExpr(
         "id AS doc_id", "CASE WHEN id % 50 = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'some' ELSE 'big' END AS source",
         "IF(id % 7 = 0 OR id % 100 = 0, 'small', 'main') AS lang", "10 AS tokens",
     )
-    rated = with_sampling_rates(frame, "rate", "tokens", ("source", "lang"), budget=0.8).withColumn("copies", copies_drawn(F.col("rate"), F.col("doc_id"))).cache()
-    assert rated.agg(F.max("rate")).first()[0] <= 1 and rated.agg(F.max("copies")).first()[0] == 1
-    drawn = rated.agg(F.sum("copies")).first()[0]
-    possible = []
-    for column in ("source", "lang"):
-        rows = rated.groupBy(column).agg(F.count("*").alias("n"), F.sum("copies").alias("drawn")).collect()
-        for row in rows:
-            share = row.n**0.7 / sum(r.n**0.7 for r in rows)
-            assert row.drawn / drawn == pytest.approx(share, rel=0.03)
-            possible.append(row.n / share)
-    assert drawn == pytest.approx(min(possible), rel=0.03)  # all of the rarest source is used
+    for budget in (0.3, 0.8):
+        rated = with_sampling_rates(frame, "rate", "tokens", ("source", "lang"), budget).withColumn("copies", copies_drawn(F.col("rate"), F.col("doc_id"))).cache()
+        assert rated.agg(F.max("rate")).first()[0] <= 1 and rated.agg(F.max("copies")).first()[0] == 1
+        drawn = rated.agg(F.sum("copies")).first()[0]
+        assert drawn == pytest.approx(budget * 60_000, rel=0.02)
+        for column in ("source", "lang"):
+            rows = rated.groupBy(column).agg(F.count("*").alias("n"), F.sum("copies").alias("drawn")).collect()
+            wanted = within_supply({r[column]: r.n / (budget * 60_000) for r in rows}, {r[column]: r.n**0.7 for r in rows})
+            for row in rows:
+                assert row.drawn / drawn == pytest.approx(wanted[row[column]], rel=0.04)
+        rated.unpersist()
+
+
+def test_a_tiny_topic_and_sources_of_one_language_do_not_shrink_the_sample(spark):
+    frame = spark.range(30_000).selectExpr(
+        "id AS doc_id", "IF(id < 2, 1, 0) AS topic", "10 AS tokens",
+        "CASE WHEN id % 10 = 0 THEN 'only-fr' WHEN id % 3 = 0 THEN 'only-de' ELSE 'mixed' END AS source",
+        "CASE WHEN id % 10 = 0 THEN 'fr' WHEN id % 3 = 0 THEN 'de' WHEN id % 2 = 0 THEN 'fr' ELSE 'en' END AS lang",
+    )
+    rated = with_sampling_rates(frame, "rate", "tokens")
+    assert rated.agg(F.avg("rate")).first()[0] == pytest.approx(0.8, abs=0.002)
+    report = {(r.margin, r.value): r for r in shares_reached(rated, "rate", "tokens").collect()}
+    assert len(report) == 8
+    for margin in ("source", "lang", "topic"):
+        rows = [r for key, r in report.items() if key[0] == margin]
+        assert sum(r.sample_share for r in rows) == pytest.approx(1) and sum(r.target_share for r in rows) == pytest.approx(1)
+    tiny = report["topic", "1"]
+    assert tiny.tokens == 20 and tiny.sample_share < tiny.target_share  # it gives all it has
 
 
 def test_topics_are_fitted_on_every_copy_of_every_text(spark):
