@@ -43,7 +43,9 @@ KINDS = {
 }
 _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
-_URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: An escaped percent sign and what it escapes are taken together: ``%252541`` is ``A`` at once, not after three layers.
+_URL_BYTES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+_ESCAPED_PERCENT = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
 _UNICODE_ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
 #: Only the start of a word is tried, so a very long word is read once.
 _ENCODED_WORD = re.compile(r"(?<!\S)\S*(?:%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f{])\S*")
@@ -101,36 +103,63 @@ def _decoded_runs(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(text) + layer.text[at:], starts + layer.starts[at:], ends + layer.ends[at:])
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
-    """What compressed data holds, in pieces; data that is not compressed, or broken, also comes as it is."""
-    rest = data
-    while new_unpacker := next((new for magic, new in _UNPACKERS.items() if rest.startswith(magic)), None):
-        unpacker = new_unpacker()
-        try:
-            while not unpacker.eof and (piece := unpacker.decompress(rest, PIECE_BYTES)):
-                yield piece
-                rest = getattr(unpacker, "unconsumed_tail", b"")
-        except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-            break
-        if not unpacker.eof:
-            break
-        rest = unpacker.unused_data.lstrip(b"\0")  # files can be joined, with zeros between them
-        if not rest:
+def _unpacker(head: bytes):
+    """A new unpacker for data that begins like this; None if it is not compressed."""
+    return next((new() for magic, new in _UNPACKERS.items() if head.startswith(magic)), None)
+
+
+def _unpacked(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """What compressed data holds, in pieces; ends where the data is broken or goes on uncompressed."""
+    unpacker, rest, more = None, b"", False
+    for piece in pieces:
+        rest += piece
+        while rest or more:
+            unpacker = unpacker or _unpacker(rest)
+            if unpacker is None:
+                return
+            try:
+                found = unpacker.decompress(rest, PIECE_BYTES)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+                return
+            rest, more = getattr(unpacker, "unconsumed_tail", b""), len(found) == PIECE_BYTES
+            if unpacker.eof:
+                more, rest, unpacker = False, unpacker.unused_data.lstrip(b"\0"), None  # files can be joined, with zeros between them
+            if found:
+                yield found
+
+
+def _compression_layers(data: bytes) -> Iterator[Iterator[bytes]]:
+    """The data as it is, then what it unpacks to, and so on until that is not compressed or was there before.
+
+    Each layer is unpacked from the start, in pieces, so none of them is ever held whole.
+    """
+    seen, depth = set(), 0
+    while True:
+        layer = iter([data])
+        for _ in range(depth):
+            layer = _unpacked(layer)
+        head = next(layer, b"")
+        if not head or hash(head) in seen:
+            return
+        seen.add(hash(head))
+        yield chain([head], layer)
+        if _unpacker(head) is None:
             return
-    yield data
+        depth += 1
 
 
 def _texts(data: bytes) -> Iterator[str]:
-    """Data as text, unpacked first if compressed, in pieces that overlap."""
-    decoder, before = codecs.getincrementaldecoder("utf-8")("replace"), ""
-    for piece in _unpacked(data):
-        text = before + decoder.decode(piece)
-        yield text
-        before = text[-OVERLAP:]
+    """Data as text, and also what it holds if it is compressed, in pieces that overlap."""
+    for layer in _compression_layers(data):
+        decoder, before = codecs.getincrementaldecoder("utf-8")("replace"), ""
+        for piece in layer:
+            text = before + decoder.decode(piece)
+            yield text
+            before = text[-OVERLAP:]
 
 
 def _url_text(match: re.Match) -> str:
-    return bytes.fromhex(match[0].replace("%", "")).decode(errors="replace")
+    return bytes.fromhex(_ESCAPED_PERCENT.sub("%", match[0]).replace("%", "")).decode(errors="replace")
 
 
 def _escaped_character(match: re.Match) -> str | None:

@@ -6,9 +6,11 @@ All texts, labels and credentials here are made up for the test.
 import base64
 import bz2
 import gzip
+import hashlib
 import lzma
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from urllib.parse import quote
@@ -20,7 +22,7 @@ from strata.llm.line_rules import apply_line_rules
 from strata.llm.mixture import copies_drawn, rake, sample_mixture, shares_reached, with_sampling_rates, with_topics
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from strata.llm.quality_ranking import fit_quality, text_features
-from strata.llm.secrets import PIECE_BYTES, find_secrets, redact, redact_secrets
+from strata.llm.secrets import PIECE_BYTES, find_secrets, redact, redact_secrets, secret_report
 from strata.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -133,6 +135,42 @@ def test_long_compressed_data_is_scanned_to_its_end(before):
     assert redact(base64.b64encode(packed).decode()) == "[secret]"
 
 
+@pytest.mark.parametrize("packs", [(gzip.compress,) * 2, (bz2.compress, gzip.compress), (gzip.compress, zlib.compress, lzma.compress)])
+def test_compressed_data_inside_compressed_data_is_scanned(packs):
+    packed = f"some text {SECRET} and more".encode()
+    for pack in packs:
+        packed = pack(packed)
+    assert redact(f"see {base64.b64encode(packed).decode()} there") == "see [secret] there"
+
+
+def test_deeply_nested_percent_escapes_are_decoded_at_once():
+    nested = "%" + "25" * 200_000
+    started = time.monotonic()
+    assert redact(f"a {nested}70assword=hunter22abc b") == "a [secret] b"
+    assert time.monotonic() - started < 10
+
+
+def test_the_report_matches_brute_force(spark):
+    rng = random.Random(5)
+    # Made-up credentials and near misses.
+    parts = ["password = 'abcdef12'", "API_KEY:xyz", "apikey=\"Zz9/_.=-\"", "AKIA" + "Q7" * 8, "AKIA" + "Q7" * 7, "0123456789abcdef" * 2, "abcdef12345", "é", "token", "toKEN=="]
+    texts = [*ODD_TEXTS, *(rng.choice(["", " ", "\n", "x"]).join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(300))]
+    patterns = [
+        ("assign", r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    for row in secret_report(documents(spark, texts)).collect():
+        text, spans = texts[row.doc_id] or "", []
+        for order, (kind, pattern, group, least) in enumerate(patterns):
+            found = [m.span() for m in re.finditer(pattern, text) if len(m[group]) >= least]
+            assert row[f"n_{kind}"] == len(found)
+            spans += [(a, order, f"{kind}:{a}:{b}") for a, b in found]
+        listed = [name for _, _, name in sorted(spans)]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) | {""}
+
+
 def test_short_and_near_misses_are_no_secrets():
     assert find_secrets("token: pass AKIA1234 deadbeef passworK=longenough toKen=longenough")[1] == []
 
