@@ -1,23 +1,44 @@
-"""Multiclass gradient-boosted trees on Spark MLlib.
+"""Gradient-boosted trees for several classes, with many models fitted side by side.
 
-MLlib's ``GBTClassifier`` is binary, so a ``K``-class model is one binary
-booster per class (``OneVsRest``), fitted in parallel.  Settings follow the
-usual boosting vocabulary: rounds, depth, learning rate, row sampling and
-column sampling (MLlib samples the columns per tree node rather than per
-tree).
+One model covers all classes: every round adds a tree for each class, fitted to the
+gradient of the softmax log loss.  Models that differ in what they may see (the folds
+of a cross-validation) or in their settings grow together.  A level of all their trees
+takes one job: each task sums gradients by model, class, node, feature and bin, the
+sums are added up in a tree of tasks, and the driver picks the splits from them.
+The size of these sums depends on the settings alone, not on the number of rows.
+
+The rows are packed into arrays, one block for each partition, together with what
+every model predicts for them so far.  They stay on the executors between jobs.  This is
+one of the few places where an RDD fits better than a DataFrame: hundreds of short
+passes over the same partitions, each an array computation with a tree-shaped sum.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier, OneVsRest, OneVsRestModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strata.workspace import ensure_checkpoint_dir, ship_package
 
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 20_000
+BINS = 64
+#: Added to the hessian of every leaf, which keeps small leaves near zero.
+RIDGE = 1.0
+#: A split must leave at least this hessian on both sides.
+LEAST_HESSIAN = 1.0
+#: After so many rounds the blocks are written to the shared folder, so that a lost one is made again from there.
+ROUNDS_PER_CHECKPOINT = 25
 
 
 @dataclass(frozen=True)
@@ -30,40 +51,243 @@ class BoostingParams:
     random_state: int = 42
     num_class: int = 3
 
-    def estimator(self) -> OneVsRest:
-        gbt = GBTClassifier(
-            featuresCol="features_vec",
-            labelCol="label_d",
-            maxIter=self.n_estimators,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(self.colsample_bytree),
-            seed=self.random_state,
-        )
-        return OneVsRest(classifier=gbt, featuresCol="features_vec", labelCol="label_d", parallelism=self.num_class)
-
-
-def training_frame(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
-    """Vector features and a double label, in partitions sized to the data.
-
-    Boosting runs many small jobs per round; a partition per
-    ``ROWS_PER_PARTITION`` rows keeps tasks busy without paying for
-    hundreds of near-empty ones.
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A fitted model: full binary trees as arrays over (round, class, node), and the values of their leaves.
+
+    From node ``i`` a row goes to ``2i + 1`` if the feature is at most the threshold,
+    otherwise (also without a value) to ``2i + 2``.
     """
-    n = df.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    return (
-        df.withColumn("features_vec", array_to_vector(F.col(features)))
-        .withColumn("label_d", F.col(label).cast("double"))
-        .repartition(parts)
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        """The probability of each class for every row of features."""
+        rounds, classes, nodes = self.features.shape
+        features, thresholds = (part.reshape(rounds * classes, nodes) for part in (self.features, self.thresholds))
+        node = np.zeros((len(features), len(rows)), np.int64)
+        for _ in range((nodes + 1).bit_length() - 1):
+            value = rows[np.arange(len(rows)), np.take_along_axis(features, node, axis=1)]
+            node = 2 * node + 1 + ~(value <= np.take_along_axis(thresholds, node, axis=1))
+        leaf = np.take_along_axis(self.leaves.reshape(rounds * classes, nodes + 1), node - nodes, axis=1)
+        return _softmax(leaf.reshape(rounds, classes, len(rows)).sum(axis=0)).T
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a table with one row for each tree."""
+        rounds, classes, _ = self.features.shape
+        trees = [(r, c, *(part[r, c].tolist() for part in (self.features, self.thresholds, self.leaves))) for r in range(rounds) for c in range(classes)]
+        schema = "round int, class int, features array<int>, thresholds array<double>, leaves array<double>"
+        spark.createDataFrame(trees, schema).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
+        trees = spark.read.parquet(path).orderBy("round", "class").collect()
+        rounds, nodes = trees[-1]["round"] + 1, len(trees[0]["features"])
+        parts = (("features", int, nodes), ("thresholds", float, nodes), ("leaves", float, nodes + 1))
+        return cls(*(np.array([tree[part] for tree in trees], kind).reshape(rounds, len(trees) // rounds, n) for part, kind, n in parts))
+
+
+class Fit(NamedTuple):
+    """One of the models to fit: its settings, and the fold it must not see (``None``: it sees all rows)."""
+
+    params: BoostingParams
+    held_out: int | None = None
+
+
+class _Splits(NamedTuple):
+    """One level of all trees, as arrays over (tree, node of the level)."""
+
+    features: np.ndarray
+    bins: np.ndarray
+
+
+@dataclass
+class _Block:
+    """The training rows of one partition; ``margins`` holds the sum of leaves by (model, class, row)."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    keys: np.ndarray
+    margins: np.ndarray
+
+    def nodes(self, levels: list[_Splits]) -> np.ndarray:
+        """Where each tree has each row after the given levels, counted within the level."""
+        rows = np.arange(self.bins.shape[1])
+        node = np.zeros((self.margins.shape[0] * self.margins.shape[1], len(rows)), np.int64)
+        for level in levels:
+            value = self.bins[np.take_along_axis(level.features, node, axis=1), rows]
+            node = 2 * node + (value > np.take_along_axis(level.bins, node, axis=1))
+        return node
+
+    def gradient_sums(self, fits: list[Fit], round_: int, levels: list[_Splits]) -> np.ndarray:
+        """Gradients and hessians summed over (feature, tree, node, bin)."""
+        chance = _softmax(self.margins, axis=1)
+        gradient = chance - (self.labels == np.arange(chance.shape[1])[:, None])
+        hessian = np.maximum(2 * chance * (1 - chance), 1e-16)
+        seen = np.stack([(self.folds != fit.held_out) & (_uniform(self.keys, fit.params.random_state, round_) < fit.params.subsample) for fit in fits])
+        weights = [(part * seen[:, None]).ravel().astype(float) for part in (gradient, hessian)]
+        trees, width = chance.shape[0] * chance.shape[1], 1 << len(levels)
+        cell = (np.arange(trees)[:, None] * width + self.nodes(levels)) * BINS
+        sums = [[np.bincount((cell + bins).ravel(), part, trees * width * BINS) for bins in self.bins] for part in weights]
+        return np.array(sums).reshape(2, len(self.bins), trees, width, BINS)
+
+    def after(self, levels: list[_Splits], leaves: np.ndarray) -> _Block:
+        """The block with the leaves of one more round added to its margins."""
+        added = np.take_along_axis(leaves, self.nodes(levels), axis=1).reshape(self.margins.shape)
+        return _Block(self.bins, self.labels, self.folds, self.keys, self.margins + added.astype(np.float32))
+
+
+def _softmax(margins: np.ndarray, axis: int = 0) -> np.ndarray:
+    raised = np.exp(margins - margins.max(axis=axis, keepdims=True))
+    return raised / raised.sum(axis=axis, keepdims=True)
+
+
+def _uniform(keys: np.ndarray, seed: int, round_: int) -> np.ndarray:
+    """A number from 0 to 1 for each key, the same in every run, by mixing the key's bits with seed and round."""
+    mixed = keys ^ np.uint64((seed * 1_000_003 + round_ + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return (mixed ^ (mixed >> np.uint64(31))).astype(float) / 2.0**64
+
+
+def _bin_edges(train: DataFrame, features: str, count: int) -> list[np.ndarray]:
+    """Up to ``BINS - 1`` upper edges for each feature, at even ranks of its values."""
+    values = train.select(*(F.col(features)[i].alias(f"f{i}") for i in range(count)))
+    ranks = [i / BINS for i in range(1, BINS)]
+    return [np.unique(edges) for edges in values.approxQuantile(values.columns, ranks, 0.25 / BINS)]
+
+
+def _blocks(train: DataFrame, edges: list[np.ndarray], columns: list[str], models: int, classes: int):
+    """The rows as an RDD with one block for each partition."""
+    features, label, fold, key = columns
+    rows = train.select(
+        F.transform(features, lambda x: x.cast("double")).alias("features"),
+        F.col(label).cast("int").alias("label"),
+        (F.col(fold) if fold else F.lit(0)).cast("int").alias("fold"),
+        F.xxhash64(key).alias("key"),
     )
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges))
+            bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, values.T)]).astype(np.uint8)
+            parts = [bins.T.tobytes(), *(batch.column(i).to_numpy().tobytes() for i in (1, 2, 3))]
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary()) for part in parts], ["bins", "labels", "folds", "keys"])
+
+    def join(packed: Iterator) -> Iterator[_Block]:
+        parts = [b"".join(column) for column in zip(*packed)]
+        if parts:
+            bins = np.ascontiguousarray(np.frombuffer(parts[0], np.uint8).reshape(-1, len(edges)).T)
+            labels, folds, keys = (np.frombuffer(part, kind) for part, kind in zip(parts[1:], (np.int32, np.int32, np.uint64)))
+            yield _Block(bins, labels, folds, keys, np.zeros((models, classes, len(labels)), np.float32))
+
+    return rows.mapInArrow(pack, "bins binary, labels binary, folds binary, keys binary").rdd.mapPartitions(join)
+
+
+def _best_splits(sums: np.ndarray, allowed: np.ndarray, settled: np.ndarray) -> tuple[_Splits, np.ndarray, np.ndarray]:
+    """The best split of every node, the values of both its children, and which nodes have no split that gains."""
+    left = np.cumsum(sums, axis=-1)
+    total = left[..., -1:]
+    right = total - left
+    worth = lambda part: part[0] ** 2 / (part[1] + RIDGE)
+    gain = worth(left) + worth(right) - worth(total)
+    gain[(left[1] < LEAST_HESSIAN) | (right[1] < LEAST_HESSIAN) | ~allowed.T[:, :, None, None]] = 0.0
+    by_node = np.moveaxis(gain, 0, 2).reshape(*gain.shape[1:3], -1)
+    best = by_node.argmax(axis=-1)
+    settled = settled | (np.take_along_axis(by_node, best[..., None], axis=-1)[..., 0] <= 1e-6)
+    feature, bin_ = best // BINS, best % BINS
+    tree, node = np.ogrid[: best.shape[0], : best.shape[1]]
+    value = lambda part: -part[0] / (part[1] + RIDGE)
+    children = np.stack([value(side[:, feature, tree, node, bin_]) for side in (left, right)], axis=-1)
+    return _Splits(np.where(settled, 0, feature), np.where(settled, BINS, bin_)), children, settled
+
+
+def fit_side_by_side(
+    train: DataFrame, fits: list[Fit], features: str = "features", label: str = "label", fold: str | None = None, key: str = "customer_id"
+) -> list[BoostedTrees]:
+    """Fit several models over the same rows at once; returns them in the order of ``fits``.
+
+    ``features`` holds arrays of numbers of one length (no value counts as larger than
+    all others) and ``label`` whole numbers from 0.  Rows are drawn for each round by a
+    hash of ``key``.  All models have the same number of rounds and classes; depth, rate and
+    sampling may differ.  A model without any rows gives all classes the same chance.
+    """
+    spark = train.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    rounds, classes = fits[0].params.n_estimators, fits[0].params.num_class
+    if any((fit.params.n_estimators, fit.params.num_class) != (rounds, classes) for fit in fits):
+        raise ValueError("models fitted side by side need the same number of rounds and classes")
+    n_rows, n_features = train.agg(F.count("*"), F.max(F.size(features))).first()
+    if not n_rows:
+        return [BoostedTrees(np.zeros((1, classes, 0), int), np.zeros((1, classes, 0)), np.zeros((1, classes, 1))) for _ in fits]
+    edges = _bin_edges(train, features, n_features)
+    spread = train.repartition(math.ceil(n_rows / ROWS_PER_PARTITION), key)
+    blocks = _blocks(spread, edges, [features, label, fold, key], len(fits), classes).persist(StorageLevel.MEMORY_AND_DISK)
+
+    cuts = np.full((n_features, BINS + 1), np.inf)
+    for i, own in enumerate(edges):
+        cuts[i, : len(own)] = own
+    depth = max(fit.params.max_depth for fit in fits)
+    deepest = np.repeat([fit.params.max_depth for fit in fits], classes)[:, None]
+    rate = np.repeat([fit.params.learning_rate for fit in fits], classes)[:, None]
+    forest, earlier = [], None
+    for round_ in range(rounds):
+        allowed = np.concatenate([_drawn_features(fit.params, n_features, round_) for fit in fits])
+        levels, values, settled = [], np.zeros((len(allowed), 1)), np.zeros((len(allowed), 1), bool)
+        for level in range(depth):
+            sum_up = partial(_Block.gradient_sums, fits=fits, round_=round_, levels=levels)
+            sums = blocks.map(sum_up).treeReduce(np.add)
+            if level == 0:
+                if earlier:
+                    earlier.unpersist()
+                total = sums[:, 0].sum(axis=-1)
+                values = -total[0] / (total[1] + RIDGE)
+            splits, children, settled = _best_splits(sums, allowed, settled | (level >= deepest))
+            levels.append(splits)
+            values = np.where(settled[..., None], values[..., None], children).reshape(len(allowed), -1)
+            settled = np.repeat(settled, 2, axis=1)
+        leaves = values * rate
+        thresholds = [cuts[level.features, level.bins] for level in levels]
+        forest.append([np.concatenate([level.features for level in levels], axis=1), np.concatenate(thresholds, axis=1), leaves])
+        if round_ + 1 < rounds:
+            grow = partial(_Block.after, levels=levels, leaves=leaves)
+            earlier, blocks = blocks, blocks.map(grow).persist(StorageLevel.MEMORY_AND_DISK)
+            if (round_ + 1) % ROUNDS_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+    blocks.unpersist()
+    parts = [np.stack(part).reshape(rounds, len(fits), classes, -1) for part in zip(*forest)]
+    return [BoostedTrees(*(part[:, i] for part in parts)) for i in range(len(fits))]
+
+
+def _drawn_features(params: BoostingParams, count: int, round_: int) -> np.ndarray:
+    """Which features the tree of each class may use in this round."""
+    rng = np.random.default_rng([params.random_state, round_])
+    drawn = max(1, int(params.colsample_bytree * count))
+    return rng.random((params.num_class, count)).argsort(axis=1) < drawn
+
+
+def with_probabilities(model: BoostedTrees, df: DataFrame, features: str = "features", out: str = "probabilities") -> DataFrame:
+    """Add the probability of every class, as an array in class order."""
+    ship_package(df.sparkSession)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def score(rows: pd.Series) -> pd.Series:
+        parts = (model.probabilities(np.array(rows[i : i + 1000].tolist(), float)) for i in range(0, len(rows), 1000))
+        return pd.Series([row for part in parts for row in part.tolist()])
+
+    return df.withColumn(out, score(F.transform(features, lambda x: x.cast("double"))))
+
 
-def fit(params: BoostingParams, train: DataFrame) -> OneVsRestModel:
-    return params.estimator().fit(train)
+def most_likely(probabilities: str = "probabilities"):
+    """The class of the highest probability, the smaller one of equals."""
+    return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")
 
 
-def predict(model: OneVsRestModel, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
-    scored = model.transform(df.withColumn("features_vec", array_to_vector(F.col(features))))
-    return scored.withColumn(out, F.col("prediction").cast("int")).drop("features_vec", "rawPrediction")
+def predict(model: BoostedTrees, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
+    """Add the most likely class of every row."""
+    return with_probabilities(model, df, features, "_probabilities").withColumn(out, most_likely("_probabilities")).drop("_probabilities")

@@ -1,32 +1,32 @@
 """The credit-score classifier: features, folds, cross-validation, final fit, run log.
 
 Gold rows become a training matrix of six numeric features and an integer
-class.  Five seeded folds are validated with multiclass boosted trees, the
-folds running concurrently; each fold's model and held-out predictions are
-kept, metrics are written as CSV and as a long-form run log, and a final
-model is refitted on all rows and saved with the class dictionary.  No
+class.  Five seeded folds are validated with boosted trees over all classes.  The
+models of all folds and the final one, which sees every row, are fitted side by side.
+Each model and the held-out predictions are kept, metrics are written as CSV and as
+a long-form run log, and the final model is saved with the class dictionary.  No
 data row is collected to the driver: only metrics, parameters and models.
 """
 
 from __future__ import annotations
 
-import concurrent.futures
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import boosting
+from strata.operators.boosting import BoostedTrees, BoostingParams, Fit
 from strata.operators.dictionary import collect_dictionary, decode
 from strata.operators.folds import kfold_assign
 from strata.operators.metrics import confusion_counts, quality
 from strata.plans.credit import GOLD_FEATURES, SILVER_COLUMNS, clean_credit, credit_records, gold_rows, silver_rows
 from strata.sources.tables import read_table, write_csv, write_table
-from strata.workspace import ensure_checkpoint_dir, new_location, shared_root
+from strata.workspace import new_location, shared_root
 
 N_FOLDS = 5
 SEED = 42
@@ -107,11 +107,18 @@ def default_run_log(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/strata/run-log"
 
 
+def _held_out(matrix: DataFrame, fold_models: list[BoostedTrees]) -> DataFrame:
+    """Every row with its class probabilities and prediction by the model that did not see its fold."""
+    parts = [boosting.with_probabilities(model, matrix.where(F.col("fold") == k)) for k, model in enumerate(fold_models, 1)]
+    predicted = reduce(DataFrame.unionByName, parts).withColumn("prediction", boosting.most_likely())
+    return predicted.select("customer_id", "fold", "label", "prediction", "probabilities")
+
+
 def cross_validate(
     spark: SparkSession,
     gold_path: str,
     root: str,
-    params: boosting.BoostingParams = boosting.BoostingParams(),
+    params: BoostingParams = BoostingParams(),
     n_folds: int = N_FOLDS,
     seed: int = SEED,
     run_log_path: str | None = None,
@@ -122,46 +129,36 @@ def cross_validate(
     (by default one table shared by all runs), tagged with this run's
     experiment id; earlier runs' rows stay.
     """
-    ensure_checkpoint_dir(spark)
     run = CrossValidationRun(root, gold_path, run_log_path or default_run_log(spark), uuid.uuid4().hex)
     gold = read_table(spark, gold_path)
-    data = kfold_assign(assemble_features(gold), "customer_id", n_folds, seed)
-    write_table(data, f"{root}/training_matrix")
-    matrix = boosting.training_frame(read_table(spark, f"{root}/training_matrix")).cache()
-    matrix.count()
-
-    def fit_fold(k: int) -> None:
-        model = boosting.fit(params, matrix.where(F.col("fold") != k))
-        model.write().overwrite().save(run.fold_model_path(k))
-        held_out = boosting.predict(model, matrix.where(F.col("fold") == k))
-        held_out.select("customer_id", "fold", "label", "prediction").write.mode("overwrite").parquet(f"{run.oof_path}/part_fold={k}")
-
-    def fit_final() -> None:
-        model = boosting.fit(params, matrix)
-        model.write().overwrite().save(run.final_model_path)
-
-    with concurrent.futures.ThreadPoolExecutor(max_workers=n_folds + 1) as pool:
-        jobs = [pool.submit(fit_fold, k) for k in range(1, n_folds + 1)] + [pool.submit(fit_final)]
-        for job in jobs:
-            job.result()
-    matrix.unpersist()
+    write_table(kfold_assign(assemble_features(gold), "customer_id", n_folds, seed), f"{root}/training_matrix")
+    matrix = read_table(spark, f"{root}/training_matrix")
+    folds = range(1, n_folds + 1)
+    *fold_models, final = boosting.fit_side_by_side(matrix, [*(Fit(params, k) for k in folds), Fit(params)], fold="fold")
+    for k, model in zip(folds, fold_models):
+        model.save(spark, run.fold_model_path(k))
+    final.save(spark, run.final_model_path)
+    write_table(_held_out(matrix, fold_models), run.oof_path)
 
     write_table(gold.select("credit_score", "credit_score_class").distinct(), run.dictionary_path)
-    oof = spark.read.parquet(run.oof_path).drop("part_fold")
+    oof = read_table(spark, run.oof_path)
     conf = confusion_counts(oof, ["fold"], "label", "prediction")
     metrics = quality(conf, ["fold"]).select(
         F.col("fold").cast("int").alias("fold"), "accuracy", F.col("f1_weighted").alias("f1_score")
     ).orderBy("fold")
     write_table(metrics.coalesce(1), run.fold_metrics_path)
     write_csv(read_table(spark, run.fold_metrics_path).orderBy("fold").coalesce(1), run.fold_metrics_csv)
-    _write_run_log(spark, run, params, n_folds)
+    artifacts = [("cv", "fold_metrics_csv", run.fold_metrics_csv), ("cv", "final_model", run.final_model_path)]
+    artifacts += [(f"fold_{k}", "model", run.fold_model_path(k)) for k in folds]
+    rows = _run_log_rows(read_table(spark, run.fold_metrics_path), params, gold_path)
+    _append_to_run_log(spark, run.run_log_path, run.experiment, rows, artifacts)
     return run
 
 
-def _write_run_log(spark: SparkSession, run: CrossValidationRun, params: boosting.BoostingParams, n_folds: int) -> None:
-    folds = read_table(spark, run.fold_metrics_path).orderBy("fold").collect()
-    summary = {r["metric"]: r for r in _summary(read_table(spark, run.fold_metrics_path)).collect()}
-    parent = "cv"
+def _run_log_rows(metrics: DataFrame, params: BoostingParams, train_path: str, parent: str = "cv", fold_prefix: str = "fold_") -> list[tuple]:
+    """Parameters and metrics of one cross-validation as ``(run, parent_run, kind, name, value)``."""
+    folds = metrics.orderBy("fold").collect()
+    summary = {r["metric"]: r for r in _summary(metrics).collect()}
     rows = [
         (parent, None, "param", "objective", "multi:softmax"),
         (parent, None, "param", "num_class", str(params.num_class)),
@@ -171,24 +168,26 @@ def _write_run_log(spark: SparkSession, run: CrossValidationRun, params: boostin
         (parent, None, "param", "subsample", str(params.subsample)),
         (parent, None, "param", "colsample_bytree", str(params.colsample_bytree)),
         (parent, None, "param", "random_state", str(params.random_state)),
-        (parent, None, "param", "n_folds", str(n_folds)),
+        (parent, None, "param", "n_folds", str(len(folds))),
         (parent, None, "param", "batch_size", str(BATCH_SIZE)),
-        (parent, None, "param", "train_path", run.gold_path),
+        (parent, None, "param", "train_path", train_path),
     ]
     for r in folds:
-        child = f"fold_{r['fold']}"
+        child = f"{fold_prefix}{r['fold']}"
         rows.append((child, parent, "metric", "fold_accuracy", decimal_text(r["accuracy"])))
         rows.append((child, parent, "metric", "fold_f1_score", decimal_text(r["f1_score"])))
-    for metric, short in (("accuracy", "accuracy"), ("f1_score", "f1_score")):
-        rows.append((parent, None, "metric", f"mean_cv_{short}", decimal_text(summary[metric]["mean"])))
-        rows.append((parent, None, "metric", f"std_cv_{short}", decimal_text(summary[metric]["std"])))
-    tagged = [(run.experiment, *r) for r in rows]
-    spark.createDataFrame(tagged, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(run.run_log_path)
-    artifacts = [(parent, "fold_metrics_csv", run.fold_metrics_csv), (parent, "final_model", run.final_model_path)]
-    artifacts += [(f"fold_{k}", "model", run.fold_model_path(k)) for k in range(1, n_folds + 1)]
-    spark.createDataFrame([(run.experiment, *a) for a in artifacts], "experiment string, run string, name string, path string").coalesce(
-        1
-    ).write.mode("append").parquet(f"{run.run_log_path}-artifacts")
+    for metric in ("accuracy", "f1_score"):
+        rows.append((parent, None, "metric", f"mean_cv_{metric}", decimal_text(summary[metric]["mean"])))
+        rows.append((parent, None, "metric", f"std_cv_{metric}", decimal_text(summary[metric]["std"])))
+    return rows
+
+
+def _append_to_run_log(spark: SparkSession, path: str, experiment: str, rows: list[tuple], artifacts: list[tuple]) -> None:
+    """Append rows and artifacts ``(run, name, path)`` to the log at ``path``, tagged with the experiment."""
+    tagged = [(experiment, *row) for row in rows]
+    spark.createDataFrame(tagged, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    kept = spark.createDataFrame([(experiment, *a) for a in artifacts], "experiment string, run string, name string, path string")
+    kept.coalesce(1).write.mode("append").parquet(f"{path}-artifacts")
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
@@ -202,12 +201,17 @@ def gold_for_training(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _run_key(spark: SparkSession, data_dir: str, gold_path: str) -> tuple:
+    """What a run is remembered by: the application, the data folder and the content of the gold table."""
+    gold = read_table(spark, gold_path)
+    content = gold.agg(F.count("*"), F.sum(F.xxhash64(*sorted(gold.columns)).cast("decimal(38,0)"))).first()
+    return (spark.sparkContext.applicationId, data_dir, *content)
+
+
 def cv_run(spark: SparkSession, data_dir: str) -> CrossValidationRun:
     """The cross-validation run over ``data_dir``'s gold table, reused while that table's rows stay the same."""
     gold_path = gold_for_training(spark, data_dir)
-    gold = read_table(spark, gold_path)
-    content = gold.agg(F.count("*"), F.sum(F.xxhash64(*gold.columns).cast("decimal(38,0)"))).first()
-    key = (spark.sparkContext.applicationId, data_dir, *content)
+    key = _run_key(spark, data_dir, gold_path)
     if key not in _RUNS:
         _RUNS[key] = cross_validate(spark, gold_path, new_location(spark, "credit-cv"))
     return _RUNS[key]
@@ -236,13 +240,65 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gold customer's held-out prediction, with its fold and true class."""
-    return spark.read.parquet(cv_run(spark, data_dir).oof_path).select("customer_id", "fold", "label", "prediction")
+    return read_table(spark, cv_run(spark, data_dir).oof_path).select("customer_id", "fold", "label", "prediction")
+
+
+def score_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every credit score is for each gold customer, by the model that did not see the customer."""
+    run = cv_run(spark, data_dir)
+    chances = read_table(spark, run.oof_path).select("customer_id", F.posexplode("probabilities").alias("code", "probability"))
+    scores = read_table(spark, run.dictionary_path).withColumn("code", F.col("credit_score_class").cast("int"))
+    return chances.join(scores, "code").select("customer_id", "credit_score", "probability")
+
+
+TUNED_DEPTHS = (3, 6)
+TUNED_RATES = (0.1, 0.3)
+
+
+def tune(spark: SparkSession, gold_path: str, root: str, params: BoostingParams = BoostingParams(), n_folds: int = N_FOLDS, seed: int = SEED, run_log_path: str | None = None) -> DataFrame:
+    """Cross-validate every pair of tree depth and learning rate; save the best one, fitted on all rows.
+
+    All models of all settings are fitted side by side on the same folds.  The most
+    accurate setting is chosen, then the smaller depth, then the smaller rate; it is
+    saved under ``root`` with its score dictionary.  Every setting is a parent run
+    in the run log, with a child run for each fold.
+    """
+    gold = read_table(spark, gold_path)
+    write_table(kfold_assign(assemble_features(gold), "customer_id", n_folds, seed), f"{root}/training_matrix")
+    matrix = read_table(spark, f"{root}/training_matrix")
+    settings = [replace(params, max_depth=depth, learning_rate=rate) for depth in TUNED_DEPTHS for rate in TUNED_RATES]
+    fits = [Fit(setting, fold) for setting in settings for fold in (*range(1, n_folds + 1), None)]
+    models = boosting.fit_side_by_side(matrix, fits, fold="fold")
+    of_setting = [models[i : i + n_folds + 1] for i in range(0, len(models), n_folds + 1)]
+    held_out = [_held_out(matrix, own[:-1]).withColumn("setting", F.lit(i)) for i, own in enumerate(of_setting)]
+    confusion = confusion_counts(reduce(DataFrame.unionByName, held_out), ["setting", "fold"], "label", "prediction")
+    by_fold = quality(confusion, ["setting", "fold"]).select("setting", "fold", "accuracy", F.col("f1_weighted").alias("f1_score"))
+    write_table(by_fold.coalesce(1), f"{root}/fold_metrics")
+    by_fold = read_table(spark, f"{root}/fold_metrics")
+
+    means = {r.setting: r for r in by_fold.groupBy("setting").agg(F.avg("accuracy").alias("accuracy"), F.avg("f1_score").alias("f1_score")).collect()}
+    best = min(means, key=lambda i: (-means[i].accuracy, settings[i].max_depth, settings[i].learning_rate))
+    of_setting[best][-1].save(spark, f"{root}/model")
+    write_table(gold.select("credit_score", "credit_score_class").distinct(), f"{root}/dictionary")
+    rows = []
+    for i, setting in enumerate(settings):
+        name = f"depth_{setting.max_depth}_rate_{setting.learning_rate}"
+        rows += _run_log_rows(by_fold.where(F.col("setting") == i), setting, gold_path, name, f"{name}_fold_")
+    chosen_name = f"depth_{settings[best].max_depth}_rate_{settings[best].learning_rate}"
+    _append_to_run_log(spark, run_log_path or default_run_log(spark), uuid.uuid4().hex, rows, [(chosen_name, "model", f"{root}/model")])
+    result = [(settings[i].max_depth, settings[i].learning_rate, m.accuracy, m.f1_score, i == best) for i, m in sorted(means.items())]
+    return spark.createDataFrame(result, "max_depth int, learning_rate double, accuracy double, f1_score double, chosen boolean")
+
+
+def tune_tabular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose tree depth and learning rate of the credit-score classifier by cross-validation."""
+    return tune(spark, gold_for_training(spark, data_dir), new_location(spark, "credit-tuning"))
 
 
 def final_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gold customer predicted by the final model, reloaded from storage."""
     run = cv_run(spark, data_dir)
-    model = OneVsRestModel.load(run.final_model_path)
+    model = BoostedTrees.load(spark, run.final_model_path)
     matrix = read_table(spark, f"{run.root}/training_matrix")
     return boosting.predict(model, matrix).select("customer_id", "label", "prediction")
 
@@ -261,24 +317,22 @@ def cv_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 LANDED_BEFORE = "2024-01-01 00:00:00"
 
 
-def score_new_records(spark: SparkSession, data_dir: str, cutoff: str = LANDED_BEFORE, params: boosting.BoostingParams = boosting.BoostingParams()) -> DataFrame:
+def score_new_records(spark: SparkSession, data_dir: str, cutoff: str = LANDED_BEFORE, params: BoostingParams = BoostingParams()) -> DataFrame:
     """Score records landed from ``cutoff`` on with a model of the profiles landed before it.
 
     The model and its score dictionary are saved first, and the reloaded ones
     score.  New records are cleaned as silver is, but may lack a credit score.
     """
-    ensure_checkpoint_dir(spark)
     raw = credit_records(spark, data_dir)
     landed = F.col("ingest_ts") < F.to_timestamp(F.lit(cutoff))
     root = new_location(spark, "credit-scoring")
     write_table(gold_rows(silver_rows(raw.where(landed))), f"{root}/gold")
     gold = read_table(spark, f"{root}/gold")
-    matrix = boosting.training_frame(assemble_features(gold)).cache()
-    boosting.fit(params, matrix).write().overwrite().save(f"{root}/model")
-    matrix.unpersist()
+    (model,) = boosting.fit_side_by_side(assemble_features(gold), [Fit(params)])
+    model.save(spark, f"{root}/model")
     write_table(gold.select("credit_score", "credit_score_class").distinct(), f"{root}/dictionary")
 
-    model = OneVsRestModel.load(f"{root}/model")
+    model = BoostedTrees.load(spark, f"{root}/model")
     scores = collect_dictionary(read_table(spark, f"{root}/dictionary"), "credit_score", "credit_score_class")
     complete = [c for c in SILVER_COLUMNS if c != "credit_score"]
     new = clean_credit(raw.where(~landed)).dropna(how="any", subset=complete).dropDuplicates(["id"])
@@ -295,14 +349,12 @@ def train_on_gold(spark: SparkSession, gold_path: str, out_dir: str) -> CrossVal
 def credit_layers_with_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, silver and gold, then cross-validation of the credit-score model on the written gold.
 
-    The run is remembered for ``data_dir`` within this application, so the
-    model reports (fold metrics, summary, predictions, run log) reuse it.
+    The run is remembered within this application, so the model reports (fold
+    metrics, summary, predictions, run log) over the same gold rows reuse it.
     """
     from strata.plans.credit import credit_layers
 
-    key = (spark.sparkContext.applicationId, data_dir)
-
     def train(session: SparkSession, gold_path: str, out_dir: str) -> None:
-        _RUNS[key] = train_on_gold(session, gold_path, out_dir)
+        _RUNS[_run_key(session, data_dir, gold_path)] = train_on_gold(session, gold_path, out_dir)
 
     return credit_layers(spark, data_dir, train=train)
