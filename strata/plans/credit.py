@@ -32,6 +32,7 @@ from strata.functions.cleaning import (
 )
 from strata.operators.dictionary import collect_dictionary, encode, frequency_dictionary
 from strata.operators.ordered import forward_fill, group_fill, position_in_group
+from strata.sources.current import CurrentTables
 from strata.sources.layout import compact, compacted_file_count, table_bytes, write_clustered, write_sized_clustered
 from strata.sources.schemas import CREDIT_MONTHLY
 from strata.sources.tables import BROKEN_LINE, read_delivered_csv, read_input, read_table, write_table
@@ -320,18 +321,19 @@ def credit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw credit records as bronze and return the table read back."""
-    path = new_location(spark, "bronze")
+    """Land the raw credit records as the new bronze table and return it read back."""
+    path, tables = new_location(spark, "bronze"), CurrentTables(spark, data_dir)
     land_bronze(credit_records(spark, data_dir), path)
-    return read_table(spark, path, schema=CREDIT_MONTHLY)
+    tables.replace(bronze=path)
+    return tables.read("bronze", CREDIT_MONTHLY)
 
 
 def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze then silver; returns the silver table read back."""
-    root = new_location(spark, "credit")
+    """Replace bronze, then silver; returns the silver table read back."""
+    root, tables = new_location(spark, "credit"), CurrentTables(spark, data_dir)
     land_bronze(credit_records(spark, data_dir), f"{root}/bronze")
-    silver = build_silver(spark, f"{root}/bronze", f"{root}/silver")
-    return read_table(spark, silver, schema=SILVER_SCHEMA)
+    tables.replace(bronze=f"{root}/bronze", silver=build_silver(spark, f"{root}/bronze", f"{root}/silver"))
+    return tables.read("silver", SILVER_SCHEMA)
 
 
 def silver_filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,9 +345,10 @@ def silver_filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze, silver, gold; returns the gold table read back."""
-    paths = run_credit_chain(spark, credit_records(spark, data_dir), new_location(spark, "credit"))
-    return read_table(spark, paths["gold"])
+    """Replace bronze, silver and gold together; returns the gold table read back."""
+    tables = CurrentTables(spark, data_dir)
+    tables.replace(**run_credit_chain(spark, credit_records(spark, data_dir), new_location(spark, "credit")))
+    return tables.read("gold")
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,8 +464,8 @@ def merge_gold(gold: DataFrame, recency: DataFrame, new_silver: DataFrame) -> tu
 def gold_upsert(spark: SparkSession, data_dir: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
     """Build gold from records landed before ``cutoff``, then merge the later ones into it.
 
-    Parquet has no in-place MERGE, so the merge is copy-on-write: it reads
-    gold version 1 with its recency sidecar and writes version 2 beside it.
+    The merge reads the current ``merged_gold`` with its recency sidecar, writes both
+    anew and puts them in the place of the old ones.
     """
     raw = credit_records(spark, data_dir)
     landed = F.col("ingest_ts") < F.to_timestamp(F.lit(cutoff))
@@ -472,27 +475,31 @@ def gold_upsert(spark: SparkSession, data_dir: str, cutoff: str = UPSERT_CUTOFF)
     gold1, recency1 = gold_with_recency(latest_per_customer(before))
     write_table(gold1, f"{root}/v1/gold")
     write_table(recency1, f"{root}/v1/recency")
+    tables = CurrentTables(spark, data_dir)
+    tables.replace(merged_gold=f"{root}/v1/gold", merged_gold_recency=f"{root}/v1/recency")
 
     after = silver_rows(raw.where(~landed | F.col("ingest_ts").isNull()))
-    gold2, recency2 = merge_gold(read_table(spark, f"{root}/v1/gold"), read_table(spark, f"{root}/v1/recency"), after)
+    gold2, recency2 = merge_gold(tables.read("merged_gold"), tables.read("merged_gold_recency"), after)
     # Version 2 holds version 1's customers plus any new ones: its file count
     # comes from version 1's size, and the sized write compacts if the files
     # come out small.
     hint = table_bytes(spark, f"{root}/v1/gold")
     final = write_sized_clustered(spark, gold2, f"{root}/v2/gold", "customer_id", hint)
     write_table(recency2, f"{root}/v2/recency")
-    return read_table(spark, final)
+    tables.replace(merged_gold=final, merged_gold_recency=f"{root}/v2/recency")
+    return tables.read("merged_gold")
 
 
 def credit_layers(spark: SparkSession, data_dir: str, train=None) -> DataFrame:
-    """Run bronze, silver and gold in order, each reading the table the one before wrote.
+    """Run bronze, silver and gold in order, each reading the table the one before wrote, and replace all three.
 
     ``train`` (a function of ``(spark, gold_path, out_dir)``) then runs on the
     written gold table, e.g. the cross-validation of the credit-score model.
     Returns the gold table as read back.
     """
     root = new_location(spark, "credit-layers")
-    paths = run_credit_chain(spark, credit_records(spark, data_dir), root)
+    tables = CurrentTables(spark, data_dir)
+    tables.replace(**run_credit_chain(spark, credit_records(spark, data_dir), root))
     if train is not None:
-        train(spark, paths["gold"], f"{root}/training")
-    return read_table(spark, paths["gold"])
+        train(spark, tables.path("gold"), f"{root}/training")
+    return tables.read("gold")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from strata.functions.signals import DEFAULT_ALPHA, iir_smooth_shifted, pack_samples, register_smoothing, register_sql_smoothing
 from strata.operators.dictionary import alphabetical_dictionary, collect_dictionary, encode, frequency_dictionary
+from strata.sources.current import CurrentTables
 from strata.sources.schemas import SAMPLE_COLUMNS
 from strata.sources.tables import read_input, read_table, write_table
 from strata.workspace import new_location
@@ -87,15 +88,19 @@ def pack_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recordings packed, label-coded by frequency and smoothed, written and read back."""
+    """Recordings packed, label-coded by frequency and smoothed; replaces the table of the last run and its dictionary."""
+    tables = CurrentTables(spark, data_dir)
     paths = run_signal_batch(spark, recordings(spark, data_dir), new_location(spark, "signal-batch"))
-    return read_table(spark, paths["smoothed"])
+    tables.replace(smoothed=paths["smoothed"], smoothed_labels=paths["dictionary"])
+    return tables.read("smoothed")
 
 
 def signal_batch_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal batch with the feedback filter (previous output weighted by alpha)."""
+    tables = CurrentTables(spark, data_dir)
     paths = run_signal_batch(spark, recordings(spark, data_dir), new_location(spark, "signal-batch-feedback"), feedback=True)
-    return read_table(spark, paths["smoothed"])
+    tables.replace(feedback_smoothed=paths["smoothed"], feedback_smoothed_labels=paths["dictionary"])
+    return tables.read("feedback_smoothed")
 
 
 def signal_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
