@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.csv_records import csv_records
 from strata.sources.schemas import DECLARED
 
 
@@ -77,12 +78,14 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     A line that does not fit ``schema`` (fields missing or left over, a value
     of another type) has its text in ``_broken_line``, which is null otherwise;
     ``file_name`` names the file.  Keep all columns while telling broken lines
-    apart: Spark checks only the columns that a query asks for.  Quoted text may span lines, so a file is
-    read by one task: deliver many files, not one large one.
+    apart: Spark checks only the columns that a query asks for.  Quoted text may span
+    lines; a large file is still read by many tasks (see ``csv_records``).
     """
-    options = READ_LOSSLESS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE}
-    rows = spark.read.options(**options).schema(T.StructType([*schema.fields, T.StructField(BROKEN_LINE, T.StringType())])).csv(path)
-    return rows.select("*", F.col("_metadata.file_name").alias("file_name"))
+    fields = [*schema.fields, T.StructField(BROKEN_LINE, T.StringType())]
+    ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+    options = {name: str(value) for name, value in READ_LOSSLESS.items() if name != "header"}
+    parsed = F.from_csv("record", ddl, options | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE})
+    return csv_records(spark, path).where(~F.col("is_first")).select(parsed.alias("row"), "file_name").select("row.*", "file_name")
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:

@@ -1,5 +1,6 @@
 """Jobs that start from files as delivered: run logs and credit records in CSV."""
 
+import random
 import tempfile
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.sql import types as T
 
 from strata.operators.boosting import BoostingParams
 from strata.plans import benchmark, tabular
+from strata.sources.csv_records import csv_records
 from strata.sources.tables import BROKEN_LINE, read_delivered_csv
 
 LOG = """resource;stage;value
@@ -66,6 +68,30 @@ def test_delivered_csv_keeps_text_and_marks_broken_lines(spark, folder):
     assert {(r.file_name, r[BROKEN_LINE]) for r in broken} == {("one.csv", "short,line"), ("one.csv", "wrong,type,x")}
 
 
+def test_one_csv_file_is_cut_by_many_tasks_into_the_same_records(spark, folder):
+    """Made-up text with quotes, commas and line ends, read in blocks of a few hundred bytes."""
+    rng = random.Random(1)
+    parts = ["x", " ", ",", "\n", '"', "é", "word\n\n", '",', "long " * 80]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 6))), rng.choice([None, "plain", 'in"side'])) for i in range(2000)]
+    quoted = lambda text: '"' + text.replace('"', '""') + '"'
+    lines = [f"{i},{quoted(text)},{'' if other is None else other}" for i, text, other in rows]
+    (folder / "one.csv").write_text("i,text,other\n" + "\n".join(lines) + "\n")
+    (folder / "two.csv").write_text("i,text,other\n-1,\"open\nto the end\n")
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("text", T.StringType()), T.StructField("other", T.StringType())])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for block in ("700", "30k", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+            found = read_delivered_csv(spark, str(folder / "one.csv"), schema)
+            assert sorted(tuple(r)[:3] for r in found.where(f"{BROKEN_LINE} IS NULL").collect()) == rows
+            assert csv_records(spark, str(folder)).where("is_first").count() == 2
+            assert csv_records(spark, str(folder / "two.csv")).where("NOT is_first").first().record == '-1,"open\nto the end'
+            if block == "700":
+                assert spark.read.text(str(folder / "one.csv")).rdd.getNumPartitions() > 50
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_new_records_are_scored_without_their_own_score(spark, sf01):
     scored = tabular.score_new_records(spark, sf01, params=BoostingParams(n_estimators=5)).toPandas()
     known = scored[scored.credit_score.notna()]
