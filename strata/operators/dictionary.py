@@ -1,10 +1,12 @@
 """Label dictionaries: text labels to dense codes and back.
 
 A dictionary is fitted by an aggregation (skew-safe thanks to map-side
-partial counts) and is the one thing that reaches the driver: its size is
-checked against ``max_size`` before it is collected.  Encoding then uses a
-map literal, so it needs neither a join nor a Python worker and works the
-same on a batch or a streaming DataFrame.
+partial counts) and stays a table.  ``with_codes`` and ``with_labels`` join it to a
+batch or a stream, whatever its size; Spark broadcasts it while it is small.
+
+Labels inside arrays cannot be joined.  For those, and for the classes of a model,
+``collect_dictionary`` brings a dictionary of checked size to the driver, and
+``encode`` and ``decode`` apply it as a map literal.
 """
 
 from __future__ import annotations
@@ -34,6 +36,30 @@ def alphabetical_dictionary(df: DataFrame, col: str, label: str = "label") -> Da
     return distinct.withColumn("code", (F.row_number().over(rank) - 1).cast(T.IntegerType()))
 
 
+def with_codes(
+    df: DataFrame, dictionary: DataFrame, column: str, out: str, unknown: str = "keep", null: str = "keep", label: str = "label", code: str = "code"
+) -> DataFrame:
+    """Add the code of each label by joining the dictionary; ``df`` may be a stream.
+
+    ``unknown="keep"`` gives labels outside the dictionary the number of its entries
+    as their code, ``"null"`` gives null; ``null`` says the same for a missing label.
+    """
+    code_type = dictionary.schema[code].dataType
+    table = dictionary.select(F.col(label).alias("_label_of_code"), F.col(code).alias("_code_of_label"))
+    after_last = F.lit(dictionary.count() if "keep" in (unknown, null) else None).cast(code_type)
+    missing = F.lit(None).cast(code_type)
+    found = F.when(F.col(column).isNull(), after_last if null == "keep" else missing).otherwise(
+        F.coalesce("_code_of_label", after_last if unknown == "keep" else missing)
+    )
+    return df.join(table, F.col(column) == F.col("_label_of_code"), "left").withColumn(out, found).drop("_label_of_code", "_code_of_label")
+
+
+def with_labels(df: DataFrame, dictionary: DataFrame, column: str, out: str, label: str = "label", code: str = "code") -> DataFrame:
+    """Add the label of each code by joining the dictionary; a code outside it gets null.  ``df`` may be a stream."""
+    table = dictionary.select(F.col(label).alias("_label_of_code"), F.col(code).alias("_code_of_label"))
+    return df.join(table, F.col(column) == F.col("_code_of_label"), "left").withColumn(out, F.col("_label_of_code")).drop("_label_of_code", "_code_of_label")
+
+
 def collect_dictionary(dictionary: DataFrame, label: str = "label", code: str = "code", max_size: int = MAX_DICTIONARY_SIZE) -> dict:
     """Bring a fitted dictionary to the driver, refusing one larger than ``max_size``."""
     rows = dictionary.select(label, code).limit(max_size + 1).collect()

@@ -30,7 +30,7 @@ from strata.functions.cleaning import (
     is_unusable,
     parse_decimal,
 )
-from strata.operators.dictionary import collect_dictionary, encode, frequency_dictionary
+from strata.operators.dictionary import frequency_dictionary, with_codes
 from strata.operators.ordered import forward_fill, group_fill, position_in_group
 from strata.sources.current import CurrentTables
 from strata.sources.layout import compact, compacted_file_count, table_bytes, write_clustered, write_sized_clustered
@@ -145,8 +145,9 @@ def credit_score_dictionary(gold_rows: DataFrame) -> DataFrame:
     return frequency_dictionary(gold_rows, "credit_score", label="credit_score")
 
 
-def encode_credit_score(rows: DataFrame, mapping: dict) -> DataFrame:
-    return rows.withColumn("credit_score_class", encode("credit_score", mapping, unknown="keep"))
+def encode_credit_score(rows: DataFrame) -> DataFrame:
+    """Add ``credit_score_class``, coded by the dictionary of these rows."""
+    return with_codes(rows, credit_score_dictionary(rows), "credit_score", "credit_score_class", label="credit_score")
 
 
 def gold_and_latest(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,8 +157,7 @@ def gold_and_latest(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     share one aggregation of silver.
     """
     latest = latest_per_customer(silver).select("customer_id", *GOLD_FEATURES, "credit_score").cache()
-    mapping = collect_dictionary(credit_score_dictionary(latest), label="credit_score")
-    return encode_credit_score(latest, mapping).select(*GOLD_COLUMNS), latest
+    return encode_credit_score(latest).select(*GOLD_COLUMNS), latest
 
 
 def gold_rows(silver: DataFrame) -> DataFrame:
@@ -441,8 +441,7 @@ UPSERT_CUTOFF = "2024-01-01 00:00:00"
 def gold_with_recency(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split latest-per-customer rows into gold rows and the (customer_id, month, id) recency sidecar."""
     latest = latest.cache()
-    mapping = collect_dictionary(credit_score_dictionary(latest), label="credit_score")
-    gold = encode_credit_score(latest, mapping).select(*GOLD_COLUMNS)
+    gold = encode_credit_score(latest).select(*GOLD_COLUMNS)
     return gold, latest.select("customer_id", "month", "id")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.signals import DEFAULT_ALPHA, iir_smooth_shifted, pack_samples, register_smoothing, register_sql_smoothing
-from strata.operators.dictionary import alphabetical_dictionary, collect_dictionary, encode, frequency_dictionary
+from strata.operators.dictionary import alphabetical_dictionary, frequency_dictionary, with_codes
 from strata.sources.current import CurrentTables
 from strata.sources.schemas import SAMPLE_COLUMNS
 from strata.sources.tables import read_input, read_table, write_table
@@ -55,9 +55,9 @@ def complete_labelled(packed_df: DataFrame) -> DataFrame:
     return distinct_recordings(packed_df).where(F.col("label").isNotNull() & ~has_gap)
 
 
-def smooth_batch(packed_df: DataFrame, mapping: dict, function: str = "iir_smooth") -> DataFrame:
+def smooth_batch(packed_df: DataFrame, dictionary: DataFrame, function: str = "iir_smooth") -> DataFrame:
     """Code labels by the frequency dictionary and smooth through the SQL function ``function``."""
-    coded = packed_df.withColumn("label_code", encode("label", mapping, unknown="null", null="null"))
+    coded = with_codes(packed_df, dictionary, "label", "label_code", unknown="null", null="null")
     return coded.selectExpr("recording_id", "label_code", f"{function}(samples) AS smoothed")
 
 
@@ -65,10 +65,9 @@ def run_signal_batch(spark: SparkSession, recordings: DataFrame, out: str, feedb
     """Pack, code, smooth and overwrite the output table; the dictionary is saved beside it."""
     register_smoothing(spark, alpha)
     pk = packed(recordings)
-    dictionary = frequency_dictionary(pk, "label")
-    write_table(dictionary, f"{out}/label_dictionary")
-    mapping = collect_dictionary(read_table(spark, f"{out}/label_dictionary"))
-    smoothed = smooth_batch(spread(pk), mapping, "iir_smooth_feedback" if feedback else "iir_smooth")
+    write_table(frequency_dictionary(pk, "label"), f"{out}/label_dictionary")
+    dictionary = read_table(spark, f"{out}/label_dictionary")
+    smoothed = smooth_batch(spread(pk), dictionary, "iir_smooth_feedback" if feedback else "iir_smooth")
     write_table(smoothed, f"{out}/smoothed")
     return {"smoothed": f"{out}/smoothed", "dictionary": f"{out}/label_dictionary"}
 

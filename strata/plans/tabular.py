@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from strata.operators import boosting
 from strata.operators.boosting import BoostedTrees, BoostingParams, Fit
-from strata.operators.dictionary import collect_dictionary, decode
+from strata.operators.dictionary import with_labels
 from strata.operators.folds import kfold_assign
 from strata.operators.metrics import confusion_counts, quality
 from strata.plans.credit import GOLD_FEATURES, SILVER_COLUMNS, clean_credit, credit_records, gold_rows, silver_rows
@@ -333,12 +333,13 @@ def score_new_records(spark: SparkSession, data_dir: str, cutoff: str = LANDED_B
     write_table(gold.select("credit_score", "credit_score_class").distinct(), f"{root}/dictionary")
 
     model = BoostedTrees.load(spark, f"{root}/model")
-    scores = collect_dictionary(read_table(spark, f"{root}/dictionary"), "credit_score", "credit_score_class")
+    scores = read_table(spark, f"{root}/dictionary")
     complete = [c for c in SILVER_COLUMNS if c != "credit_score"]
     new = clean_credit(raw.where(~landed)).dropna(how="any", subset=complete).dropDuplicates(["id"])
     features = F.array(*[F.col(c).cast("double") for c in GOLD_FEATURES])
     scored = boosting.predict(model, new.withColumn("features", features))
-    return scored.select("id", "customer_id", "month", "credit_score", decode("prediction", scores).alias("predicted_score"))
+    named = with_labels(scored, scores, "prediction", "predicted_score", label="credit_score", code="credit_score_class")
+    return named.select("id", "customer_id", "month", "credit_score", "predicted_score")
 
 
 def train_on_gold(spark: SparkSession, gold_path: str, out_dir: str) -> CrossValidationRun:
