@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,14 +96,15 @@ class _Words(dict):
 class WordPairs:
     """A vocabulary of word parts with ranked merges, and its encoder and decoder."""
 
-    def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int], remembered_words: int = 300_000):
+    def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int], remembered_words: int = 600_000):
         letters = byte_letters()
         self._inner = [ids[letter] for letter in letters]
         self._last = [ids[letter + WORD_END] for letter in letters]
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
         self._special = special
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.tokens = {i: token for token, i in (ids | special).items()}
+        token_of = {i: token for token, i in (ids | special).items()}
+        self._tokens = pa.array([token_of.get(i) for i in range(max(token_of) + 1)], pa.string())
         self._words = _Words(self.encode_word, remembered_words)
 
     def encode_word(self, word: str) -> list[int]:
@@ -147,9 +149,10 @@ class WordPairs:
         packed = [self._encode_plain(part) if i % 2 == 0 else np.int32(self._special[part]).tobytes() for i, part in enumerate(parts)]
         return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens as they stand in the vocabulary, with a space between them."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """For each list of ids its tokens as they stand in the vocabulary, with a space between them."""
+        offsets = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), pc.take(self._tokens, ids.flatten())), " ")
 
 
 @lru_cache(maxsize=2)
@@ -190,8 +193,7 @@ def decode_words(encoded: DataFrame, tokenizer_path: str, token_column: str = "t
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_word_pairs(tokenizer_path)
         for batch in slices(batches):
-            texts = [vocabulary.decode(ids or ()) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode(batch.column(at))], names)
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema, T.StructField(text_column, T.StringType())]))
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from strata.llm.corpus import tokenizer_file
@@ -21,7 +22,7 @@ def test_words_equal_the_reference_and_decode_alike():
         text = "".join(rng.choice(LETTERS) for _ in range(rng.randint(0, 25))) + rng.choice(["", "", "<|endoftext|>s"])
         ids = expected.encode(text, add_special_tokens=False).ids
         assert vocabulary.encode(text).tolist() == ids
-        assert vocabulary.decode(ids) == expected.decode(ids, skip_special_tokens=False)
+        assert vocabulary.decode(pa.array([ids, None, []], pa.list_(pa.int32()))).to_pylist() == [expected.decode(ids, skip_special_tokens=False), "", ""]
 
 
 def test_the_root_of_the_tree_is_always_the_least_leaf():
