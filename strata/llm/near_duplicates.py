@@ -17,8 +17,8 @@ expanded into all pairs:
 1. every text of a bucket is compared with one leader, the text that meets most
    others, exactly;
 2. texts linked so far form components, and pairs within one need no test;
-3. two texts of different components are compared only if they can be similar:
-   what both share with the leader is enough by itself, or they also share runs
+3. two texts of one bucket but different components are compared only if they
+   can be similar: what both share with the leader is enough by itself, or they also share runs
    that the leader lacks.  The latter pairs are found by those runs, of which
    each text lists only as many as a similar text cannot all miss.
 """
@@ -37,6 +37,8 @@ from strata.workspace import ship_package
 
 BANDS, ROWS = 32, 6
 _SLICE_SHINGLES = 500_000
+#: How many tasks share the rows of one text or class.
+SPREAD = 16
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -161,6 +163,50 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
+def _of_several_roots(members: DataFrame, *keys: str) -> DataFrame:
+    """The members of those groups in which texts of different components meet."""
+    several = members.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members.join(several.select(*keys), list(keys), "left_semi")
+
+
+def _unlinked_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of one bucket but different components that can be similar.
+
+    ``members`` has a row for each bucket and text ``b`` in it, with the size of
+    its set, what it has in ``common`` with the leader, and its ``telling`` runs.
+    """
+    members = stored(_of_several_roots(members, "bucket"), "members")
+    x, y = (members.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("b", "b_size", "common", "root"))) for side in "xy")
+    enough = _jaccard(F.least("common_x", "common_y"), "b_size_x", "b_size_y") >= similarity
+    by_leader = x.join(y, "bucket").where(enough & (F.col("root_x") < F.col("root_y")))
+    told = _of_several_roots(members.select("bucket", F.explode("telling").alias("run"), "b", "root"), "bucket", "run")
+    x, y = (told.select("bucket", "run", *(F.col(c).alias(f"{c}_{side}") for c in ("b", "root"))) for side in "xy")
+    by_run = x.join(y, ["bucket", "run"]).where("root_x < root_y")
+    return by_leader.select("b_x", "b_y").union(by_run.select("b_x", "b_y")).toDF("a", "b").distinct()
+
+
+def _spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join of ``rows`` to a ``table`` with one row a key; the rows of a frequent key go to several tasks."""
+    part = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int")
+    repeated = table.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("part", part).join(repeated, [key, "part"], "left").drop("part")
+
+
+def _with_class(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """``id``, ``text_hash``, ``class_id`` and ``leads`` of each row of ``signed``.
+
+    Classes are worked out between distinct texts; a text that has neither
+    copies nor links is its own class.
+    """
+    row = F.struct("id", "text_hash")
+    texts = signed.groupBy("node").agg(F.min(F.when(F.col("id").isNotNull(), row)).alias("known"), F.min(row).alias("any"), F.count("*").alias("n"))
+    texts = texts.join(components, "node", "left").where("n > 1 OR root IS NOT NULL").withColumn("root", F.coalesce("root", "node"))
+    first = texts.groupBy("root").agg(F.coalesce(F.min("known"), F.min("any")).alias("first"))
+    grouped = _spread_join(texts.select("node", "root"), first, "root", "node").select("node", "first")
+    placed = _spread_join(signed, grouped, "node", "id").withColumn("first", F.coalesce("first", row))
+    return placed.select("id", "text_hash", F.col("first.id").alias("class_id"), row.eqNullSafe(F.col("first")).alias("leads"))
+
+
 def near_duplicate_classes(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -205,24 +251,14 @@ def near_duplicate_classes(
     components = connected_components(linked)
 
     followers = measured.join(components.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
-    several = followers.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("a")
-    followers = stored(followers.join(several, "a", "left_semi").select("a", "b", "b_size", "common", "root", "telling"), "followers")
-    x, y = (followers.select("a", *(F.col(c).alias(f"{c}_{side}") for c in ("b", "b_size", "common", "root"))) for side in "xy")
-    enough = _jaccard(F.least("common_x", "common_y"), "b_size_x", "b_size_y") >= similarity
-    by_leader = x.join(y, (x["a"] == y["a"]) & (F.col("root_x") < F.col("root_y")) & enough)
-    x, y = (followers.select("a", F.explode("telling").alias("run"), F.col("b").alias(f"b_{side}"), F.col("root").alias(f"root_{side}")) for side in "xy")
-    by_run = x.join(y, (x["a"] == y["a"]) & (x["run"] == y["run"]) & (F.col("root_x") < F.col("root_y")))
-    untested = by_leader.select("b_x", "b_y").union(by_run.select("b_x", "b_y")).toDF("a", "b").distinct()
+    members = stars.join(followers, (stars["leader"] == followers["a"]) & (stars["node"] == followers["b"]))
+    untested = _unlinked_pairs(members.select("bucket", "b", "b_size", "common", "root", "telling"), similarity)
     alike = _jaccard(F.col("common"), "a_size", "b_size") >= similarity
     more = stored(_compared(untested, sets).where(alike).select("a", "b"), "links")
     if not more.isEmpty():
         components = connected_components(linked.union(more))
 
-    placed = signed.select("id", "text_hash", "node").join(components, "node", "left").select("id", "text_hash", F.coalesce("root", "node").alias("root"))
-    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_hash")))
-    smallest = placed.groupBy("root").agg(F.coalesce(first, F.min(F.struct("id", "text_hash"))).alias("first"))
-    leads = F.struct("id", "text_hash").eqNullSafe(F.col("first")).alias("leads")
-    classes = placed.join(smallest, "root").select("id", "text_hash", F.col("first.id").alias("class_id"), leads)
+    classes = _with_class(signed.select("id", "text_hash", "node"), components)
     wordless = documents.where(F.coalesce(F.size(word_list(F.col(text_column))), F.lit(0)) <= 0)
     alone = wordless.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash")).withColumns({"class_id": F.col("id"), "leads": F.lit(True)})
     return classes.union(alone).withColumnRenamed("id", id_column)

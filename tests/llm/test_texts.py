@@ -188,6 +188,18 @@ def test_redaction_keeps_rows_columns_and_lengths(spark):
     assert [r.text for r in got[: len(ODD_TEXTS)]] == ODD_TEXTS
 
 
+def linked_classes(texts):
+    """The smallest position in the class of each text, by comparing all texts with each other."""
+    runs = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := re.findall(r"[^\x20\x09-\x0D]+", t or "")) else set() for t in texts]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if a and b and len(a & b) / len(a | b) >= 0.8 and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    return expected
+
+
 def test_near_duplicate_classes_match_brute_force(spark):
     rng = random.Random(3)
     texts = list(ODD_TEXTS)
@@ -199,13 +211,7 @@ def test_near_duplicate_classes_match_brute_force(spark):
             for _ in range(edits):
                 changed[rng.randrange(len(changed))] = f"new{rng.random()}"
             texts.append("  ".join(changed))
-    runs = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := re.findall(r"[^\x20\x09-\x0D]+", t or "")) else set() for t in texts]
-    expected = list(range(len(texts)))
-    for i, a in enumerate(runs):
-        for j, b in enumerate(runs[:i]):
-            if a and b and len(a & b) / len(a | b) >= 0.8 and expected[i] != expected[j]:
-                low, high = sorted((expected[i], expected[j]))
-                expected = [low if e == high else e for e in expected]
+    expected = linked_classes(texts)
     frame = documents(spark, texts, node=1, class_id="clash")
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(frame).collect()}
     assert [got[i] for i in range(len(texts))] == expected
@@ -215,6 +221,17 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert drop_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_texts_built_from_the_same_clauses_are_told_apart(spark):
+    rng = random.Random(10)
+    clauses = [" ".join(words(rng, 30, 100_000)) for _ in range(20)]
+    picks = [rng.sample(clauses, rng.randint(8, 16)) for _ in range(60)]
+    # Longer and longer starts of one list of clauses: neighbours are alike, the ends of the chain are not.
+    picks += [clauses[:n] for n in range(5, 21)] + [picks[0]] * 40
+    texts = [" ".join(pick) for pick in picks]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == linked_classes(texts)
+
+
 def test_texts_that_differ_by_a_repeated_passage_are_near_duplicates(spark):
     rng, texts = random.Random(9), []
     for _ in range(8):
