@@ -268,7 +268,7 @@ def build_silver(
     the rows silver drops are written there with their reason.
     """
     bronze = read_table(spark, bronze_path, fmt, schema=CREDIT_MONTHLY)
-    hint = table_bytes(spark, bronze_path, fmt) // 2
+    hint = table_bytes(spark, bronze_path) // 2
     final = write_sized_clustered(spark, silver_rows(bronze, fill_delayed), silver_path, "id", hint, fmt=fmt)
     if quarantine_path is not None and not fill_delayed:
         write_table(reject_reasons(bronze), quarantine_path, fmt)
@@ -284,7 +284,7 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, fmt: str =
     silver = read_table(spark, silver_path, fmt, schema=SILVER_SCHEMA)
     silver_rows_n = max(1, silver.count())
     gold, latest = gold_and_latest(silver)
-    hint = table_bytes(spark, silver_path, fmt) * gold.count() // silver_rows_n
+    hint = table_bytes(spark, silver_path) * gold.count() // silver_rows_n
     try:
         return write_sized_clustered(spark, gold, gold_path, "customer_id", hint, fmt=fmt)
     finally:

@@ -38,20 +38,14 @@ def write_clustered(df: DataFrame, path: str, key: str, n_files: int, fmt: str =
     )
 
 
-def table_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One row per data file of the table: ``file_path``, ``file_size``, ``rows``."""
-    return (
-        spark.read.format(fmt)
-        .load(path)
-        .select("_metadata.file_path", "_metadata.file_size")
-        .groupBy("file_path", "file_size")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data file of the table: ``file_path`` and ``file_size``; the files are listed, not read."""
+    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
 
 
-def table_bytes(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
+def table_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the table's data files."""
-    total = table_files(spark, path, fmt).agg(F.sum("file_size")).first()[0]
+    total = table_files(spark, path).agg(F.sum("file_size")).first()[0]
     return int(total or 0)
 
 
@@ -73,7 +67,7 @@ def compact(
     that key; otherwise rows are spread round-robin.  Returns the file count
     asked for.
     """
-    n = compacted_file_count(table_bytes(spark, src, fmt), target_bytes)
+    n = compacted_file_count(table_bytes(spark, src), target_bytes)
     df = spark.read.format(fmt).load(src)
     if cluster_key is not None:
         write_clustered(df, dst, cluster_key, n, fmt)
@@ -82,9 +76,9 @@ def compact(
     return n
 
 
-def file_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[int, int]:
+def file_stats(spark: SparkSession, path: str) -> tuple[int, int]:
     """Number of data files and their total bytes, aggregated on the executors."""
-    row = table_files(spark, path, fmt).agg(F.count(F.lit(1)), F.sum("file_size")).first()
+    row = table_files(spark, path).agg(F.count(F.lit(1)), F.sum("file_size")).first()
     return int(row[0]), int(row[1] or 0)
 
 
@@ -110,7 +104,7 @@ def write_sized_clustered(
     written again as fewer files.  The table always ends at ``path``, which is returned.
     """
     write_clustered(df, path, key, compacted_file_count(size_hint_bytes, target_bytes), fmt)
-    n_files, total = file_stats(spark, path, fmt)
+    n_files, total = file_stats(spark, path)
     if needs_compaction(n_files, total, target_bytes):
         aside = new_location(spark, "uncompacted")
         spark.read.format(fmt).load(path).write.format(fmt).save(aside)

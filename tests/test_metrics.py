@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.metrics import class_scores, full_grid, message_accuracy, message_confusion, quality
-from strata.operators.quantiles import box_stats, exact_quantiles
+from strata.operators.quantiles import box_stats, exact_quantiles, values_near_quantiles
 
 Y_TEST = [0, 0, 0, 1, 1, 2]
 Y_PRED = [0, 0, 1, 1, 0, 1]
@@ -82,6 +82,24 @@ def test_exact_quantiles_match_numpy_per_group(spark):
             assert got[g][name] == pytest.approx(float(np.quantile(values, p)), abs=1e-9)
 
 
+def test_only_values_near_a_quantile_are_ordered(spark):
+    import numpy as np
+
+    ids = spark.range(200_000)
+    spread = ids.select(F.lit("spread").alias("g"), (F.pow(F.col("id") * 7919 % 200_003, F.lit(1.5)) - 1e6).alias("v"))
+    tied = ids.select(F.lit("tied").alias("g"), F.greatest(F.col("id") % 1000, F.lit(400)).cast("double").alias("v"))
+    df = spread.union(tied).union(spark.createDataFrame([("spread", 1e12), ("spread", None)], "g string, v double"))
+    probs = {"least": 0.0, "q1": 0.25, "median": 0.5, "p999": 0.999, "most": 1.0}
+    near = values_near_quantiles(df, ["g"], "v", probs)
+    assert near.count() < 0.05 * 400_000
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    for g in ("spread", "tied"):
+        values = np.array([r["v"] for r in df.where((F.col("g") == g) & F.col("v").isNotNull()).collect()])
+        assert got[g]["n"] == len(values)
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(values, p)), rel=1e-12)
+
+
 def test_class_scores_cover_classes_seen_on_one_side_only(spark):
     # class 2 is only ever true, class 3 only ever predicted
     cells = spark.createDataFrame(
