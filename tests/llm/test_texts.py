@@ -265,6 +265,16 @@ def test_toxicity_on_unseen_documents_and_odd_rows(spark):
     assert drop_toxic(frame, fit_toxicity(frame, labels.limit(0))).count() == frame.count()
 
 
+def test_toxicity_learns_pairs_of_terms_that_are_harmless_alone(spark):
+    rng = random.Random(11)
+    added = [["insult", "group"], ["insult"], ["group"], []]
+    frame = documents(spark, [" ".join([*words(rng, 10, 50), *added[i % 4]]) for i in range(1200)])
+    labels = spark.range(900).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    scores = {r.doc_id: r.p for r in with_toxicity(frame, fit_toxicity(frame, labels), "p").collect()}
+    right = [(scores[i] >= 0.3) == (i % 4 == 0) for i in range(900, 1200)]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_quality_ranks_clean_texts_above_junk(spark):
     rng = random.Random(5)
     texts = [" ".join(words(rng, 40)) if i % 4 else "### ".join(words(rng, 40)).upper() for i in range(300)]
