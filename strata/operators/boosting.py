@@ -4,13 +4,14 @@ One model covers all classes: every round adds a tree for each class, fitted to
 gradient of the softmax log loss.  Models that differ in what they may see (the folds
 of a cross-validation) or in their settings grow together.  A level of all their trees
 takes one job: each task sums gradients by model, class, node, feature and bin, the
-sums are added up in a tree of tasks, and the driver picks the splits from them.
-The size of these sums depends on the settings alone, not on the number of rows.
+sums of a model are added up in one task, which picks its splits, and the driver gets
+only these.  The size of the sums depends on the settings alone, and there is one set for
+each partition; so there are no more partitions than cores until these are very large.
 
 The rows are packed into arrays, one block for each partition, together with what
 every model predicts for them so far.  They stay on the executors between jobs.  This is
 one of the few places where an RDD fits better than a DataFrame: hundreds of short
-passes over the same partitions, each an array computation with a tree-shaped sum.
+passes over the same partitions, each an array computation.
 """
 
 from __future__ import annotations
@@ -31,7 +32,11 @@ from pyspark.sql import types as T
 
 from strata.workspace import ensure_checkpoint_dir, ship_package
 
+#: A partition takes so many rows before the rows are dealt to another core, and so many once every core has a share.
 ROWS_PER_PARTITION = 20_000
+MOST_ROWS_PER_PARTITION = 500_000
+#: Rows go through the trees in pieces of this size, whose arrays fit the cache of a core.
+PIECE = 16_384
 BINS = 64
 #: Added to the hessian of every leaf, which keeps small leaves near zero.
 RIDGE = 1.0
@@ -67,13 +72,13 @@ class BoostedTrees:
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The probability of each class for every row of features."""
         rounds, classes, nodes = self.features.shape
-        features, thresholds = (part.reshape(rounds * classes, nodes) for part in (self.features, self.thresholds))
-        node = np.zeros((len(features), len(rows)), np.int64)
-        for _ in range((nodes + 1).bit_length() - 1):
-            value = rows[np.arange(len(rows)), np.take_along_axis(features, node, axis=1)]
-            node = 2 * node + 1 + ~(value <= np.take_along_axis(thresholds, node, axis=1))
-        leaf = np.take_along_axis(self.leaves.reshape(rounds * classes, nodes + 1), node - nodes, axis=1)
-        return _softmax(leaf.reshape(rounds, classes, len(rows)).sum(axis=0)).T
+        starts = [(1 << level) - 1 for level in range((nodes + 1).bit_length() - 1)]
+        columns, margins = np.ascontiguousarray(rows.T), np.zeros((classes, len(rows)))
+        for round_, class_ in np.ndindex(rounds, classes):
+            features, thresholds = self.features[round_, class_], self.thresholds[round_, class_]
+            levels = [(features[i : 2 * i + 1], thresholds[i : 2 * i + 1]) for i in starts]
+            margins[class_] += self.leaves[round_, class_].take(_nodes(columns, levels), mode="clip")
+        return _softmax(margins).T
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table with one row for each tree."""
@@ -98,12 +103,21 @@ class Fit(NamedTuple):
 
 
 class _Splits(NamedTuple):
-    """One level of all trees, as arrays over (tree, node of the level)."""
+    """One level of a model's trees, as arrays over (class, node of the level)."""
 
     features: np.ndarray
     bins: np.ndarray
 
 
+class _Growth(NamedTuple):
+    """What one level of a model's trees came to: its splits, the values of the nodes and of both their children, and which nodes have no split that gains."""
+
+    splits: _Splits
+    values: np.ndarray
+    children: np.ndarray
+    settled: np.ndarray
+
+
 @dataclass
 class _Block:
     """The training rows of one partition; ``margins`` holds the sum of leaves by (model, class, row)."""
@@ -114,31 +128,59 @@ class _Block:
     keys: np.ndarray
     margins: np.ndarray
 
-    def nodes(self, levels: list[_Splits]) -> np.ndarray:
-        """Where each tree has each row after the given levels, counted within the level."""
-        rows = np.arange(self.bins.shape[1])
-        node = np.zeros((self.margins.shape[0] * self.margins.shape[1], len(rows)), np.int64)
-        for level in levels:
-            value = self.bins[np.take_along_axis(level.features, node, axis=1), rows]
-            node = 2 * node + (value > np.take_along_axis(level.bins, node, axis=1))
-        return node
-
-    def gradient_sums(self, fits: list[Fit], round_: int, levels: list[_Splits]) -> np.ndarray:
-        """Gradients and hessians summed over (feature, tree, node, bin)."""
-        chance = _softmax(self.margins, axis=1)
-        gradient = chance - (self.labels == np.arange(chance.shape[1])[:, None])
-        hessian = np.maximum(2 * chance * (1 - chance), 1e-16)
-        seen = np.stack([(self.folds != fit.held_out) & (_uniform(self.keys, fit.params.random_state, round_) < fit.params.subsample) for fit in fits])
-        weights = [(part * seen[:, None]).ravel().astype(float) for part in (gradient, hessian)]
-        trees, width = chance.shape[0] * chance.shape[1], 1 << len(levels)
-        cell = (np.arange(trees)[:, None] * width + self.nodes(levels)) * BINS
-        sums = [[np.bincount((cell + bins).ravel(), part, trees * width * BINS) for bins in self.bins] for part in weights]
-        return np.array(sums).reshape(2, len(self.bins), trees, width, BINS)
-
-    def after(self, levels: list[_Splits], leaves: np.ndarray) -> _Block:
+    def gradient_sums(self, fits: dict[int, Fit], round_: int, levels: list[list[_Splits]], drawn: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of the models: gradients and hessians summed over (class, drawn feature, node, bin)."""
+        classes, width = self.margins.shape[1], 1 << len(levels[next(iter(fits))])
+        sums = {i: np.zeros((2, *drawn[i].shape, width * BINS)) for i in fits}
+        for start in range(0, len(self.labels), PIECE):
+            piece = slice(start, start + PIECE)
+            chances = {seed: _uniform(self.keys[piece], seed, round_) for seed in {fit.params.random_state for fit in fits.values()}}
+            for i, fit in fits.items():
+                drawn_rows = chances[fit.params.random_state] < fit.params.subsample
+                seen = np.flatnonzero(drawn_rows if fit.held_out is None else drawn_rows & (self.folds[piece] != fit.held_out))
+                bins, labels = _columns(self.bins[:, piece], seen).astype(np.int64), self.labels[piece][seen]
+                chance = _softmax(_columns(self.margins[i, :, piece], seen))
+                for class_ in range(classes):
+                    gradient = (chance[class_] - (labels == class_)).astype(float)
+                    hessian = np.maximum(2 * chance[class_] * (1 - chance[class_]), 1e-16).astype(float)
+                    cell = _nodes(bins, _of_class(levels[i], class_)) * BINS
+                    for n, feature in enumerate(drawn[i][class_]):
+                        at = cell + bins[feature]
+                        sums[i][0, class_, n] += np.bincount(at, gradient, width * BINS)
+                        sums[i][1, class_, n] += np.bincount(at, hessian, width * BINS)
+        return ((i, part.reshape(*part.shape[:-1], width, BINS)) for i, part in sums.items())
+
+    def after(self, levels: list[list[_Splits]], leaves: list[np.ndarray]) -> _Block:
         """The block with the leaves of one more round added to its margins."""
-        added = np.take_along_axis(leaves, self.nodes(levels), axis=1).reshape(self.margins.shape)
-        return _Block(self.bins, self.labels, self.folds, self.keys, self.margins + added.astype(np.float32))
+        margins = self.margins.copy()
+        for start in range(0, len(self.labels), PIECE):
+            piece = slice(start, start + PIECE)
+            bins = np.ascontiguousarray(self.bins[:, piece])
+            for i, class_ in np.ndindex(margins.shape[:2]):
+                margins[i, class_, piece] += leaves[i][class_].astype(np.float32).take(_nodes(bins, _of_class(levels[i], class_)), mode="clip")
+        return _Block(self.bins, self.labels, self.folds, self.keys, margins)
+
+
+def _columns(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # Each row by itself: many times as fast as indexing the second axis.
+    return np.stack([row.take(places, mode="clip") for row in rows])
+
+
+def _of_class(levels: list[_Splits], class_: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(level.features[class_], level.bins[class_]) for level in levels]
+
+
+def _nodes(columns: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Where a tree has each row after the given levels of (features, limits), counted within the level."""
+    values, rows = columns.ravel(), np.arange(columns.shape[1])
+    node = np.zeros(len(rows), np.int64)
+    for features, limits in levels:
+        # All places are within bounds; "clip" only spares the check for them.
+        place = (features * len(rows)).take(node, mode="clip") + rows
+        right = ~(values.take(place, mode="clip") <= limits.take(node, mode="clip"))
+        node += node
+        node += right
+    return node
 
 
 def _softmax(margins: np.ndarray, axis: int = 0) -> np.ndarray:
@@ -188,22 +230,22 @@ def _blocks(train: DataFrame, edges: list[np.ndarray], columns: list[str], model
     return rows.mapInArrow(pack, "bins binary, labels binary, folds binary, keys binary").rdd.mapPartitions(join)
 
 
-def _best_splits(sums: np.ndarray, allowed: np.ndarray, settled: np.ndarray) -> tuple[_Splits, np.ndarray, np.ndarray]:
-    """The best split of every node, the values of both its children, and which nodes have no split that gains."""
+def _best_splits(sums: np.ndarray, drawn: np.ndarray) -> _Growth:
+    """The best split of every node of a model's trees, from sums over (class, drawn feature, node, bin)."""
     left = np.cumsum(sums, axis=-1)
     total = left[..., -1:]
     right = total - left
     worth = lambda part: part[0] ** 2 / (part[1] + RIDGE)
     gain = worth(left) + worth(right) - worth(total)
-    gain[(left[1] < LEAST_HESSIAN) | (right[1] < LEAST_HESSIAN) | ~allowed.T[:, :, None, None]] = 0.0
-    by_node = np.moveaxis(gain, 0, 2).reshape(*gain.shape[1:3], -1)
+    gain[(left[1] < LEAST_HESSIAN) | (right[1] < LEAST_HESSIAN)] = 0.0
+    by_node = np.moveaxis(gain, 1, 2).reshape(gain.shape[0], gain.shape[2], -1)
     best = by_node.argmax(axis=-1)
-    settled = settled | (np.take_along_axis(by_node, best[..., None], axis=-1)[..., 0] <= 1e-6)
+    settled = np.take_along_axis(by_node, best[..., None], axis=-1)[..., 0] <= 1e-6
     feature, bin_ = best // BINS, best % BINS
-    tree, node = np.ogrid[: best.shape[0], : best.shape[1]]
+    class_, node = np.ogrid[: best.shape[0], : best.shape[1]]
     value = lambda part: -part[0] / (part[1] + RIDGE)
-    children = np.stack([value(side[:, feature, tree, node, bin_]) for side in (left, right)], axis=-1)
-    return _Splits(np.where(settled, 0, feature), np.where(settled, BINS, bin_)), children, settled
+    children = np.stack([value(side[:, class_, feature, node, bin_]) for side in (left, right)], axis=-1)
+    return _Growth(_Splits(drawn[class_, feature], bin_), value(total[:, :, 0, :, 0]), children, settled)
 
 
 def fit_side_by_side(
@@ -226,49 +268,52 @@ def fit_side_by_side(
     if not n_rows:
         return [BoostedTrees(np.zeros((1, classes, 0), int), np.zeros((1, classes, 0)), np.zeros((1, classes, 1))) for _ in fits]
     edges = _bin_edges(train, features, n_features)
-    spread = train.repartition(math.ceil(n_rows / ROWS_PER_PARTITION), key)
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(min(math.ceil(n_rows / ROWS_PER_PARTITION), cores), math.ceil(n_rows / MOST_ROWS_PER_PARTITION))
+    spread = train.repartition(parts, key)
     blocks = _blocks(spread, edges, [features, label, fold, key], len(fits), classes).persist(StorageLevel.MEMORY_AND_DISK)
 
     cuts = np.full((n_features, BINS + 1), np.inf)
     for i, own in enumerate(edges):
         cuts[i, : len(own)] = own
-    depth = max(fit.params.max_depth for fit in fits)
-    deepest = np.repeat([fit.params.max_depth for fit in fits], classes)[:, None]
-    rate = np.repeat([fit.params.learning_rate for fit in fits], classes)[:, None]
-    forest, earlier = [], None
+    forests, earlier = [[] for _ in fits], None
     for round_ in range(rounds):
-        allowed = np.concatenate([_drawn_features(fit.params, n_features, round_) for fit in fits])
-        levels, values, settled = [], np.zeros((len(allowed), 1)), np.zeros((len(allowed), 1), bool)
-        for level in range(depth):
-            sum_up = partial(_Block.gradient_sums, fits=fits, round_=round_, levels=levels)
-            sums = blocks.map(sum_up).treeReduce(np.add)
-            if level == 0:
-                if earlier:
-                    earlier.unpersist()
-                total = sums[:, 0].sum(axis=-1)
-                values = -total[0] / (total[1] + RIDGE)
-            splits, children, settled = _best_splits(sums, allowed, settled | (level >= deepest))
-            levels.append(splits)
-            values = np.where(settled[..., None], values[..., None], children).reshape(len(allowed), -1)
-            settled = np.repeat(settled, 2, axis=1)
-        leaves = values * rate
-        thresholds = [cuts[level.features, level.bins] for level in levels]
-        forest.append([np.concatenate([level.features for level in levels], axis=1), np.concatenate(thresholds, axis=1), leaves])
+        drawn = [_drawn_features(fit.params, n_features, round_) for fit in fits]
+        levels, values = [[] for _ in fits], [np.zeros((classes, 1)) for _ in fits]
+        settled = [np.zeros((classes, 1), bool) for _ in fits]
+        for level in range(max(fit.params.max_depth for fit in fits)):
+            growing = {i: fit for i, fit in enumerate(fits) if level < fit.params.max_depth}
+            sums = blocks.flatMap(partial(_Block.gradient_sums, fits=growing, round_=round_, levels=levels, drawn=drawn))
+            if parts > 1:
+                sums = sums.reduceByKey(np.add, min(parts, len(growing)))
+            grown = sums.map(lambda own, drawn=drawn: (own[0], _best_splits(own[1], drawn[own[0]]))).collect()
+            if level == 0 and earlier:
+                earlier.unpersist()
+            for i, growth in grown:
+                before = values[i] if level else growth.values
+                done = settled[i] | growth.settled
+                levels[i].append(_Splits(np.where(done, 0, growth.splits.features), np.where(done, BINS, growth.splits.bins)))
+                values[i] = np.where(done[..., None], before[..., None], growth.children).reshape(classes, -1)
+                settled[i] = np.repeat(done, 2, axis=1)
+        leaves = [own * fit.params.learning_rate for own, fit in zip(values, fits)]
+        for forest, own, leaf in zip(forests, levels, leaves):
+            thresholds = [cuts[level.features, level.bins] for level in own]
+            forest.append([np.concatenate([level.features for level in own], axis=1), np.concatenate(thresholds, axis=1), leaf])
         if round_ + 1 < rounds:
             grow = partial(_Block.after, levels=levels, leaves=leaves)
             earlier, blocks = blocks, blocks.map(grow).persist(StorageLevel.MEMORY_AND_DISK)
             if (round_ + 1) % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
     blocks.unpersist()
-    parts = [np.stack(part).reshape(rounds, len(fits), classes, -1) for part in zip(*forest)]
-    return [BoostedTrees(*(part[:, i] for part in parts)) for i in range(len(fits))]
+    return [BoostedTrees(*(np.stack(part) for part in zip(*forest))) for forest in forests]
 
 
 def _drawn_features(params: BoostingParams, count: int, round_: int) -> np.ndarray:
-    """Which features the tree of each class may use in this round."""
+    """The features that the tree of each class may use in this round, in ascending order."""
     rng = np.random.default_rng([params.random_state, round_])
     drawn = max(1, int(params.colsample_bytree * count))
-    return rng.random((params.num_class, count)).argsort(axis=1) < drawn
+    allowed = rng.random((params.num_class, count)).argsort(axis=1) < drawn
+    return np.nonzero(allowed)[1].reshape(params.num_class, drawn)
 
 
 def with_probabilities(model: BoostedTrees, df: DataFrame, features: str = "features", out: str = "probabilities") -> DataFrame:

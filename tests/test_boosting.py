@@ -74,3 +74,8 @@ def test_no_rows_and_one_class(spark):
     assert {round(p, 6) for r in with_probabilities(empty, rows).collect() for p in r.probabilities} == {round(1 / 3, 6)}
     (single,) = fit_side_by_side(rows.withColumn("label", F.lit(1)), [Fit(QUICK)])
     assert set(predictions(single, rows).values()) == {1}
+
+
+def test_a_shallow_model_grows_no_deeper_beside_a_deep_one(spark):
+    shallow, deep = fit_side_by_side(made_rows(spark, 300), [Fit(BoostingParams(n_estimators=2, max_depth=1)), Fit(BoostingParams(n_estimators=2, max_depth=3))])
+    assert shallow.leaves.shape == (2, 3, 2) and deep.leaves.shape == (2, 3, 8)
