@@ -1,7 +1,10 @@
 """Boosted trees over several classes; all rows are made up for the test."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from strata.operators import boosting
@@ -79,3 +82,17 @@ def test_no_rows_and_one_class(spark):
 def test_a_shallow_model_grows_no_deeper_beside_a_deep_one(spark):
     shallow, deep = fit_side_by_side(made_rows(spark, 300), [Fit(BoostingParams(n_estimators=2, max_depth=1)), Fit(BoostingParams(n_estimators=2, max_depth=3))])
     assert shallow.leaves.shape == (2, 3, 2) and deep.leaves.shape == (2, 3, 8)
+
+
+def test_only_splits_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 700)
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    fit_side_by_side(made_rows(spark), [Fit(BoostingParams(n_estimators=1, max_depth=3))])
+    assert sizes and max(sizes) < 5_000
