@@ -96,3 +96,11 @@ def test_only_splits_reach_the_driver(spark, monkeypatch):
     monkeypatch.setattr(RDD, "collect", measured)
     fit_side_by_side(made_rows(spark), [Fit(BoostingParams(n_estimators=1, max_depth=3))])
     assert sizes and max(sizes) < 5_000
+
+
+def test_more_rows_do_not_make_more_partitions_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 100)
+    parts, pack = [], boosting._blocks
+    monkeypatch.setattr(boosting, "_blocks", lambda train, *args: parts.append(train.rdd.getNumPartitions()) or pack(train, *args))
+    fit_side_by_side(made_rows(spark), [Fit(BoostingParams(n_estimators=1, max_depth=1))])
+    assert parts == [spark.sparkContext.defaultParallelism]
