@@ -322,7 +322,7 @@ def with_probabilities(model: BoostedTrees, df: DataFrame, features: str = "feat
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def score(rows: pd.Series) -> pd.Series:
-        parts = (model.probabilities(np.array(rows[i : i + 1000].tolist(), float)) for i in range(0, len(rows), 1000))
+        parts = (model.probabilities(np.stack(rows[i : i + PIECE]).astype(float)) for i in range(0, len(rows), PIECE))
         return pd.Series([row for part in parts for row in part.tolist()])
 
     return df.withColumn(out, score(F.transform(features, lambda x: x.cast("double"))))
