@@ -1,10 +1,11 @@
 """The three recursive filters on worked examples, and packing order."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.signals import iir_smooth, iir_smooth_feedback, iir_smooth_shifted, pack_samples, register_smoothing
+from strata.functions.signals import SERIES_AT_ONCE, apply_by_length, iir_smooth, iir_smooth_feedback, iir_smooth_shifted, pack_samples, register_smoothing
 
 
 def smooth(spark, udf, x):
@@ -100,3 +101,11 @@ def test_named_sql_filter_matches_the_kernel_on_whole_recordings(spark, sf01):
     for key, smoothed in by_kernel.items():
         assert (smoothed is None) == (by_sql[key] is None)
         assert smoothed is None or np.allclose(smoothed, by_sql[key], rtol=0, atol=1e-12)
+
+
+def test_a_large_batch_goes_through_the_kernel_in_bounded_parts():
+    heights = []
+    series = pd.Series([np.array([float(i), 1.0]) for i in range(2 * SERIES_AT_ONCE + 1)])
+    doubled = apply_by_length(series, lambda block: heights.append(len(block)) or 2 * block)
+    assert heights == [SERIES_AT_ONCE, SERIES_AT_ONCE, 1]
+    assert [row.tolist() for row in doubled] == [[2.0 * i, 2.0] for i in range(len(series))]
