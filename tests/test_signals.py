@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.signals import SERIES_AT_ONCE, apply_by_length, iir_smooth, iir_smooth_feedback, iir_smooth_shifted, pack_samples, register_smoothing
+from strata.functions.signals import SERIES_AT_ONCE, apply_by_length, iir_smooth, iir_smooth_feedback, iir_smooth_shifted, in_parts, pack_samples, register_smoothing
 
 
 def smooth(spark, udf, x):
@@ -109,3 +109,11 @@ def test_a_large_batch_goes_through_the_kernel_in_bounded_parts():
     doubled = apply_by_length(series, lambda block: heights.append(len(block)) or 2 * block)
     assert heights == [SERIES_AT_ONCE, SERIES_AT_ONCE, 1]
     assert [row.tolist() for row in doubled] == [[2.0 * i, 2.0] for i in range(len(series))]
+
+
+def test_results_are_handed_on_before_the_rest_of_a_batch_is_worked_on():
+    seen = []
+    parts = in_parts(iter([pd.Series(range(5)), pd.Series(range(5, 7))]), lambda part: seen.append(len(part)) or part + 1, rows=2)
+    assert next(parts).tolist() == [1, 2] and seen == [2]
+    assert [value for part in parts for value in part] == [3, 4, 5, 6, 7]
+    assert seen == [2, 2, 1, 2]
