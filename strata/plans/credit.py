@@ -306,10 +306,14 @@ def refine_bronze(spark: SparkSession, root: str, fmt: str = "parquet") -> dict:
 
 
 def run_credit_chain_from_csv(spark: SparkSession, csv_path: str, root: str) -> dict:
-    """The credit chain from delivered CSV files; broken lines go to ``root/broken_lines`` with their file name."""
-    delivered = read_delivered_csv(spark, csv_path, CREDIT_MONTHLY)
+    """The credit chain from delivered CSV files; broken lines go to ``root/broken_lines`` with their file name.
+
+    The parsed lines are kept until both tables are written, so that the files are parsed once.
+    """
+    delivered = read_delivered_csv(spark, csv_path, CREDIT_MONTHLY).persist()
     write_table(delivered.where(F.col(BROKEN_LINE).isNull()).select(*CREDIT_MONTHLY.names), f"{root}/bronze")
     write_table(delivered.where(F.col(BROKEN_LINE).isNotNull()), f"{root}/broken_lines")
+    delivered.unpersist()
     return refine_bronze(spark, root) | {"broken_lines": f"{root}/broken_lines"}
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,6 +51,10 @@ def ends_inside(line: str, inside: bool, sep: str = ",") -> bool:
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
     """The lines cut where a file or a block ends, each part with its file and block."""
     for batch in batches:
+        first, last = ((batch.column("file")[i].as_py(), batch.column("block")[i].as_py()) for i in (0, -1))
+        if first == last:  # a block is read in one go
+            yield first, batch
+            continue
         keys = list(zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()))
         start = 0
         while start < len(keys):
@@ -60,6 +65,11 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, in
             start = end
 
 
+def _quoted(lines: pa.Array) -> list[str]:
+    """The lines that hold a quote; only these can begin or end inside a quoted value."""
+    return pc.filter(lines, pc.match_substring(lines, '"')).to_pylist()
+
+
 def _open_blocks(lines: DataFrame, sep: str) -> set[tuple[int, int]]:
     """The blocks that begin inside a quoted value.  Two truth values for each block reach the driver."""
 
@@ -67,7 +77,7 @@ def _open_blocks(lines: DataFrame, sep: str) -> set[tuple[int, int]]:
         ends: dict[tuple[int, int], tuple[bool, bool]] = {}
         for key, part in _by_block(batches):
             outside, inside = ends.get(key, (False, True))
-            for line in pc.filter(part.column("value"), pc.match_substring(part.column("value"), '"')).to_pylist():
+            for line in _quoted(part.column("value")):
                 outside, inside = ends_inside(line, outside, sep), ends_inside(line, inside, sep)
             ends[key] = outside, inside
         columns = [[file for file, _ in ends], [block for _, block in ends], [e[0] for e in ends.values()], [e[1] for e in ends.values()]]
@@ -98,21 +108,29 @@ def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, name, parts, inside, kind, n_records = None, None, [], False, WHOLE, 0
 
-        def rows(records: list[str], kinds: list[int], first: int) -> pa.RecordBatch:
+        def rows(records: pa.Array, kinds: pa.Array, first: int) -> pa.RecordBatch:
             n = len(records)
-            columns = [pa.array(records, pa.string()), pa.array([name] * n, pa.string()), pa.array([current[0]] * n, pa.int64())]
-            is_first = [current[1] == 0 and first + i == 0 for i in range(n)]
-            columns += [pa.array([current[1]] * n, pa.int64()), pa.array(kinds, pa.int32()), pa.array(is_first, pa.bool_())]
+            same = ((name, pa.string()), (current[0], pa.int64()), (current[1], pa.int64()))
+            columns = [records, *(pa.repeat(pa.scalar(value, kind), n) for value, kind in same), kinds]
+            is_first = np.zeros(n, bool)
+            is_first[:1] = current[1] == 0 and first == 0
+            columns.append(pa.array(is_first))
             return pa.RecordBatch.from_arrays(columns, ["record", "file_name", "file", "block", "kind", "is_first"])
 
         for key, part in _by_block(batches):
             if key != current:
                 if parts:  # the block before ends inside a record
-                    yield rows(["\n".join(parts)], [kind or BEGUN], n_records)
+                    yield rows(pa.array(["\n".join(parts)]), pa.array([kind or BEGUN], pa.int32()), n_records)
                 current, name, parts, inside, n_records = key, part.column("file_name")[0].as_py(), [], key in open_blocks, 0
                 kind = CONTINUED if inside else WHOLE
+            lines = part.column("value")
+            if not inside and not parts and not any(ends_inside(line, False, sep) for line in _quoted(lines)):
+                records = pc.filter(lines, pc.not_equal(lines, ""))  # every line is a record of its own
+                yield rows(records, pa.repeat(pa.scalar(WHOLE, pa.int32()), len(records)), n_records)
+                n_records += len(records)
+                continue
             records, kinds = [], []
-            for line in part.column("value").to_pylist():
+            for line in lines.to_pylist():
                 parts.append(line)
                 inside = ends_inside(line, inside, sep) if '"' in line else inside
                 if not inside:
@@ -120,10 +138,10 @@ def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
                         records.append("\n".join(parts))
                         kinds.append(kind)
                     parts, kind = [], WHOLE
-            yield rows(records, kinds, n_records)
+            yield rows(pa.array(records, pa.string()), pa.array(kinds, pa.int32()), n_records)
             n_records += len(records)
         if parts:
-            yield rows(["\n".join(parts)], [kind or BEGUN], n_records)
+            yield rows(pa.array(["\n".join(parts)]), pa.array([kind or BEGUN], pa.int32()), n_records)
 
     pieces = lines.mapInArrow(cut, "record string, file_name string, file long, block long, kind int, is_first boolean")
     if not open_blocks:  # then only the end of a file can leave a record open

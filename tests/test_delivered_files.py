@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import types as T
 
 from strata.operators.boosting import BoostingParams
-from strata.plans import benchmark, tabular
+from strata.plans import benchmark, credit, tabular
 from strata.sources.csv_records import csv_records
+from strata.sources.schemas import CREDIT_MONTHLY
 from strata.sources.tables import BROKEN_LINE, read_delivered_csv
 
 LOG = """resource;stage;value
@@ -92,6 +93,27 @@ def test_one_csv_file_is_cut_by_many_tasks_into_the_same_records(spark, folder):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_the_credit_chain_parses_delivered_files_once(spark, folder, monkeypatch):
+    """Two made-up records and a line that is cut short."""
+    names = CREDIT_MONTHLY.names
+    (folder / "one.csv").write_text("\n".join([",".join(names), "a" + "," * (len(names) - 1), "b" + "," * (len(names) - 1), "short,line"]) + "\n")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        rows = read_delivered_csv(*args)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(credit, "read_delivered_csv", counted)
+    paths = credit.run_credit_chain_from_csv(spark, str(folder), str(folder / "layers"))
+    assert spark.read.parquet(paths["bronze"]).count() == 2 and spark.read.parquet(paths["broken_lines"]).count() == 1
+    assert parsed.value == 3
+
+
 def test_new_records_are_scored_without_their_own_score(spark, sf01):
     scored = tabular.score_new_records(spark, sf01, params=BoostingParams(n_estimators=5)).toPandas()
     known = scored[scored.credit_score.notna()]
