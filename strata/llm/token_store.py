@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -27,7 +28,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.byte_pairs import PIECE_PATTERN
 from strata.llm.corpus import read_corpus_table, slices, tokenizer_file
 from strata.workspace import new_location, ship_package
 
@@ -35,7 +35,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 MAGIC = b"RPG1"
 SHARD_IDS = 1_000_000
-_SLOT_BITS = 20
+_SLOT_BITS = 18
+#: Texts are encoded about this many bytes at a time, and new stretches in them likewise.
+_SLICE_BYTES, _ENCODED_BYTES = 8 << 20, 1 << 16
 
 
 def _pair_codes(symbols: np.ndarray) -> np.ndarray:
@@ -49,13 +51,15 @@ def _frequent_pairs(codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarr
     one.  Pairs are first counted in hashed slots; only those in full slots are
     then counted exactly.
     """
-    slots = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    slots = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
     filled = np.bincount(slots, minlength=1 << _SLOT_BITS)
     top = int(filled.max())
     while top >= least:
         enough = max(least, top // 16)
         at = np.flatnonzero((filled >= enough)[slots])
-        pairs, which, counts = np.unique(codes[at], return_inverse=True, return_counts=True)
+        found = pa.array(codes[at]).dictionary_encode()
+        pairs, which = found.dictionary.to_numpy(), found.indices.to_numpy()
+        counts = np.bincount(which)
         taken = counts >= enough
         if taken.any():
             at, which = at[taken[which]], which[taken[which]]
@@ -171,29 +175,103 @@ class Shard:
         return self.ids(start, start + int(self.document_lengths[k]))
 
 
+def _byte_table(marked: Iterable[int]) -> bytes:
+    """A table for ``bytes.translate``: 1 for the bytes in ``marked``, 0 for all others."""
+    marked = set(marked)
+    return bytes(byte in marked for byte in range(256))
+
+
+_LETTERS = [*range(65, 91), *range(97, 123)]
+_LETTER = _byte_table(_LETTERS)
+_ASCII_NO_LETTER = _byte_table(set(range(128)).difference(_LETTERS))
+#: First bytes of characters that are never white space.
+_SOLID = _byte_table(set(range(256)).difference(range(9, 14), [32, 0xC2, 0xE1, 0xE2, 0xE3]))
+
+
+def _marks(data: bytes, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(table), bool)
+
+
 class PieceEncoder:
-    """Encodes texts with a tokenizer file.
+    """Encodes texts with a byte-level tokenizer file.
 
-    No token spans two pieces of a text, so each distinct piece is encoded
-    once and its ids are remembered, packed.
+    No token spans two pieces of a text.  Texts are cut at places where a piece
+    is sure to begin: before a space that a character other than white space
+    follows, and where a run of ASCII letters ends before another ASCII
+    character.  Each distinct stretch between two cuts is encoded once and its
+    ids are remembered.
     """
 
-    def __init__(self, tokenizer_path: str, remembered_pieces: int = 600_000):
+    def __init__(self, tokenizer_path: str, remembered_bytes: int = 32 << 20):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._known: dict[str, bytes] = {}
-        self._most = remembered_pieces
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a character stands for a byte
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._most = remembered_bytes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [PIECE_PATTERN.findall(text) for text in texts]
-        if len(self._known) > self._most:
-            self._known.clear()
-        new = list(set().union(*pieces).difference(self._known))
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, own)), np.uint32) for own in pieces]
+        encoded = [text.encode() for text in texts]
+        data, ends = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        cuts = self._cuts(data, ends)
+        # Known stretches come first, so they keep their numbers and new ones follow.
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known, _stretches(data, cuts)]).dictionary_encode()
+        used = numbered.indices[n_known:]
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_new(self._known[n_known:])])
+        ids, starts = _content(self._known_ids.take(used))
+        if self._known.nbytes + self._known_ids.nbytes > self._most:
+            recent = used.unique()
+            self._known, self._known_ids = self._known.take(recent), self._known_ids.take(recent)
+        bounds = starts[np.searchsorted(cuts, ends)] // 4
+        return [np.frombuffer(ids, np.uint32)[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+    @staticmethod
+    def _cuts(data: bytes, ends: np.ndarray) -> np.ndarray:
+        """Where stretches begin, and the end of the data; ``ends`` are those of the texts."""
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == 32) & _marks(data, _SOLID)[1:]
+        cut[ends - 1] = False  # what follows there is another text
+        cut[1:-1] |= _marks(data, _LETTER)[:-1] & _marks(data, _ASCII_NO_LETTER)[1:]
+        cut[ends] = True
+        return np.flatnonzero(cut)
+
+    def _encode_new(self, stretches: pa.Array) -> pa.Array:
+        """The ids of each stretch, packed.
+
+        Stretches that begin with a space and a solid character are encoded
+        together with those before them, since a piece begins there whatever
+        comes before.
+        """
+        data, starts = _content(stretches)
+        begins, padded = starts[:-1], data + b"  "
+        joined = (np.frombuffer(padded, np.uint8)[begins] == 32) & _marks(padded, _SOLID)[begins + 1]
+        joined &= (np.diff(starts) > 1) & (np.diff(begins // _ENCODED_BYTES, prepend=-1) == 0)
+        ids, borders = array("I"), [*begins[~joined].tolist(), len(data)]
+        for start, end in zip(borders, borders[1:]):
+            [found] = self._tokenizer.encode_batch_fast([data[start:end].decode()], add_special_tokens=False)
+            ids.extend(found.ids)
+        token_ends = np.cumsum(self._token_bytes[np.array(ids, np.uint32)])
+        return _stretches(ids.tobytes(), 4 * np.searchsorted(token_ends, starts, "right"))
+
+
+def _stretches(data: bytes, borders: np.ndarray) -> pa.Array:
+    """``data`` cut at ``borders``, without copying it."""
+    buffers = [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+
+
+def _content(stretches: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The joined bytes of an array of byte strings, and the borders between them."""
+    if not len(stretches):
+        return b"", np.zeros(1, np.int64)
+    _, borders, data = stretches.buffers()
+    borders = np.frombuffer(borders, np.int64)[stretches.offset : stretches.offset + len(stretches) + 1]
+    return data[borders[0] : borders[-1]].to_pybytes(), borders - borders[0]
 
 
 @lru_cache(maxsize=2)
@@ -201,6 +279,11 @@ def load_encoder(tokenizer_path: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_path)
 
 
+def _even_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from slices(iter([batch]), max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes)))
+
+
 def write_token_shards(
     documents: DataFrame,
     path: str,
@@ -231,7 +314,7 @@ def write_token_shards(
             columns = [pa.array([keys[0]], pa.int64()), pa.array([part], pa.int32()), pa.array([keys], pa.list_(pa.int64()))]
             return pa.RecordBatch.from_arrays([*columns, pa.array([size], pa.int64()), pa.array([data], pa.binary())], names)
 
-        for batch in slices(batches):
+        for batch in _even_slices(batches):
             encoded = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             for key, ids in zip(batch.column(0).to_pylist(), encoded):
                 keys.append(key)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from strata.llm.byte_pairs import RANK_FILE, EncodedText, encode_documents, load_byte_pairs, token_digests
 from strata.llm.corpus import tokenizer_file
-from strata.llm.token_store import TOKENIZER_FILE, Grammar, Shard, read_token_index, write_token_shards
+from strata.llm.token_store import TOKENIZER_FILE, Grammar, PieceEncoder, Shard, read_token_index, write_token_shards
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTERS = "aaab eE's'tll rev12 \n\t\x1c\x85　 é漢😀_-='\"<|endoftext|>ABC"
@@ -71,6 +71,33 @@ def test_pairs_used_forty_times_are_replaced():
     assert (grammar.expand(grammar.symbols) == ids).all()
 
 
+def test_texts_encoded_together_equal_the_tokenizer():
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+    tokenizer.encode_special_tokens = True
+    for remembered in (0, 1000, 1 << 20):
+        encoder = PieceEncoder(tokenizer_file(TOKENIZER_FILE), remembered)
+        for _ in range(300):
+            texts = [some_text(rng) for _ in range(rng.randint(1, 12))]
+            expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+            assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+
+
+def test_new_words_reach_the_tokenizer_together_and_once():
+    encoder, given = PieceEncoder(tokenizer_file(TOKENIZER_FILE)), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder._tokenizer = encoder._tokenizer, Recorder()
+    text = " ".join(f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst")
+    first, second = encoder.encode([text]), encoder.encode([f"{text} {text}"])
+    assert len(given) <= 3 and sum(map(len, given)) <= len(text) + 4
+    assert second[0][: len(first[0])].tolist() == first[0].tolist()
+
+
 def test_index_read_from_shards_matches_the_tokenizer(spark, tmp_path):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
