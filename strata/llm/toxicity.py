op3_toxicity: split each text once for all its terms

Symptom: scoring documents for toxicity spent most of its CPU time on finding the terms of a text.
Evidence: over 0.10 GB it took 635 CPU seconds a GB, 568 of JVM and 40 of Python; the plan lower-cased and split every text five times, once for each list of terms.
Fix: the words of a text are bound once, and all lists of terms are made from them; the terms and their order stay the same.
Effect: at 0.6 GB of input CPU 543 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 2 -> 2 MB; at 6 GB of input CPU 3867 -> 1330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 86 -> 31 s, peak JVM execution memory of a task 2 -> 2 MB; with hot keys, at 0.6 GB of input CPU 249 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 2 -> 2 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.corpus import crc_bucket, read_corpus_table, unused_name
+from strata.llm.corpus import bound, crc_bucket, read_corpus_table, unused_name
 from strata.workspace import ship_package
 
 SLOTS = 1 << 20
@@ -38,9 +38,13 @@ def term_slots(text: Column) -> Column:
     """
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
     slot = lambda term: F.pmod(F.xxhash64(term), F.lit(SLOTS)).cast("int")
-    heads = [F.transform(words, lambda word, n=n: F.when(F.length(word) > n, slot(F.left(word, F.lit(n))))) for n in STEM_LETTERS]
-    every = F.concat(F.transform(words, lambda word: F.when(word != "", slot(word))), *heads)
-    return F.array_compact(F.array_distinct(every))
+
+    def slots(words: Column) -> Column:
+        heads = [F.transform(words, lambda word, n=n: F.when(F.length(word) > n, slot(F.left(word, F.lit(n))))) for n in STEM_LETTERS]
+        every = F.concat(F.transform(words, lambda word: F.when(word != "", slot(word))), *heads)
+        return F.array_compact(F.array_distinct(every))
+
+    return bound(words, slots)  # else each of the transforms would split the text again
 
 
 def evidence(texts: np.ndarray, toxic: np.ndarray, n_texts: int, n_toxic: int) -> np.ndarray:

@@ -23,7 +23,7 @@ from strata.llm.mixture import copies_drawn, rake, sample_mixture, shares_reache
 from strata.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from strata.llm.quality_ranking import fit_quality, text_features
 from strata.llm.secrets import PIECE_BYTES, find_secrets, redact, redact_secrets, secret_report
-from strata.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
+from strata.llm.toxicity import drop_toxic, fit_toxicity, term_slots, with_toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two three four", "one two three four", "x " * 30_000, "\x0b\x1c odd blank"]
@@ -265,6 +265,14 @@ def test_toxicity_on_unseen_documents_and_odd_rows(spark):
     assert drop_toxic(frame, fit_toxicity(frame, labels.limit(0))).count() == frame.count()
 
 
+def test_a_text_is_split_once_for_all_its_terms(spark):
+    texts = spark.createDataFrame([(0, None), (1, ""), (2, " 12 -"), (3, "Ab"), (4, "ab, AB ab")], "doc_id int, text string")
+    slots = texts.select("doc_id", term_slots(F.col("text")).alias("slots"))
+    assert slots._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    found = {r.doc_id: r.slots for r in slots.collect()}
+    assert found[0] == found[1] == found[2] == [] and found[3] == found[4] != []
+
+
 def test_toxicity_learns_pairs_of_terms_that_are_harmless_alone(spark):
     rng = random.Random(11)
     added = [["insult", "group"], ["insult"], ["group"], []]
